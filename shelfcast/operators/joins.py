@@ -1,0 +1,31 @@
+"""Join helpers."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
+    """An equi-join condition between two aliased frames under which null equals null."""
+    return reduce(
+        and_, [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns]
+    )
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast after counting them; beyond the limit Spark shuffles.
+
+    This is for a small selection from a large table. Spark takes it to be as large as that table,
+    and would shuffle the other side of the join before finding out.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the frames, with columns matched by name and absent ones null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
