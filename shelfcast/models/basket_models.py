@@ -33,20 +33,21 @@ def product_demand_forecast(features: DataFrame) -> DataFrame:
 
     Fewer users reach the later weeks, so demand there lies below most training rows. A linear
     model without intercept carries over to that range, as trees would not. Rows are weighted by
-    their inverse level, since the variance of a count grows with its mean.
+    their inverse level, since the variance of a count grows with its mean. A product has a row
+    only for weeks in which it sold, so no prediction is below 1.
     """
-    rows = features.where(F.col("week_id").isNotNull())
-    cutoff = last_training_block(rows)
-    rows = rows.select("*", input_vector(PRODUCT_INPUTS))
-    if cutoff is None:
-        scored = rows.withColumn("prediction", F.lit(0.0))
+    rows = features.where(F.col("week_id").isNotNull()).select("*", input_vector(PRODUCT_INPUTS))
+    early = F.col("week_id") <= F.lit(last_training_block(rows))
+    train, held_out = rows.where(early), rows.where(~early)
+    least, greatest = train.agg(F.min("units_sold"), F.max("units_sold")).first()
+    if least == greatest:
+        scored = held_out.withColumn("prediction", F.lit(least))
     else:
-        train = rows.where(F.col("week_id") <= cutoff)
         regression = LinearRegression(
             labelCol="units_sold", weightCol="weight", fitIntercept=False, regParam=RIDGE
         )
         model = regression.fit(train.withColumn("weight", 1 / F.col("rolling_4w_mean")))
-        scored = model.transform(rows.where(F.col("week_id") > cutoff))
+        scored = model.transform(held_out)
     return scored.select(
         *PRODUCT_WEEK,
         F.col("units_sold").alias("actual_units"),

@@ -47,8 +47,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_no`` from the best of several starts, since one can stop at a poor optimum."""
-    row_count = profiles.count()
-    if row_count == 0:
+    profile = F.struct(*SHARES)
+    row_count, varied = profiles.agg(F.count("*"), F.min(profile) != F.max(profile)).first()
+    if not varied:
         return profiles.withColumn("cluster_no", F.lit(0))
     train = spread_for_fitting(profiles, SERIES, row_count).select(input_vector(SHARES))
 

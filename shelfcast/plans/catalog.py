@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,8 @@ from shelfcast.plans import (
     forecasts,
     increments,
     loads,
+    lookups,
+    maintenance,
     pricing,
     promotions,
     revenue,
@@ -35,13 +38,19 @@ MODULES = [
     baskets,
     streams,
 ]
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in MODULES for name in module.__all__
-}
 
 _SQL = files("shelfcast.plans") / "sql"
 
 
+def _exported(modules: list[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
+
+
+# Jobs work on whole tables. Tools need further arguments, such as a series or a table name.
+JOBS = _exported(MODULES)
+TOOLS = _exported([lookups, maintenance])
+
+
 def has_sql(name: str) -> bool:
     """Whether SQL can state the job's result. It can't for models and sketches."""
     return (_SQL / f"{name}.sql").is_file()

@@ -1,7 +1,11 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.models.demand import QUICK_TREES
+from shelfcast.plans.training import demand_model_train
 from shelfcast.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import sample_data
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +21,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def data() -> str:
+    """The sample tables that are large enough to judge models and sketches on."""
+    return sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A warehouse with the sample data's features, and the model that a job on its own fits."""
+    warehouse = str(tmp_path_factory.mktemp("trained"))
+    demand_model_train(spark, data, warehouse, trees=QUICK_TREES)
+    return warehouse
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small made-up tables full of nulls, ties and repeats."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -1,21 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.plans.catalog import equivalent_sql
 from shelfcast.sources.inputs import Input
+from shelfcast.sources.versions import Versions
 
 
 def sample_data(scale: str) -> str:
@@ -56,7 +62,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 @cache
@@ -88,3 +94,59 @@ def _sorted(table: pa.Table) -> pa.Table:
     keys |= {name: table[name].cast(pa.float32(), safe=False) for name in doubles}
     order = pa.table({**keys, "_place": range(table.num_rows)})
     return table.take(order.sort_by([(name, "ascending") for name in keys])["_place"].cast("int64"))
+
+
+def expected_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The rows of ``expected_rows`` as a pandas frame."""
+    return expected_rows(data_dir, name).to_pandas()
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A result as a pandas frame with the same types as ``expected_frame`` gives."""
+    return rows.toArrow().to_pandas()
+
+
+def rank_correlation(one: pd.Series, other: pd.Series) -> float:
+    """Spearman's correlation."""
+    return one.rank().corr(other.rank())
+
+
+def rounded(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Like ``tuples``, with doubles and decimals as floats of six places."""
+    return [
+        tuple(round(float(x), 6) if isinstance(x, float | Decimal) else x for x in row)
+        for row in tuples(rows, *columns)
+    ]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_at_publish(table: str, version: int, after: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped just before, or just after, a table's version becomes visible."""
+    publish = Versions.publish
+
+    def publish_or_stop(self: Versions, number: int, content: dict[str, Any]) -> None:
+        stops = Path(self.root.path).name == table and number == version
+        if after or not stops:
+            publish(self, number, content)
+        if stops:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(Versions, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
