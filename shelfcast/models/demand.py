@@ -60,6 +60,10 @@ class DemandModel:
         scored = self.regressor.transform(rows.select("*", vector))
         return scored.drop("features").withColumnRenamed("prediction", output)
 
+    def unseen_rows(self, features: DataFrame) -> DataFrame:
+        """The labelled rows after the training weeks, however far the table has grown since."""
+        return labelled_rows(features, self.card["max_train_week"], None)
+
 
 def labelled_rows(features: DataFrame, after: int | None, through: int | None) -> DataFrame:
     """The feature rows with known units in a range of weeks. None leaves that end open."""
@@ -79,8 +83,9 @@ def last_training_week(features: DataFrame) -> int:
     return cutoff
 
 
-def fit_demand_model(train: DataFrame, settings: TreeSettings) -> DemandModel:
-    """Fit the trees to ``units_sold`` under squared error. The rows stay on the executors."""
+def fit_demand_model(features: DataFrame, last_week: int, settings: TreeSettings) -> DemandModel:
+    """Fit the trees to the ``units_sold`` up to a week, under squared error, on the executors."""
+    train = labelled_rows(features, None, last_week)
     row_count = train.count()
     if row_count == 0:
         raise ValueError("The training weeks have no rows with known units")
@@ -98,7 +103,8 @@ def fit_demand_model(train: DataFrame, settings: TreeSettings) -> DemandModel:
     )
     spread = spread_for_fitting(train, [*SERIES, "row_no"], row_count)
     fitted = regressor.fit(spread.select("units_sold", input_vector(MODEL_INPUTS)))
-    return DemandModel(fitted, card={"settings": asdict(settings), "train_rows": row_count})
+    card = {"settings": asdict(settings), "max_train_week": last_week, "train_rows": row_count}
+    return DemandModel(fitted, card=card)
 
 
 def feature_importances(spark: SparkSession, model: DemandModel) -> DataFrame:

@@ -10,6 +10,7 @@ from shelfcast.models.demand import DemandModel
 from shelfcast.operators.daily_demand import DAYS_PER_WEEK
 from shelfcast.operators.features import ROLLING_ROWS, UNIT_LAGS
 from shelfcast.operators.guardrails import OK, UNKNOWN_SERIES
+from shelfcast.operators.joins import as_lookup
 from shelfcast.schemas import SERIES
 
 FORECAST = "predicted_units_next_week_like_state"
@@ -28,7 +29,7 @@ def answer_forecasts(model: DemandModel, state: DataFrame, requests: DataFrame)
     status = F.when(F.isnull(FORECAST), UNKNOWN_SERIES).otherwise(OK).alias("status")
     return (
         requests.select("request_id", *SERIES)
-        .join(forecast_latest(model, state), SERIES, "left")
+        .join(as_lookup(forecast_latest(model, state)), SERIES, "left")
         .select("request_id", *SERIES, status, "week_start_date", "current_price", FORECAST)
     )
 

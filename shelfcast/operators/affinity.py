@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import or_zero, ratio
 from shelfcast.operators.baskets import PURCHASE
 from shelfcast.operators.components import connected_components
-from shelfcast.operators.joins import union_all
+from shelfcast.operators.joins import as_lookup, union_all
 from shelfcast.operators.sequences import first_rows
 from shelfcast.sources.scratch import materialize
 
@@ -77,7 +77,7 @@ def copurchase_groups(
         .groupBy("product_id")
         .agg(F.count("*").alias("link_count"))
     )
-    return members.join(sizes, "group_id").join(degrees, "product_id")
+    return members.join(as_lookup(sizes), "group_id").join(degrees, "product_id")
 
 
 def _count_with_large_baskets(

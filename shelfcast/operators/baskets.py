@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import order_block
 from shelfcast.functions.numeric import or_zero, ratio
 from shelfcast.operators.features import ROLLING_ROWS, recent_rows, unit_lags
+from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.sequences import Sequences, along_sequences
 
 PURCHASE = ["order_id", "product_id"]
@@ -147,7 +148,7 @@ def user_product_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
             F.max("order_number").alias("last_order_number"),
             _mean_cart_position().alias("avg_add_to_cart_order"),
         )
-        .join(users, "user_id")
+        .join(as_lookup(users), "user_id")
         .select(
             "user_id",
             "product_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import as_lookup
 from shelfcast.sources.scratch import materialize
 
 
@@ -28,7 +29,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _least_around(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    return as_lookup(links.groupBy("node").agg(F.least("node", F.min("other")).alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

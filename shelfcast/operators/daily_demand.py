@@ -11,6 +11,13 @@ from shelfcast.operators.facts import join_calendar
 from shelfcast.schemas import SERIES
 
 DAYS_PER_WEEK = 7
+RATE_DAYS = 28
+# Demand of 7 expected units sells nothing less than once in a thousand times.
+MIN_EXPECTED_UNITS = 7
+# The cut-offs of Syntetos, Boylan and Croston (2005) for the mean gap between sales and for the
+# squared coefficient of variation of their sizes.
+RARE_GAP_DAYS = 1.32
+VARIED_SIZES = 0.49
 
 
 def dated_sales(daily: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -80,21 +87,86 @@ def snap_lift(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 def zero_sales_runs(
     daily: DataFrame, calendar: DataFrame, min_days: int = DAYS_PER_WEEK
 ) -> DataFrame:
-    """Likely stock-outs: runs of consecutive dates without sales in series that sold before.
+    """Likely stock-outs: runs of consecutive dates without sales in series that sold before."""
+    return _zero_runs(daily, calendar, min_days).drop("daily_rate")
+
+
+def stockout_losses(
+    daily: DataFrame, calendar: DataFrame, min_expected_units: int = MIN_EXPECTED_UNITS
+) -> DataFrame:
+    """The runs without sales that chance cannot explain, with the units they probably cost.
+
+    A run of any length counts if the series' rate in the four weeks before it would have sold
+    ``min_expected_units``. So a fast seller's three empty days count, and a slow seller's empty
+    fortnight does not. ``chance`` is the Poisson probability of selling nothing at that rate.
+    """
+    lost = F.col("run_days") * F.col("daily_rate")
+    return (
+        _zero_runs(daily, calendar, 1)
+        .where(F.round(lost, 9) >= min_expected_units)
+        .select(
+            *SERIES,
+            "first_date",
+            "last_date",
+            "run_days",
+            "daily_rate",
+            lost.alias("lost_units"),
+            F.exp(-lost).alias("chance"),
+            F.isnotnull("next_sale_date").alias("recovered"),
+        )
+    )
+
+
+def demand_classes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Class each series that sold on two days or more by the rhythm and size of its sales.
+
+    ``smooth`` and ``erratic`` series sell on most days, in steady or varying amounts;
+    ``intermittent`` and ``lumpy`` are their counterparts with gaps.
+    """
+    sale_days = F.count("*")
+    rare, varied = F.col("mean_gap_days") >= RARE_GAP_DAYS, F.col("size_variation") >= VARIED_SIZES
+    demand_class = (
+        F.when(rare & varied, "lumpy")
+        .when(rare, "intermittent")
+        .when(varied, "erratic")
+        .otherwise("smooth")
+    )
+    units = F.col("units").cast("decimal(19)")
+    squared_total = F.sum(units) * F.sum(units)
+    spread = sale_days * F.sum(units * units) - squared_total
+    return (
+        series_totals(daily.where(F.col("units_sold") != 0), calendar, "date")
+        .where(units > 0)
+        .groupBy(SERIES)
+        .agg(
+            sale_days.alias("sale_days"),
+            ratio(F.datediff(F.max("date"), F.min("date")), sale_days - 1).alias("mean_gap_days"),
+            F.avg("units").alias("mean_size"),
+            ratio(spread, squared_total).alias("size_variation"),
+        )
+        .where(F.col("sale_days") > 1)
+        .withColumn("demand_class", demand_class)
+    )
+
+
+def _zero_runs(daily: DataFrame, calendar: DataFrame, min_days: int) -> DataFrame:
+    """The runs of zero days after a sale, with the sales around them and the rate before them.
 
     Along a run, the date minus the count of zero days so far stays constant and so names it.
     """
-    by_date = Window.partitionBy(SERIES).orderBy("date")
+    by_date = Window.partitionBy(SERIES).orderBy("day")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_zero = F.col("units") == 0
     return (
         series_totals(daily, calendar, "date")
+        .withColumn("day", F.unix_date("date"))
         .withColumn("sale_date", F.when(F.col("units") > 0, F.col("date")))
         .withColumns(
             {
-                "run": F.unix_date("date") - F.count_if(is_zero).over(so_far),
+                "run": F.col("day") - F.count_if(is_zero).over(so_far),
                 "last_sale_date": F.max("sale_date").over(so_far),
                 "next_sale_date": F.expr("lead(sale_date) IGNORE NULLS").over(by_date),
+                "daily_rate": F.avg("units").over(by_date.rangeBetween(-RATE_DAYS, -1)),
             }
         )
         .where(is_zero & F.col("last_sale_date").isNotNull())
@@ -105,6 +177,7 @@ def zero_sales_runs(
             F.count("*").cast("int").alias("run_days"),
             F.max("last_sale_date").alias("last_sale_date"),
             F.max("next_sale_date").alias("next_sale_date"),
+            F.min_by("daily_rate", "date").alias("daily_rate"),
         )
         .where(F.col("run_days") >= min_days)
         .drop("run")

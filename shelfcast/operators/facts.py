@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import snap_flag
 from shelfcast.functions.numeric import or_zero
+from shelfcast.operators.joins import union_all
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.schemas import EVENTS, FACT_COLUMNS, FACT_GROUP, HIERARCHY, REVENUE, SERIES_WEEK
 
@@ -98,24 +99,36 @@ def combine_rollups(parts: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def join_prices(weekly: DataFrame, prices: DataFrame) -> DataFrame:
+def join_prices(weekly: DataFrame, prices: DataFrame, hot_prices: bool = False) -> DataFrame:
     """Add each week's price and revenue.
 
     A week without a price stays, unpriced. A week with several price rows appears once for each.
+
+    Spark cannot split a hot key on the optional side of an outer join. With ``hot_prices``, the
+    priced weeks come from an inner join instead. The rebalancing on either side of it keeps other
+    steps from sharing its partitioning, which would rule out the split.
     """
+    prices = prices.select(*SERIES_WEEK, "sell_price")
+    if hot_prices:
+        prices = prices.hint("rebalance")
+        unpriced = weekly.join(prices.select(SERIES_WEEK).distinct(), SERIES_WEEK, "left_anti")
+        rows = union_all([weekly.join(prices, SERIES_WEEK).hint("rebalance"), unpriced])
+    else:
+        rows = weekly.join(prices, SERIES_WEEK, "left")
+    revenue = (F.col("units_sold") * F.col("sell_price")).cast(REVENUE)
     others = [name for name in weekly.columns if name not in FACT_COLUMNS]
-    return (
-        weekly.join(prices.select(*SERIES_WEEK, "sell_price"), SERIES_WEEK, "left")
-        .withColumn("revenue", (F.col("units_sold") * F.col("sell_price")).cast(REVENUE))
-        .select(*FACT_COLUMNS, *others)
-    )
+    return rows.withColumn("revenue", revenue).select(*FACT_COLUMNS, *others)
 
 
-def weekly_fact(daily: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+def weekly_fact(
+    daily: DataFrame, calendar: DataFrame, prices: DataFrame, hot_prices: bool = False
+) -> DataFrame:
     """The weekly fact from long daily sales. Prices join after the roll-up, on far fewer rows."""
-    return join_prices(weekly_rollup(daily, calendar), prices)
+    return join_prices(weekly_rollup(daily, calendar), prices, hot_prices)
 
 
-def weekly_fact_from_wide(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+def weekly_fact_from_wide(
+    wide: DataFrame, calendar: DataFrame, prices: DataFrame, hot_prices: bool = False
+) -> DataFrame:
     """The weekly fact straight from the wide matrix, by the rules of ``weekly_rollup_first``."""
-    return join_prices(weekly_rollup_first(unpivot_daily_sales(wide), calendar), prices)
+    return join_prices(weekly_rollup_first(unpivot_daily_sales(wide), calendar), prices, hot_prices)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import model_value
 from shelfcast.functions.prices import moved_price, price_signals
+from shelfcast.operators.joins import as_lookup
 from shelfcast.schemas import MODEL_INPUTS, PRICE_BOUNDS, PRICE_HISTORY, SERIES
 
 MAX_MOVE_PERCENT = 15
@@ -71,7 +72,7 @@ def check_prices(
     }
     return (
         requests.select("request_id", *SERIES, "new_price")
-        .join(state, SERIES, "left")
+        .join(as_lookup(state), SERIES, "left")
         .withColumns(verdict)
         .withColumn("outside_history", F.when(F.col("status") == OK, outside_history(new_price)))
     )

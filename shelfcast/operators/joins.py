@@ -26,6 +26,15 @@ def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare a result with one row per key for a join with rows in which a key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate or
+    window that is already partitioned by the key would skip its shuffle and prevent the split.
+    """
+    return per_key.hint("rebalance")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -7,8 +7,8 @@ with a positive discount. *Pressure* counts only cuts of at least 5%, and uses t
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import ratio
-from shelfcast.functions.prices import DEEP_CUT, relative_change
+from shelfcast.functions.numeric import or_zero, ratio
+from shelfcast.functions.prices import DEEP_CUT, TICKS_PER_UNIT, relative_change, ticks
 from shelfcast.operators.sequences import Sequences, along_sequences, first_rows
 from shelfcast.schemas import SERIES
 
@@ -55,22 +55,13 @@ def promo_lift(features: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.sum("units_sold").alias("actual_units"),
-            summed_baseline().alias("baseline_units"),
+            _summed_baseline().alias("baseline_units"),
             F.avg("discount_pct").alias("avg_discount_pct"),
         )
         .withColumn("lift", ratio("actual_units", "baseline_units"))
     )
 
 
-def summed_baseline() -> Column:
-    """Aggregate: the sum of the rows' recent mean units.
-
-    A mean of up to four counts is a whole number of twelfths. Adding those is exact, so sales and
-    returns that cancel give 0 and not a rounding residue.
-    """
-    return F.sum(F.rint(F.col("rolling_4w_units_mean") * 12)) / 12
-
-
 def promo_episodes(features: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """One row per run of successive promoted rows of a series, with its depth and sales.
 
@@ -99,6 +90,68 @@ def promo_episodes(features: DataFrame, crowded: DataFrame | None = None) -> Dat
     )
 
 
+def promo_payback(features: DataFrame) -> DataFrame:
+    """Per department and whole percent of discount, whether cuts earned more than they gave away.
+
+    A promoted row is compared with its recent mean units at its base price. The cut is given away
+    on the units that would have sold anyway, and the extra units earn the promoted price.
+    """
+    price, usual_units = F.col("sell_price"), F.col("rolling_4w_units_mean")
+    base, cut = ticks(F.col("rolling_4w_price_mean")), ticks(price)
+    return (
+        features.where("promo_flag = 1 AND sell_price > 0 AND units_sold IS NOT NULL")
+        .groupBy("dept_id", F.floor(100 * (base - cut) / base).cast("int").alias("cut_percent"))
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.sum("units_sold") - _summed_baseline()).alias("extra_units"),
+            F.sum((F.col("units_sold") - usual_units) * price).alias("extra_revenue"),
+            F.sum(usual_units * (base - cut) / TICKS_PER_UNIT).alias("revenue_given_away"),
+        )
+        .withColumn("net_revenue", F.col("extra_revenue") - F.col("revenue_given_away"))
+    )
+
+
+def promo_cannibalization(features: DataFrame) -> DataFrame:
+    """Per department, how unpromoted items sell with and without a deep cut on the same shelf.
+
+    A *shelf* is a department in one store and week. Shelves are totalled first, so items are never
+    paired. Each index is actual over recent mean units; a ratio below 1 suggests that the cuts
+    take sales from their neighbours.
+    """
+    bystander = (F.col("promo_flag") == 0) & F.isnotnull("units_sold")
+    shelves = features.groupBy("dept_id", "store_id", "wm_yr_wk").agg(
+        (F.count_if(_signed_discount() <= -DEEP_CUT) > 0).alias("exposed"),
+        F.count_if(bystander).alias("rows"),
+        F.sum(F.when(bystander, F.col("units_sold"))).alias("units"),
+        F.sum(F.when(bystander, _baseline_twelfths())).alias("twelfths"),
+    )
+
+    def side(name: str, chosen: Column) -> list[Column]:
+        rows, units, twelfths = (
+            F.sum(F.when(chosen, F.col(total))) for total in ["rows", "units", "twelfths"]
+        )
+        index = ratio(units * 12, twelfths)
+        return [or_zero(rows).alias(f"{name}_rows"), index.alias(f"{name}_index")]
+
+    return (
+        shelves.groupBy("dept_id")
+        .agg(*side("exposed", F.col("exposed")), *side("quiet", ~F.col("exposed")))
+        .withColumn("index_ratio", ratio("exposed_index", "quiet_index"))
+    )
+
+
+def _baseline_twelfths() -> Column:
+    """The recent mean units in twelfths, of which a mean of up to four counts is a whole number.
+
+    Adding these is exact, so sales and returns that cancel give 0 and not a rounding residue.
+    """
+    return F.rint(F.col("rolling_4w_units_mean") * 12)
+
+
+def _summed_baseline() -> Column:
+    return F.sum(_baseline_twelfths()) / 12
+
+
 def _signed_discount() -> Column:
     return relative_change(F.col("sell_price"), F.col("rolling_4w_price_mean"))
 

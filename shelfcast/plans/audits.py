@@ -1,19 +1,25 @@
 """Checks of the raw tables, to run before trusting a build."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.concurrency import side_by_side
 from shelfcast.operators import audits, facts
 from shelfcast.operators.baskets import PURCHASE
+from shelfcast.operators.deliveries import outcome_counts, parse_lines
+from shelfcast.operators.joins import union_all
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 from shelfcast.sources import inputs
+from shelfcast.sources.feeds import Feed
 
 __all__ = [
     "key_violations",
     "store_feed_audit",
     "basket_integrity_audit",
     "fact_builder_differences",
+    "delivery_audit",
 ]
 
 
@@ -57,3 +63,14 @@ def fact_builder_differences(
     return audits.rollup_differences(
         facts.weekly_rollup(daily, calendar), facts.weekly_rollup_first(daily, calendar)
     )
+
+
+def delivery_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """A dry run of the CSV loads: each delivered file's unreadable lines, counted by reason."""
+    space = Workspace(spark, data_dir, warehouse)
+
+    def audit(feed: Feed) -> DataFrame:
+        counts = outcome_counts(parse_lines(space.delivered_lines(feed), feed))
+        return counts.select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(side_by_side(spark, audit, space.delivered_feeds()))

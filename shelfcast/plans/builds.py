@@ -43,7 +43,7 @@ def weekly_fact_from_wide(
     """Rebuild the weekly fact from the wide matrix, with each week's first event."""
     space = Workspace(spark, data_dir, warehouse)
     calendar, prices = space.read(inputs.CALENDAR), space.read(inputs.PRICES)
-    fact = facts.weekly_fact_from_wide(space.sales_matrix(), calendar, prices)
+    fact = facts.weekly_fact_from_wide(space.sales_matrix(), calendar, prices, space.hot_prices)
     return space.store(WEEKLY_FACT, fact)
 
 
@@ -93,8 +93,7 @@ def _daily_stage(space: Workspace, built_from: str) -> None:
 
 def _fact_stage(space: Workspace, built_from: str) -> None:
     daily = space.table(inputs.DAILY_SALES.loaded).read()
-    fact = facts.weekly_fact(daily, space.read(inputs.CALENDAR), space.read(inputs.PRICES))
-    space.table(WEEKLY_FACT).replace(fact, built_from=built_from)
+    space.table(WEEKLY_FACT).replace(space.derive_fact(daily), built_from=built_from)
 
 
 def _feature_stage(space: Workspace, built_from: str) -> None:

@@ -15,6 +15,8 @@ __all__ = [
     "smoothed_demand_forecast",
     "intermittent_demand_forecast",
     "series_clusters",
+    "stockout_lost_sales",
+    "demand_classes",
 ]
 
 
@@ -65,6 +67,18 @@ def series_clusters(
     return clusters.cluster_profiles(profiles, kinds)
 
 
+def stockout_lost_sales(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """The units that empty shelves cost, judging each gap by how fast its series had sold."""
+    return daily_demand.stockout_losses(*_sales_and_calendar(spark, data_dir, warehouse))
+
+
+def demand_classes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Series classed as smooth, erratic, intermittent or lumpy, to pick a forecast method by."""
+    return daily_demand.demand_classes(*_sales_and_calendar(spark, data_dir, warehouse))
+
+
 def _sales_and_calendar(
     spark: SparkSession, data_dir: str, warehouse: str | None
 ) -> tuple[DataFrame, DataFrame]:

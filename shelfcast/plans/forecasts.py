@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import forecasts
 from shelfcast.models.forecasts import HORIZON_WEEKS
+from shelfcast.models.intervals import COVERAGE, error_quantiles, with_interval
 from shelfcast.operators.features import latest_trail, select_series
 from shelfcast.operators.splits import time_split
 from shelfcast.plans.workspace import Workspace
@@ -17,6 +18,7 @@ __all__ = [
     "backcast_requests",
     "backcast_all_series",
     "payload_scoring",
+    "forecast_intervals",
 ]
 
 
@@ -81,3 +83,15 @@ def payload_scoring(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Predict units from the input values that callers send with their requests."""
     space = Workspace(spark, data_dir, warehouse)
     return forecasts.score_payloads(space.model(), space.requests("score"))
+
+
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, coverage: float = COVERAGE
+) -> DataFrame:
+    """Every series' next week with the range it should fall in, for sizing safety stock."""
+    space = Workspace(spark, data_dir, warehouse)
+    trail = latest_trail(space.stored_fact(), space.crowded_series())
+    model = space.model()
+    quantiles = error_quantiles(model, model.unseen_rows(space.features()), coverage)
+    next_week = forecasts.recursive_forecast(model, trail, 1).drop("horizon", "lag_1_units")
+    return with_interval(next_week, "predicted_units", quantiles)

@@ -1,10 +1,10 @@
-"""Looking after the stored tables of a warehouse."""
+"""Querying and looking after the stored tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.workspace import Workspace
 
-__all__ = ["read_table", "compact_table"]
+__all__ = ["read_table", "query", "compact_table"]
 
 
 def read_table(
@@ -14,6 +14,16 @@ def read_table(
     return Workspace(spark, data_dir, warehouse).table(table).read()
 
 
+def query(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, sql: str
+) -> DataFrame:
+    """Run Spark SQL with every stored table as a temporary view of its name."""
+    space = Workspace(spark, data_dir, warehouse)
+    for name in space.table_names():
+        space.table(name).read().createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def compact_table(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, table: str
 ) -> DataFrame:

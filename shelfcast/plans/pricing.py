@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import scenarios
-from shelfcast.operators import guardrails, prices
+from shelfcast.operators import guardrails, price_indices, prices
 from shelfcast.operators.guardrails import MAX_MOVE_PERCENT
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import inputs
@@ -16,6 +16,8 @@ __all__ = [
     "repriced_features",
     "price_scenarios",
     "best_price_search",
+    "store_price_index",
+    "shelf_price_inflation",
 ]
 
 
@@ -80,3 +82,18 @@ def best_price_search(
     """Try the allowed price moves on every series and mark the one that should earn most."""
     space = Workspace(spark, data_dir, warehouse)
     return scenarios.best_prices(space.model(), space.latest_state())
+
+
+def store_price_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """How dear each store is, week by week, against the chain's prices for the same items."""
+    return price_indices.store_price_index(Workspace(spark, data_dir, warehouse).fact())
+
+
+def shelf_price_inflation(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """How each store's shelf prices have moved since its first week, like for like."""
+    space = Workspace(spark, data_dir, warehouse)
+    return price_indices.shelf_price_inflation(space.read(inputs.PRICES_FEED))

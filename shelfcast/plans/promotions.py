@@ -15,6 +15,8 @@ __all__ = [
     "signed_discounts",
     "promo_lift",
     "promo_episodes",
+    "promo_payback",
+    "promo_cannibalization",
 ]
 
 
@@ -58,3 +60,15 @@ def promo_episodes(spark: SparkSession, data_dir: str, warehouse: str | None = N
     """Promotions as episodes of successive weeks, with their length, depth and sales."""
     space = Workspace(spark, data_dir, warehouse)
     return promotions.promo_episodes(space.features(), space.crowded_series())
+
+
+def promo_payback(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Which discount depths pay: the revenue of the extra units against what the cut gave away."""
+    return promotions.promo_payback(Workspace(spark, data_dir, warehouse).features())
+
+
+def promo_cannibalization(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Whether deep cuts take sales from the unpromoted items of the same department and store."""
+    return promotions.promo_cannibalization(Workspace(spark, data_dir, warehouse).features())

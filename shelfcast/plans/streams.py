@@ -83,7 +83,8 @@ def stream_store_revenue(
     """Keep each store's weekly revenue current as sales and prices arrive, in any order."""
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_store_revenue", every, files_per_batch)
-    daily, prices = live.stream(inputs.DAILY_SALES), live.stream(inputs.PRICES_FEED)
+    daily = live.stream(inputs.DAILY_SALES.only(*SERIES_DAY, "units_sold"))
+    prices = live.stream(inputs.PRICES_FEED)
     calendar, series_weeks = space.read(inputs.CALENDAR), space.table("live_series_weeks")
     tables.keep_store_revenue(live.run, daily, calendar, prices, series_weeks, live.table)
     return live.table.read()
@@ -100,7 +101,7 @@ def stream_daily_latest(
     """Keep one row per series and day while repeats and corrections arrive."""
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_daily_sales", every, files_per_batch)
-    daily = live.stream(inputs.DAILY_SALES_FEED)
+    daily = live.stream(inputs.DAILY_SALES_FEED.only(*SERIES_DAY, "units_sold", "loaded_at"))
     return live.upsert(aggregates.latest_daily_sales(daily), SERIES_DAY)
 
 
@@ -115,7 +116,8 @@ def stream_store_arrivals(
     """Watch each store's daily uploads for their size, lateness and unknown days."""
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_store_arrivals", every, files_per_batch)
-    daily, calendar = live.stream(inputs.DAILY_SALES_FEED), space.read(inputs.CALENDAR)
+    daily = live.stream(inputs.DAILY_SALES_FEED.only("store_id", "d", "loaded_at"))
+    calendar = space.read(inputs.CALENDAR)
     return live.upsert(aggregates.store_arrivals(daily, calendar), aggregates.STORE_DAY)
 
 

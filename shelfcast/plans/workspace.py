@@ -12,7 +12,6 @@ from shelfcast.models.demand import (
     ModelStore,
     TreeSettings,
     fit_demand_model,
-    labelled_rows,
     last_training_week,
 )
 from shelfcast.operators.facts import weekly_fact
@@ -20,10 +19,10 @@ from shelfcast.operators.features import latest_state, weekly_features
 from shelfcast.operators.sequences import crowded_keys
 from shelfcast.schemas import SERIES
 from shelfcast.sources import csv_files, inputs
-from shelfcast.sources.feeds import Feed
+from shelfcast.sources.feeds import ALL_FEEDS, Feed
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Input
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.tables import Table
 
 WEEKLY_FACT = "weekly_fact"
@@ -62,6 +61,11 @@ class Workspace:
         """Whether the warehouse holds the table."""
         return self._warehouse is not None and self.table(name).exists()
 
+    def table_names(self) -> list[str]:
+        """The names of all stored tables."""
+        names = self.warehouse.names()
+        return [name for name in names if name != DEMAND_MODEL and self.has_table(name)]
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table, schema included, and read it back."""
         table = self.table(name)
@@ -93,15 +97,34 @@ class Workspace:
             return self.spark.read.parquet(location.path)
         return csv_files.read_sales_matrix(self.data)
 
+    def delivered_feeds(self) -> list[Feed]:
+        """The feeds whose lines can be read; there is at least one."""
+        landed = self.location(inputs.CSV_LINES).exists()
+        found = [feed for feed in ALL_FEEDS if landed or self.data.count(feed.files)]
+        if not found:
+            raise FileNotFoundError(f"There is no delivery in {self.data.path}")
+        return found
+
     def delivered_lines(self, feed: Feed) -> DataFrame:
         """The unparsed lines of a feed's delivered files."""
         if self.location(inputs.CSV_LINES).exists():
             return self.read(inputs.CSV_LINES).where(F.col("feed") == feed.name)
         return csv_files.read_lines(self.data, feed)
 
-    def derive_fact(self) -> DataFrame:
-        """The weekly fact of the inputs."""
-        return weekly_fact(*map(self.read, [inputs.DAILY_SALES, inputs.CALENDAR, inputs.PRICES]))
+    @property
+    def hot_prices(self) -> bool:
+        """Whether some series has so many price rows that joining them needs care."""
+        return self._crowded_by_prices is not None
+
+    @cached_property
+    def _crowded_by_prices(self) -> DataFrame | None:
+        return crowded_keys(self.read(inputs.PRICES), SERIES)
+
+    def derive_fact(self, daily: DataFrame | None = None) -> DataFrame:
+        """The weekly fact of the given daily sales, by default the input ones."""
+        daily = self.read(inputs.DAILY_SALES) if daily is None else daily
+        calendar, prices = self.read(inputs.CALENDAR), self.read(inputs.PRICES)
+        return weekly_fact(daily, calendar, prices, self.hot_prices)
 
     def fact(self) -> DataFrame:
         """The stored weekly fact if there is one, else the derived one."""
@@ -118,12 +141,16 @@ class Workspace:
 
         Daily rows collapse into weeks, so only repeated price rows can crowd a derived fact.
         """
-        rows = self.fact() if self.has_table(WEEKLY_FACT) else self.read(inputs.PRICES)
-        return crowded_keys(rows, SERIES)
+        if self.has_table(WEEKLY_FACT):
+            return crowded_keys(self.fact(), SERIES)
+        return self._crowded_by_prices
 
     def derive_features(self) -> DataFrame:
-        """The weekly features of ``fact()``."""
-        return weekly_features(self.fact(), self.crowded_series())
+        """The weekly features of ``fact()``, which is read twice if any series is crowded."""
+        fact, crowded = self.fact(), self.crowded_series()
+        if crowded is not None and not self.has_table(WEEKLY_FACT):
+            fact = materialize(fact)
+        return weekly_features(fact, crowded)
 
     def features(self) -> DataFrame:
         """The stored weekly features if there are any, else the derived ones."""
@@ -161,6 +188,6 @@ class Workspace:
         if not self._named and not self.models.exists():
             log.info("No warehouse given: fitting a demand model of %d trees", QUICK_TREES)
             features = self.stored_features()
-            train = labelled_rows(features, None, last_training_week(features))
-            self.models.save(fit_demand_model(train, TreeSettings(trees=QUICK_TREES)))
+            cutoff, settings = last_training_week(features), TreeSettings(trees=QUICK_TREES)
+            self.models.save(fit_demand_model(features, cutoff, settings))
         return self.models.load()

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.csv_fields import null_if_missing
+from shelfcast.operators.deliveries import parse_lines, rejected
 from shelfcast.operators.joins import broadcast_if_few, union_all
 from shelfcast.schemas import SERIES_META
 from shelfcast.sources.feeds import SALES_MATRIX_FILES, Feed
@@ -18,10 +20,12 @@ def read_lines(folder: Folder, feed: Feed) -> DataFrame:
     of the splits before it, so no file passes through a single task.
     """
     split = ["file_name", "split_start"]
+    # Spark gives file names with percent escapes, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = materialize(
         folder.spark.read.text(_paths(folder, feed.files, feed.name)).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(split[0]),
-            F.col("_metadata.file_block_start").alias(split[1]),
+            file_name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
@@ -40,6 +44,15 @@ def read_lines(folder: Folder, feed: Feed) -> DataFrame:
     )
 
 
+def read_csv_table(folder: Folder, files: str, schema: StructType) -> DataFrame:
+    """Any headed CSV files as typed rows, matched by column name. A bad line fails the read."""
+    feed = Feed(files, files, schema)
+    judged = materialize(parse_lines(read_lines(folder, feed), feed))
+    if bad := rejected(judged).first():
+        raise ValueError(f"Line {bad.line_no} of {bad.file_name} is bad: {bad.reason}")
+    return judged.select(schema.names)
+
+
 def read_sales_matrix(folder: Folder) -> DataFrame:
     """The wide sales files as one matrix of text cells, with columns matched by header name.
 

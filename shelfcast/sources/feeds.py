@@ -39,5 +39,6 @@ AISLES = Feed("aisles", "aisles*.csv", schemas.AISLES, "aisle_id")
 DEPARTMENTS = Feed("departments", "departments*.csv", schemas.DEPARTMENTS, "department_id")
 
 BASKET_FEEDS = [ORDERS, PRIOR_LINES, TRAIN_LINES, PRODUCTS, AISLES, DEPARTMENTS]
+ALL_FEEDS = [CALENDAR, PRICES, *BASKET_FEEDS]
 
 SALES_MATRIX_FILES = "sales*.csv"

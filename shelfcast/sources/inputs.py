@@ -1,6 +1,6 @@
 """The input tables: their names, schemas, and the stored tables that the CSV loads fill."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,10 @@ class Input:
     schema: StructType
     loaded: str | None = None
 
+    def only(self, *columns: str) -> "Input":
+        """The same table with just these columns declared."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
 
 CALENDAR = Input("retail_calendar", schemas.CALENDAR, "calendar")
 DAILY_SALES = Input("daily_units", schemas.DAILY_SALES, "daily_sales")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.facts import join_prices, weekly_rollup
+from shelfcast.operators.sequences import crowded_keys
 from shelfcast.operators.splits import distinct_weeks
 from shelfcast.schemas import FACT_GROUP, SERIES_WEEK
 from shelfcast.sources.tables import Table
@@ -30,10 +31,12 @@ def keep_weekly_fact(
     weekly = weekly_rollup(daily, calendar)
     unpriced.create_if_missing(weekly.schema)
     fact.create_if_missing(join_prices(weekly, prices).schema)
+    hot_prices = crowded_keys(prices, SERIES_WEEK) is not None
 
     def refresh(batch: DataFrame, _: int) -> None:
         changed = upsert_batch(unpriced, batch, FACT_GROUP)
-        upsert_batch(fact, join_prices(changed, _in_weeks_of(changed, prices)), FACT_GROUP)
+        priced = join_prices(changed, _in_weeks_of(changed, prices), hot_prices)
+        upsert_batch(fact, priced, FACT_GROUP)
 
     run.for_each_batch(weekly, "update", refresh)
 

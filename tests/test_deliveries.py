@@ -119,3 +119,12 @@ def test_a_sales_cell_that_is_no_count_stops_the_load(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(f"{MATRIX_HEADER}\nx,A,d,c,S,CA,1,12x\n")
     with pytest.raises(Exception, match="Series x has '12x'"):
         loads.daily_units_load(spark, str(tmp_path))
+
+
+def test_any_csv_file_can_be_read_strictly_by_column_name(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("aisle,aisle_id\nNA,1\n")
+    (tmp_path / "bad.csv").write_text("aisle,aisle_id\ntea,1\nsoap,two\n")
+    folder, schema = Folder(spark, tmp_path), feeds.AISLES.schema
+    assert tuples(csv_files.read_csv_table(folder, "good.csv", schema)) == [(1, None)]
+    with pytest.raises(ValueError, match="Line 3 of bad.csv is bad: bad_value:aisle_id"):
+        csv_files.read_csv_table(folder, "*.csv", schema)

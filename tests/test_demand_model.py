@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import demand, evaluation
+from shelfcast.models import demand, evaluation, intervals
 from shelfcast.models.demand import QUICK_TREES, ModelStore, TreeSettings
 from shelfcast.plans import forecasts, training
 from shelfcast.plans.workspace import Workspace
@@ -145,3 +145,23 @@ def test_tuning_marks_the_least_validation_error(spark, data, trained, labelled,
     (best,) = trials[trials.is_best].itertuples()
     assert best.model_mae == trials.model_mae.min() < best.naive_mae
     assert best.naive_mae == pytest.approx(validation.naive_error.mean())
+
+
+def test_intervals_cover_their_share_of_weeks_they_were_not_calibrated_on(space, weeks):
+    model = space.model()
+    unseen = model.unseen_rows(space.features())
+    calibrates = F.col("wm_yr_wk") <= weeks[len(weeks) * 9 // 10]
+    quantiles = intervals.error_quantiles(model, unseen.where(calibrates), coverage=0.8)
+    later = model.predict(unseen.where(~calibrates), "predicted")
+    later = to_pandas(intervals.with_interval(later, "predicted", quantiles))
+    covered = later.units_sold.between(later.lower_units, later.upper_units)
+    assert covered.mean() == pytest.approx(0.8, abs=0.05)
+    for _, share in covered.groupby(later.predicted > later.predicted.median()):
+        assert share.mean() == pytest.approx(0.8, abs=0.1)
+
+
+def test_every_series_gets_an_interval_around_its_next_week(spark, data, trained):
+    ranges = forecasts.forecast_intervals(spark, data, trained)
+    next_week = forecasts.recursive_forecast(spark, data, trained, weeks=1)
+    assert_same_rows(ranges.drop("lower_units", "upper_units"), next_week.drop("horizon", "lag_1_units"))
+    assert ranges.where("greatest(predicted_units, 0) NOT BETWEEN lower_units AND upper_units").isEmpty()
