@@ -21,8 +21,8 @@ def error_quantiles(
         raise ValueError("The coverage must lie between 0 and 1")
     predicted, tail = F.col("predicted_units"), (1 - coverage) / 2
     scaled = (F.col("units_sold") - predicted) / _spread(predicted)
-    scored = model.predict(held_out, "predicted_units")
-    (quantiles,) = scored.agg(F.percentile_approx(scaled, [tail, 1 - tail], QUANTILE_ACCURACY)).first()
+    bounds = F.percentile_approx(scaled, [tail, 1 - tail], QUANTILE_ACCURACY)
+    (quantiles,) = model.predict(held_out, "predicted_units").agg(bounds).first()
     if quantiles is None:
         raise ValueError("Intervals need held-out rows with known units")
     return quantiles[0], quantiles[1]

@@ -32,7 +32,7 @@ def frequent_sets(
         .groupBy("order_id")
         .agg(F.collect_list("product_id").alias("items"))
     )
-    # FP-growth rounds its share of the rows up, so half a basket less gives exactly `needed`.
+    # FP-growth takes the ceiling of its share of the rows, so half a basket less is exact.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(needed, lists.count()))
     return miner.fit(lists).freqItemsets.select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),

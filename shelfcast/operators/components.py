@@ -51,4 +51,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     tangled = (F.min("other") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(links).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = _both_ways(links).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()

@@ -6,8 +6,8 @@ Rows with an unknown day or null units are left out, and repeated rows add up.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import snap_flag
 from shelfcast.functions.numeric import ratio
-from shelfcast.operators.facts import join_calendar
 from shelfcast.schemas import SERIES
 
 DAYS_PER_WEEK = 7
@@ -22,7 +22,7 @@ VARIED_SIZES = 0.49
 
 def dated_sales(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """The daily rows that have units and a known day, with their calendar columns."""
-    return join_calendar(daily.where(F.col("units_sold").isNotNull()), calendar)
+    return daily.where(F.col("units_sold").isNotNull()).join(calendar, "d")
 
 
 def series_totals(daily: DataFrame, calendar: DataFrame, period: str) -> DataFrame:
@@ -42,9 +42,9 @@ def event_lift(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     in one aggregate, and days that serve no event are never shuffled.
     """
     names = F.array_distinct(F.array_compact(F.array("event_name_1", "event_name_2")))
-    events = calendar.select(F.col("date").alias("event_date"), F.explode(names).alias("event_name"))
     served = (
-        events.withColumn("days_before", F.explode(F.lit([0, DAYS_PER_WEEK])))
+        calendar.select(F.col("date").alias("event_date"), F.explode(names).alias("event_name"))
+        .withColumn("days_before", F.explode(F.lit([0, DAYS_PER_WEEK])))
         .withColumn("date", F.date_sub("event_date", "days_before"))
     )
     on_event = F.col("days_before") == 0
@@ -69,7 +69,7 @@ def event_lift(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def snap_lift(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Average daily units on food-benefit days against other days, by state and category."""
-    benefit_day, other_day = F.col("snap_flag") == 1, F.col("snap_flag") == 0
+    benefit_day, other_day = snap_flag() == 1, snap_flag() == 0
     return (
         dated_sales(daily, calendar)
         .where(benefit_day | other_day)

@@ -17,9 +17,8 @@ def store_price_index(fact: DataFrame) -> DataFrame:
     positive units and price count.
     """
     item_week = ["item_id", "wm_yr_wk"]
-    sold = materialize(
-        fact.where("units_sold > 0 AND sell_price > 0").select(*SERIES_WEEK, "units_sold", "revenue")
-    )
+    priced = fact.where("units_sold > 0 AND sell_price > 0")
+    sold = materialize(priced.select(*SERIES_WEEK, "units_sold", "revenue"))
     chain_price = ratio(F.sum("revenue"), F.sum("units_sold")).alias("chain_price")
     return (
         sold.join(as_lookup(sold.groupBy(item_week).agg(chain_price)), item_week)

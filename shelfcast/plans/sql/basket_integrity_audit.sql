@@ -6,7 +6,8 @@ SELECT line_set,
        CASE WHEN l.order_id IS NULL THEN 'no_id' WHEN o.order_id IS NULL THEN 'unknown'
             WHEN eval_set IS DISTINCT FROM line_set THEN 'other_set' ELSE 'ok' END AS order_status,
        CASE WHEN l.product_id IS NULL THEN 'no_id' WHEN p.product_id IS NULL THEN 'unknown'
-            WHEN a.aisle_id IS NULL THEN 'no_aisle' WHEN d.department_id IS NULL THEN 'no_department'
+            WHEN a.aisle_id IS NULL THEN 'no_aisle'
+            WHEN d.department_id IS NULL THEN 'no_department'
             ELSE 'ok' END AS product_status,
        count(*) AS line_count, count(DISTINCT l.order_id) AS order_count
 FROM all_lines AS l

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, row_number() OVER (PARTITION BY item_id, store_id ORDER BY wm_yr_wk)
-              - row_number() OVER (PARTITION BY item_id, store_id, sell_price ORDER BY wm_yr_wk) AS run
+              - row_number() OVER (PARTITION BY item_id, store_id, sell_price ORDER BY wm_yr_wk)
+              AS run
     FROM ${current_prices}
     WHERE sell_price IS NOT NULL
 ), spells AS (

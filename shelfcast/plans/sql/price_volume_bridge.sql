@@ -14,7 +14,8 @@ SELECT store_id, retail_year,
        sum(r1)::DECIMAL(34, 2) AS revenue, sum(r0)::DECIMAL(34, 2) AS prior_revenue,
        sum(if(comparable, ((u1 - u0) * r0)::DOUBLE / u0, 0)) AS volume_effect,
        sum(if(comparable, (r1 * u0 - r0 * u1)::DOUBLE / u0, 0)) AS price_effect,
-       sum(if(comparable, 0, coalesce(r1, 0) - coalesce(r0, 0)))::DECIMAL(34, 2) AS assortment_effect
+       sum(if(comparable, 0, coalesce(r1, 0) - coalesce(r0, 0)))::DECIMAL(34, 2)
+           AS assortment_effect
 FROM items
 GROUP BY ALL
 HAVING count(r1) > 0 AND count(r0) > 0

@@ -14,6 +14,7 @@ SELECT store_id, count(*) AS row_count, count(*) - count(date) AS unknown_day_ro
        count(*) FILTER (units_sold < 0) AS negative_unit_rows,
        count(*) - count(DISTINCT [item_id, d]) AS surplus_rows,
        (SELECT count(*) FROM absent WHERE store_id = dated.store_id) AS missing_days,
-       (SELECT count(*) FROM series WHERE store_id = dated.store_id AND paths > 1) AS unstable_series
+       (SELECT count(*) FROM series WHERE store_id = dated.store_id AND paths > 1)
+           AS unstable_series
 FROM dated
 GROUP BY store_id

@@ -20,7 +20,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results never depend on these settings, so any session works."""
+    """Start or reuse a session. The settings change how fast jobs run, not what they return."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

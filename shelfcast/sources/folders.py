@@ -32,6 +32,10 @@ class Folder:
         """The bytes stored under the path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def file_count(self) -> int:
+        """The number of files under the path, at any depth."""
+        return self._files.getContentSummary(self._location).getFileCount()
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._matches(pattern))

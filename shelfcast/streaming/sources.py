@@ -18,19 +18,17 @@ def parquet_stream(
 ) -> DataFrame:
     """Follow the Parquet files that land in a folder.
 
-    By default the files that are already there arrive in at least three batches, so a stop
+    By default the files that are already there are spread over several batches, so a stop
     during the first catch-up doesn't lose all of it. If ``source`` is one bulk file, it is cut
     into pieces under ``spool`` for the same reason.
     """
     if source.is_file():
         source = _cut_into_pieces(source, schema, Versions(spool))
-    spark = source.spark
     if files_per_batch is None:
-        backlog = len(spark.read.schema(schema).parquet(source.path).inputFiles())
-        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(backlog / BACKLOG_BATCHES)))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # Spark would otherwise ignore files that are over a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(source.path)
+        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, source.file_count() // BACKLOG_BATCHES))
+    # Without a maximum age, Spark would ignore files over a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return source.spark.readStream.schema(schema).options(**options).parquet(source.path)
 
 
 def _cut_into_pieces(file: Folder, schema: StructType, spool: Versions) -> Folder:

@@ -28,8 +28,8 @@ def series(item: str, store: str, units: list, prices: list, weeks: list | None
     for week, sold, text in zip(weeks or range(len(units)), units, prices):
         price = None if text is None else Decimal(text)
         revenue = None if None in (sold, price) else sold * price
-        start = FIRST_DAY + timedelta(weeks=week)
-        rows.append((item, "dept", "cat", store, "CA", FIRST_WEEK + week, start, sold, price, revenue))
+        code, start = FIRST_WEEK + week, FIRST_DAY + timedelta(weeks=week)
+        rows.append((item, "dept", "cat", store, "CA", code, start, sold, price, revenue))
     return rows
 
 

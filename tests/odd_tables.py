@@ -56,7 +56,11 @@ CSV_FILES = {
         "product_id,product_id,product_name,aisle_id,department_id",
         "12,12,twice,1,1",
     ],
-    ("products", "products_4.csv"): ["", "product_id,product_name,aisle_id,department_id", "1,x,1,1"],
+    ("products", "products_4.csv"): [
+        "",
+        "product_id,product_name,aisle_id,department_id",
+        "1,x,1,1",
+    ],
     ("orders", "orders.csv"): [
         "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days_since_prior_order",
         "1,1,prior,1,0,0,7",
@@ -87,7 +91,7 @@ CSV_FILES = {
         "event_name_1,event_type_1,event_name_2,event_type_2,snap_CA,snap_TX,snap_WI",
         *[
             f'{day},12409,Saturday,1,3,2024,d_1,"Fête, big",,,,0,1,NA'
-            for day in ["2024-02-29", "2024-02-29", "2023-02-29", "2024-3-1", "2024-03-01 ", "", "0"]
+            for day in ["2024-02-29"] * 2 + ["2023-02-29", "2024-3-1", "2024-03-01 ", "", "0"]
         ],
     ],
     ("sell_prices", "sell_prices_B.csv"): [

@@ -54,13 +54,15 @@ def test_each_bad_line_is_quarantined_with_its_reason(spark, odd_data, tmp_path)
 
 def test_prices_round_to_cents_with_halves_away_from_zero(spark, odd_data):
     prices = loads.prices_csv_load(spark, odd_data).where("file_name LIKE '%B.csv' AND line_no < 9")
-    assert tuples(prices, "sell_price") == [(Decimal(p),) for p in ["-2.68", "2.68", "9999999999.99"]]
+    expected = ["-2.68", "2.68", "9999999999.99"]
+    assert tuples(prices, "sell_price") == [(Decimal(price),) for price in expected]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_whatever_a_csv_writer_writes_is_read_back(spark, quoting):
     chance = random.Random(quoting)
-    rows = [(n, "".join(chance.choices('",\\ \taé😀', k=n % 9)) or None, -n, None) for n in range(2000)]
+    names = ["".join(chance.choices('",\\ \taé😀', k=n % 9)) for n in range(2000)]
+    rows = [(n, name or None, -n, None) for n, name in enumerate(names)]
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows([feeds.PRODUCTS.schema.names, *rows])
     lines = [("f", n, "products", line) for n, line in enumerate(text.getvalue().splitlines(), 1)]
@@ -72,7 +74,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     names = ["orders a+b%.csv", "orders_2.csv"]
     texts = ["" if n % 50 == 0 else f"line {n}" for n in range(1, 2000)]
     for name in names:
-        (tmp_path / name).write_text("﻿" + "\n".join(texts))
+        (tmp_path / name).write_text("\ufeff" + "\n".join(texts))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = csv_files.read_lines(Folder(spark, tmp_path), feeds.ORDERS)
     expected = [(name, n, "orders", text) for name in names for n, text in enumerate(texts, 1)]

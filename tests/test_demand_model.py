@@ -163,5 +163,7 @@ def test_intervals_cover_their_share_of_weeks_they_were_not_calibrated_on(space,
 def test_every_series_gets_an_interval_around_its_next_week(spark, data, trained):
     ranges = forecasts.forecast_intervals(spark, data, trained)
     next_week = forecasts.recursive_forecast(spark, data, trained, weeks=1)
-    assert_same_rows(ranges.drop("lower_units", "upper_units"), next_week.drop("horizon", "lag_1_units"))
-    assert ranges.where("greatest(predicted_units, 0) NOT BETWEEN lower_units AND upper_units").isEmpty()
+    points = ranges.drop("lower_units", "upper_units")
+    assert_same_rows(points, next_week.select(points.columns))
+    outside = "greatest(predicted_units, 0) NOT BETWEEN lower_units AND upper_units"
+    assert ranges.where(outside).isEmpty()

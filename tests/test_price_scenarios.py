@@ -50,7 +50,8 @@ def test_every_request_gets_a_verdict_and_accepted_ones_an_effect(spark, state):
 
 
 def test_the_allowed_move_can_be_widened(spark, state):
-    answers = scenarios.price_scenarios(linear_model(), state, ask(spark, ("A", "CA_1", "3.54")), 20)
+    request = ask(spark, ("A", "CA_1", "3.54"))
+    answers = scenarios.price_scenarios(linear_model(), state, request, max_move=20)
     assert rounded(answers, "status", "allowed_max_price") == [("ok", 3.54)]
 
 
@@ -70,7 +71,8 @@ def test_the_best_move_earns_most_and_a_tie_keeps_the_price(state, intercept, sl
 
 def test_payload_nulls_and_nans_count_as_zero_and_predictions_are_not_clipped(spark):
     payloads = [None, {}, {"lag_1_units": float("nan")}, {"lag_1_units": 9.0}]
-    requests = frame(spark, REQUESTS, [{"request_id": n, "payload": p} for n, p in enumerate(payloads)])
+    rows = [{"request_id": n, "payload": payload} for n, payload in enumerate(payloads)]
+    requests = frame(spark, REQUESTS, rows)
     assert tuples(forecasts.score_payloads(linear_model(1, lag_1_units=-1), requests)) == [
         (0, "no_payload", None),
         (1, "ok", 1),

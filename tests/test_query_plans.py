@@ -82,7 +82,8 @@ def test_filters_reach_the_scan(spark, data, trained, space):
     "name", ["top_promo_series", "kpi_summary_weekly", "price_scenarios", "recursive_forecast"]
 )
 def test_no_rows_pass_through_python_or_a_cross_join(spark, data, trained, name):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan(JOBS[name](spark, data, trained)))
+    text = plan(JOBS[name](spark, data, trained))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", text)
 
 
 def test_a_hot_price_key_is_split(spark, space):

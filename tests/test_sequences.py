@@ -36,7 +36,8 @@ def test_sliced_features_equal_whole_ones(spark, length):
     features = weekly_features(fact)
     assert_same_rows(weekly_features(fact, crowded), features)
     assert tuples(latest_trail(fact, crowded)) == tuples(latest_trail(fact))
-    assert_same_rows(promotions.promo_episodes(features, crowded), promotions.promo_episodes(features))
+    episodes = promotions.promo_episodes(features)
+    assert_same_rows(promotions.promo_episodes(features, crowded), episodes)
 
 
 def test_sliced_product_features_equal_whole_ones(spark):

@@ -19,7 +19,7 @@ WIDE = f"{IDS}, d_1 bigint, d_2 bigint, d_3 bigint, d_4 bigint"
 def calendar(spark):
     days = [(29, None, None, 0, 0), (30, "Alpha", "Sporting", 1, 0), (31, "Zeta", "Cultural", 0, 1)]
     rows = [
-        (date(2011, 1, day), 11101, None, None, 1, 2011, f"d_{n}", name, kind, None, None, ca, 0, wi)
+        (date(2011, 1, day), 11101, None, n, 1, 2011, f"d_{n}", name, kind, None, None, ca, 0, wi)
         for n, (day, name, kind, ca, wi) in enumerate(days, 1)
     ]
     return frame(spark, schemas.CALENDAR, rows)
