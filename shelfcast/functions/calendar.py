@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAYS_PER_WEEK = 7
 ORDERS_PER_BLOCK = 4
 SECONDS_PER_DAY = 86_400
 

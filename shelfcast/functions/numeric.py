@@ -1,5 +1,8 @@
 """Null-aware arithmetic and common aggregates."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,16 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_double(numerator), _double(denominator))
 
 
+def mean_of(values: list[Column]) -> Column:
+    """The mean of a row's non-null values; null if there are none."""
+    return ratio(sum(map(or_zero, values)), sum(value.isNotNull().cast("int") for value in values))
+
+
+def any_null(columns: list[str]) -> Column:
+    """Whether any of the row's columns is null."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def model_value(value: Column | str) -> Column:
     """The value as a model sees it: a double, with null and NaN as 0."""
     return F.nanvl(F.coalesce(_double(value), F.lit(0.0)), F.lit(0.0))

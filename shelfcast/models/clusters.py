@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import side_by_side
+from shelfcast.functions.calendar import DAYS_PER_WEEK
 from shelfcast.models.layout import input_vector, spread_for_fitting
-from shelfcast.operators.daily_demand import DAYS_PER_WEEK, dated_sales
+from shelfcast.operators.daily_demand import dated_sales
 from shelfcast.operators.splits import SEED
 from shelfcast.schemas import SERIES
 from shelfcast.sources.scratch import materialize

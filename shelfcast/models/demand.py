@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.layout import input_vector, spread_for_fitting
-from shelfcast.operators.splits import SEED, TRAIN_SHARE, distinct_weeks, week_at
+from shelfcast.operators.splits import SEED, TRAIN_SHARE, week_at
+from shelfcast.operators.weeks import distinct_weeks
 from shelfcast.schemas import MODEL_INPUTS, SERIES
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import enable_checkpoints
@@ -58,7 +59,7 @@ class DemandModel:
             raise ValueError(f"The rows lack the model inputs {missing}")
         vector = input_vector([given.get(name, name) for name in self.inputs])
         scored = self.regressor.transform(rows.select("*", vector))
-        return scored.drop("features").withColumnRenamed("prediction", output)
+        return scored.withColumn(output, F.col("prediction")).drop("features", "prediction")
 
     def unseen_rows(self, features: DataFrame) -> DataFrame:
         """The labelled rows after the training weeks, however far the table has grown since."""

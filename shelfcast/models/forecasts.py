@@ -1,14 +1,12 @@
 """Applying the demand model to whole tables of series or requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import is_event_week
-from shelfcast.functions.numeric import or_zero, ratio
-from shelfcast.functions.prices import TICKS_PER_UNIT, price_signals, ticks
+from shelfcast.functions.calendar import DAYS_PER_WEEK, is_event_week
+from shelfcast.functions.numeric import or_zero
 from shelfcast.models.demand import DemandModel
-from shelfcast.operators.daily_demand import DAYS_PER_WEEK
-from shelfcast.operators.features import ROLLING_ROWS, UNIT_LAGS
+from shelfcast.operators.features import advance_trail, with_next_week_inputs
 from shelfcast.operators.guardrails import OK, UNKNOWN_SERIES
 from shelfcast.operators.joins import as_lookup
 from shelfcast.schemas import SERIES
@@ -71,38 +69,16 @@ def recursive_forecast(
     Price and benefit flag stay as they last were. All the steps are projections of one row per
     series, so a longer horizon adds no shuffle.
     """
-    units = [F.col("recent_units")[age] for age in range(ROLLING_ROWS)]
-    prices = [F.col("recent_prices")[age] for age in range(ROLLING_ROWS)]
-    rows, weeks = trail, []
+    rows = trail
     for step in range(1, horizon + 1):
-        predicted = f"units_{step}"
-        rows = model.predict(rows, predicted, _next_week_inputs(units, prices))
-        weeks.append(
-            F.struct(
-                F.lit(step).alias("horizon"),
-                F.date_add("week_start_date", DAYS_PER_WEEK * step).alias("forecast_date"),
-                F.col("sell_price"),
-                or_zero(units[0]).alias("lag_1_units"),
-                F.col(predicted).alias("predicted_units"),
-            )
+        rows = model.predict(with_next_week_inputs(rows), "predicted_units")
+        week = F.struct(
+            F.lit(step).alias("horizon"),
+            F.date_add("week_start_date", DAYS_PER_WEEK * step).alias("forecast_date"),
+            "sell_price",
+            or_zero("lag_1_units").alias("lag_1_units"),
+            "predicted_units",
         )
-        units, prices = [F.col(predicted), *units[:-1]], [prices[0], *prices[:-1]]
-    return rows.select(*SERIES, F.inline(F.array(*weeks)))
-
-
-def _next_week_inputs(units: list[Column], prices: list[Column]) -> dict[str, Column]:
-    """The features of the week after the given units and prices, which come newest first."""
-    mean_units = _mean(units)
-    base = _mean([ticks(price) for price in prices]) / TICKS_PER_UNIT
-    return {
-        **{f"lag_{rows}_units": units[rows - 1] for rows in UNIT_LAGS},
-        "rolling_4w_units_mean": mean_units,
-        "rolling_4w_units_std": F.sqrt(_mean([F.pow(value - mean_units, 2) for value in units])),
-        "lag_1_price": prices[0],
-        "rolling_4w_price_mean": base,
-        **price_signals(F.col("sell_price"), prices[0], base),
-    }
-
-
-def _mean(values: list[Column]) -> Column:
-    return ratio(sum(map(or_zero, values)), sum(value.isNotNull().cast("int") for value in values))
+        rows = advance_trail(rows.withColumn(f"week_{step}", week), F.col("predicted_units"))
+    weeks = F.array(*[f"week_{step}" for step in range(1, horizon + 1)])
+    return rows.select(*SERIES, F.inline(weeks))

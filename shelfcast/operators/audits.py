@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import or_zero
+from shelfcast.functions.numeric import any_null, or_zero
 from shelfcast.operators.joins import union_all
 from shelfcast.schemas import EVENTS, FACT_GROUP, HIERARCHY, SERIES, SERIES_DAY
 
 
 def key_violations(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The key values that are partly null or occur more than once, with their row counts."""
-    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    reason = F.when(has_null, "null_key").when(F.count("*") > 1, "repeated")
+    reason = F.when(any_null(keys), "null_key").when(F.count("*") > 1, "repeated")
     return (
         rows.groupBy(keys)
         .agg(reason.alias("reason"), F.count("*").alias("row_count"))

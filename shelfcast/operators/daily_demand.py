@@ -6,11 +6,10 @@ Rows with an unknown day or null units are left out, and repeated rows add up.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import snap_flag
+from shelfcast.functions.calendar import DAYS_PER_WEEK, snap_flag
 from shelfcast.functions.numeric import ratio
 from shelfcast.schemas import SERIES
 
-DAYS_PER_WEEK = 7
 RATE_DAYS = 28
 # Demand of 7 expected units sells nothing less than once in a thousand times.
 MIN_EXPECTED_UNITS = 7
@@ -25,14 +24,29 @@ def dated_sales(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     return daily.where(F.col("units_sold").isNotNull()).join(calendar, "d")
 
 
-def series_totals(daily: DataFrame, calendar: DataFrame, period: str) -> DataFrame:
-    """The ``units`` of each series per calendar ``period``, such as ``date`` or ``wm_yr_wk``.
+def daily_totals(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ``units`` of each series per ``date``, partitioned by series for the windows to come.
 
-    However many rows a series had, it now has at most one per calendar day. So the result is
-    safe to sort or collect by series.
+    Seven days travel as one row through both shuffles and are unpacked afterwards. However many
+    rows a series had, its partition gets no more than the calendar has days.
     """
-    sales = dated_sales(daily, calendar)
-    return sales.groupBy(*SERIES, period).agg(F.sum("units_sold").alias("units"))
+    weekday = F.col("weekday")
+    days = [F.sum(F.when(weekday == day, F.col("units_sold"))) for day in range(DAYS_PER_WEEK)]
+    return (
+        dated_sales(daily, calendar.select("d", "date", F.weekday("date").alias("weekday")))
+        .groupBy(*SERIES, F.date_sub("date", weekday).alias("monday"))
+        .agg(F.array(*days).alias("days"))
+        .repartition(*SERIES)
+        .sortWithinPartitions(*SERIES, "monday")
+        .select(*SERIES, "monday", F.posexplode("days").alias("weekday", "units"))
+        .where(F.col("units").isNotNull())
+        .select(*SERIES, F.date_add("monday", "weekday").alias("date"), "units")
+    )
+
+
+def sale_days(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The positive ``daily_totals``. Rows of 0 units cannot matter and are skipped at the scan."""
+    return daily_totals(daily.where(F.col("units_sold") != 0), calendar).where(F.col("units") > 0)
 
 
 def event_lift(daily: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -123,7 +137,7 @@ def demand_classes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     ``smooth`` and ``erratic`` series sell on most days, in steady or varying amounts;
     ``intermittent`` and ``lumpy`` are their counterparts with gaps.
     """
-    sale_days = F.count("*")
+    count = F.count("*")
     rare, varied = F.col("mean_gap_days") >= RARE_GAP_DAYS, F.col("size_variation") >= VARIED_SIZES
     demand_class = (
         F.when(rare & varied, "lumpy")
@@ -133,14 +147,13 @@ def demand_classes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     units = F.col("units").cast("decimal(19)")
     squared_total = F.sum(units) * F.sum(units)
-    spread = sale_days * F.sum(units * units) - squared_total
+    spread = count * F.sum(units * units) - squared_total
     return (
-        series_totals(daily.where(F.col("units_sold") != 0), calendar, "date")
-        .where(units > 0)
+        sale_days(daily, calendar)
         .groupBy(SERIES)
         .agg(
-            sale_days.alias("sale_days"),
-            ratio(F.datediff(F.max("date"), F.min("date")), sale_days - 1).alias("mean_gap_days"),
+            count.alias("sale_days"),
+            ratio(F.datediff(F.max("date"), F.min("date")), count - 1).alias("mean_gap_days"),
             F.avg("units").alias("mean_size"),
             ratio(spread, squared_total).alias("size_variation"),
         )
@@ -158,7 +171,7 @@ def _zero_runs(daily: DataFrame, calendar: DataFrame, min_days: int) -> DataFram
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_zero = F.col("units") == 0
     return (
-        series_totals(daily, calendar, "date")
+        daily_totals(daily, calendar)
         .withColumn("day", F.unix_date("date"))
         .withColumn("sale_date", F.when(F.col("units") > 0, F.col("date")))
         .withColumns(

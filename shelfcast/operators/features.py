@@ -8,9 +8,10 @@ and its date alone could not put them back in order.
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import mean_of
 from shelfcast.functions.prices import TICKS_PER_UNIT, price_signals, ticks
 from shelfcast.operators.sequences import Sequences, WindowColumns, along_sequences, first_rows
-from shelfcast.schemas import FEATURE_COLUMNS, SERIES
+from shelfcast.schemas import FEATURE_COLUMNS, PRICE_HISTORY, SERIES
 
 UNIT_LAGS = (1, 2, 4)
 ROLLING_ROWS = 4
@@ -33,10 +34,7 @@ def weekly_features(fact: DataFrame, crowded: DataFrame | None = None) -> DataFr
     Rows without the previous row's units are dropped last, so they still feed the windows.
     ``crowded`` lists series too long for one task; see ``sequences.crowded_keys``.
     """
-    signals = price_signals(
-        F.col("sell_price"), F.col("lag_1_price"), F.col("rolling_4w_price_mean")
-    )
-    rows = _with_history(fact, _history, crowded).withColumns(signals)
+    rows = _with_price_signals(_with_history(fact, _history, crowded))
     return rows.select(*FEATURE_COLUMNS, "row_no")
 
 
@@ -46,10 +44,7 @@ def latest_state(features: DataFrame) -> DataFrame:
 
 
 def latest_trail(fact: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
-    """Each series' latest state, with the units and prices of its last rows, newest first.
-
-    These are the values from which the features of the following week are made.
-    """
+    """Each series' latest state, with the units and prices of its last rows, newest first."""
 
     def trail(ordered: WindowSpec) -> dict[str, Column]:
         def last_values(name: str) -> Column:
@@ -66,6 +61,32 @@ def latest_trail(fact: DataFrame, crowded: DataFrame | None = None) -> DataFrame
     return latest_state(_with_history(fact, trail, crowded).select(*SERIES, "row_no", *kept))
 
 
+def with_next_week_inputs(trail: DataFrame) -> DataFrame:
+    """Add the features that the week after a trail has, if its price is ``sell_price``."""
+    units = [F.col("recent_units")[age] for age in range(ROLLING_ROWS)]
+    prices = [F.col("recent_prices")[age] for age in range(ROLLING_ROWS)]
+    history = {
+        **{f"lag_{rows}_units": units[rows - 1] for rows in UNIT_LAGS},
+        "rolling_4w_units_mean": mean_of(units),
+        "lag_1_price": prices[0],
+        "rolling_4w_price_mean": mean_of([ticks(price) for price in prices]) / TICKS_PER_UNIT,
+    }
+    variance = mean_of([F.pow(value - F.col("rolling_4w_units_mean"), 2) for value in units])
+    rows = trail.withColumns(history).withColumn("rolling_4w_units_std", F.sqrt(variance))
+    return _with_price_signals(rows)
+
+
+def advance_trail(trail: DataFrame, units: Column) -> DataFrame:
+    """Move a trail on by one week, in which ``units`` sold at ``sell_price``."""
+    newest = {"recent_units": units, "recent_prices": F.col("sell_price")}
+    return trail.withColumns(
+        {
+            name: F.array_prepend(F.slice(name, 1, ROLLING_ROWS - 1), value.cast("double"))
+            for name, value in newest.items()
+        }
+    )
+
+
 def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of the series that ``wanted`` names, however often it names them."""
     return rows.join(wanted.select(SERIES).distinct(), SERIES, "left_semi").select(rows.columns)
@@ -82,6 +103,10 @@ def _history(ordered: WindowSpec) -> dict[str, Column]:
     }
 
 
+def _with_price_signals(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(price_signals(F.col("sell_price"), *map(F.col, PRICE_HISTORY)))
+
+
 def _with_history(fact: DataFrame, history: WindowColumns, crowded: DataFrame | None) -> DataFrame:
     """Add window columns and price bounds, drop the warm-up rows and number the rest.
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import ratio
-from shelfcast.operators.daily_demand import series_totals
-from shelfcast.schemas import SERIES
+from shelfcast.operators.daily_demand import dated_sales, sale_days
+from shelfcast.schemas import SERIES, SERIES_WEEK
 
 ALPHAS = [tenths / 10 for tenths in range(1, 10)]
 TIE_TOLERANCE = 1e-9
@@ -15,7 +15,8 @@ INTERMITTENT_ALPHA = 0.1
 def smoothed_forecast(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Next week's units by simple exponential smoothing, with the best alpha of each series.
 
-    The least alpha whose squared one-step errors are as small as any other's is the best.
+    The least alpha whose squared one-step errors are as small as any other's is the best. A series
+    is gathered into an array only after its weeks are totalled, so the calendar bounds its length.
     """
     history, weeks = F.col("history"), F.col("week_count")
 
@@ -30,7 +31,9 @@ def smoothed_forecast(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("wm_yr_wk", "units")))["units"]
     good_enough = F.array_min("fits.loss") * (1 + TIE_TOLERANCE)
     return (
-        series_totals(daily, calendar, "wm_yr_wk")
+        dated_sales(daily, calendar)
+        .groupBy(SERIES_WEEK)
+        .agg(F.sum("units_sold").alias("units"))
         .groupBy(SERIES)
         .agg(F.count("*").alias("week_count"), in_order.cast("array<double>").alias("history"))
         .withColumn("fits", F.transform(F.lit(ALPHAS), fit))
@@ -60,8 +63,7 @@ def intermittent_forecast(
         return F.sum(value * weight * F.col("decay"))
 
     return (
-        series_totals(daily.where(F.col("units_sold") != 0), calendar, "date")
-        .where(F.col("units") > 0)
+        sale_days(daily, calendar)
         .withColumns(
             {
                 "decay": F.pow(1 - alpha, F.row_number().over(newest_first) - 1),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import model_value
 from shelfcast.operators.joins import union_all
+from shelfcast.operators.weeks import distinct_weeks
 from shelfcast.schemas import FACT_GROUP, MODEL_INPUTS, SERIES
 
 TRAIN = "train"
@@ -56,11 +57,6 @@ def week_split(features: DataFrame, share: Fraction = TRAIN_SHARE) -> DataFrame:
     return rank_weeks(features.select("wm_yr_wk").distinct(), share)
 
 
-def distinct_weeks(rows: DataFrame) -> list[int]:
-    """The week codes in ascending order. The list is no longer than the calendar."""
-    return sorted(week for (week,) in rows.select("wm_yr_wk").distinct().collect())
-
-
 def week_at(weeks: list[int], share: Fraction) -> int | None:
     """The last week of the first ``share`` of the weeks, rounded down; None if that is no week."""
     rank = math.floor(share * len(weeks))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.calendar import DAYS_PER_WEEK
 from shelfcast.models import clusters
 from shelfcast.operators import daily_demand, smoothing
-from shelfcast.operators.daily_demand import DAYS_PER_WEEK
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import inputs
 

@@ -2,6 +2,7 @@
 
 import logging
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,14 @@ class Workspace:
         self.data = Folder(spark, data_dir)
         self._named = warehouse is not None
         self._warehouse = None if warehouse is None else Folder(spark, warehouse)
+        self._making_scratch = Lock()
 
     @property
     def warehouse(self) -> Folder:
         """The folder of stored tables. A scratch one is made on first use."""
-        if self._warehouse is None:
-            self._warehouse = scratch_folder(self.spark)
+        with self._making_scratch:
+            if self._warehouse is None:
+                self._warehouse = scratch_folder(self.spark)
         return self._warehouse
 
     def table(self, name: str) -> Table:

@@ -10,6 +10,8 @@ SETTINGS = {
     # Sales rows compress to a few bytes each, so a modest split already holds millions of them.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
+    # Most aggregates have millions of groups, which the small first-level hash map only delays.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a hot join key even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down planning.

@@ -140,11 +140,14 @@ class Table:
         """Rewrite the current rows as one folder."""
         self.replace(self.read(), **self.notes)
 
+    def data_folders(self) -> list[str]:
+        """Where the rows lie. After a replace or compaction this is one folder of plain Parquet."""
+        return [self._versions.data_path(part.name) for part in self._parts()]
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, for the owner to remove once no job reads them."""
-        used = {part.name for part in self._parts()}
-        names = self._versions.data_names()
-        return [self._versions.data_path(name) for name in names if name not in used]
+        """Folders of replaced or failed writes, for the owner to remove once no job uses them."""
+        written = map(self._versions.data_path, self._versions.data_names())
+        return sorted(set(written) - set(self.data_folders()))
 
     def _current(self) -> dict[str, Any]:
         version = self.version

@@ -7,6 +7,7 @@ append notes its batch number together with its rows and skips a batch that it h
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,8 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,7 +42,7 @@ class StreamRun:
         """Run the stream from where it last stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        with _state_on_disk(stream.sparkSession):
+        with _STARTING, _state_on_disk(stream.sparkSession):
             query = writer.start(checkpointLocation=self.checkpoint.path)
         try:
             query.awaitTermination()

@@ -5,11 +5,10 @@ and runs as an ordinary adaptive query that can split a hot key.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.operators.facts import join_prices, weekly_rollup
 from shelfcast.operators.sequences import crowded_keys
-from shelfcast.operators.splits import distinct_weeks
+from shelfcast.operators.weeks import distinct_weeks, in_weeks, lying_by_week
 from shelfcast.schemas import FACT_GROUP, SERIES_WEEK
 from shelfcast.sources.tables import Table
 from shelfcast.streaming.aggregates import STORE_WEEK, priced_series_weeks, store_revenue
@@ -35,7 +34,7 @@ def keep_weekly_fact(
 
     def refresh(batch: DataFrame, _: int) -> None:
         changed = upsert_batch(unpriced, batch, FACT_GROUP)
-        priced = join_prices(changed, _in_weeks_of(changed, prices), hot_prices)
+        priced = join_prices(changed, in_weeks(prices, distinct_weeks(changed)), hot_prices)
         upsert_batch(fact, priced, FACT_GROUP)
 
     run.for_each_batch(weekly, "update", refresh)
@@ -55,14 +54,10 @@ def keep_store_revenue(
     store_weeks.create_if_missing(store_revenue(weekly).schema)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changed = upsert_batch(series_weeks, batch, SERIES_WEEK)
-        touched = _in_weeks_of(changed, series_weeks.read()).join(
+        changed = upsert_batch(series_weeks, lying_by_week(batch), SERIES_WEEK)
+        touched = in_weeks(series_weeks.read(), distinct_weeks(changed)).join(
             changed.select(STORE_WEEK).distinct(), STORE_WEEK, "left_semi"
         )
         upsert_batch(store_weeks, store_revenue(touched), STORE_WEEK)
 
     run.for_each_batch(weekly, "update", refresh)
-
-
-def _in_weeks_of(changed: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("wm_yr_wk").isin(distinct_weeks(changed)))

@@ -43,11 +43,12 @@ def frame(
 
 
 def write_input(folder: Path, source: Input, rows: Iterable[tuple | Mapping[str, Any]]) -> None:
-    """Add one Parquet file of rows to an input table in a data folder."""
+    """Add one Parquet file of rows to an input table. A running stream sees it only when whole."""
     location = folder / f"{source.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     number = len(list(location.iterdir()))
-    pq.write_table(_as_arrow(source.schema, rows), location / f"part-{number}.parquet")
+    pq.write_table(_as_arrow(source.schema, rows), location / "_draft")
+    (location / "_draft").rename(location / f"part-{number}.parquet")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -2,6 +2,8 @@
 
 import logging
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -67,12 +69,12 @@ def test_the_chain_resumes_after_its_finished_stages(spark, odd_data, warehouse,
     def versions():
         return [Workspace(spark, odd_data, warehouse).table(name).version for name in builds.STAGES]
 
+    caplog.set_level(logging.INFO, "shelfcast")
     with stop_at_publish("weekly_features", 1):
         run()
     assert versions() == [2, 1, 0]
-    with caplog.at_level(logging.INFO, "shelfcast"):
-        assert_same_rows(run(), expected_rows(odd_data, "store_sales_end_to_end"))
-    assert [message.split()[1] for message in caplog.messages] == ["weekly_features"]
+    assert_same_rows(run(), expected_rows(odd_data, "store_sales_end_to_end"))
+    assert [message.split()[1] for message in caplog.messages] == list(builds.STAGES)
     run()
     assert versions() == [2, 1, 1]
     run(only_stage="weekly_fact")
@@ -152,3 +154,19 @@ def test_a_stream_picks_up_new_files_and_compacts_its_table(spark, growing_data,
     assert_same_rows(run(), run_sql(growing_data, equivalent_sql("stream_price_state")))
     assert Workspace(spark, str(growing_data), warehouse).table("live_price_state").unused_folders()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, growing_data, warehouse):
+    job, folder = JOBS["stream_price_state"], str(growing_data)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, folder, warehouse, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_input(growing_data, inputs.PRICES_FEED, [price(12450, month=3)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(growing_data, equivalent_sql("stream_price_state")))
