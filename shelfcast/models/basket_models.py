@@ -22,10 +22,9 @@ RIDGE = 1e-4
 def last_training_block(features: DataFrame) -> int | None:
     """The least ``week_id`` at or below which 80% of the rows lie."""
     counts = SlicedSequences.cut(features.groupBy("week_id").count(), [], [F.col("week_id")])
-    rows = F.col("count")
-    shares = counts.running_sums({"so_far": rows}).overall(rows, {"total": F.sum}).to_frame()
+    shares = counts.running_sums({"so_far": F.col("count")}).overall({"total": (F.sum, "count")})
     enough = F.col("so_far") * TRAIN_SHARE.denominator >= F.col("total") * TRAIN_SHARE.numerator
-    return shares.where(enough).agg(F.min("week_id")).first()[0]
+    return shares.to_frame().where(enough).agg(F.min("week_id")).first()[0]
 
 
 def product_demand_forecast(features: DataFrame) -> DataFrame:

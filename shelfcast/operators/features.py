@@ -2,7 +2,8 @@
 
 Lags and rolling frames count rows, not calendar weeks, so a missing week is skipped. Feature rows
 carry ``row_no``, their place in the series, because a week with repeated prices has several rows
-and its date alone could not put them back in order.
+and its date alone could not put them back in order. They also carry ``is_latest``, so that the
+rows from which forecasts start are found without sorting the table again.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import mean_of
 from shelfcast.functions.prices import TICKS_PER_UNIT, price_signals, ticks
-from shelfcast.operators.sequences import Sequences, WindowColumns, along_sequences, first_rows
+from shelfcast.operators.sequences import Sequences, WindowColumns, along_sequences
 from shelfcast.schemas import FEATURE_COLUMNS, PRICE_HISTORY, SERIES
 
 UNIT_LAGS = (1, 2, 4)
@@ -35,12 +36,12 @@ def weekly_features(fact: DataFrame, crowded: DataFrame | None = None) -> DataFr
     ``crowded`` lists series too long for one task; see ``sequences.crowded_keys``.
     """
     rows = _with_price_signals(_with_history(fact, _history, crowded))
-    return rows.select(*FEATURE_COLUMNS, "row_no")
+    return rows.select(*FEATURE_COLUMNS, "row_no", "is_latest")
 
 
 def latest_state(features: DataFrame) -> DataFrame:
     """The last feature row of every series."""
-    return first_rows(features, SERIES, [F.desc("row_no")], 1).drop("row_no", "rank_no")
+    return features.where("is_latest").drop("row_no", "is_latest")
 
 
 def latest_trail(fact: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def latest_trail(fact: DataFrame, crowded: DataFrame | None = None) -> DataFrame
         }
 
     kept = ["week_start_date", "sell_price", "snap_flag", "recent_units", "recent_prices"]
-    return latest_state(_with_history(fact, trail, crowded).select(*SERIES, "row_no", *kept))
+    return latest_state(_with_history(fact, trail, crowded)).select(*SERIES, *kept)
 
 
 def with_next_week_inputs(trail: DataFrame) -> DataFrame:
@@ -113,19 +114,24 @@ def _with_history(fact: DataFrame, history: WindowColumns, crowded: DataFrame |
     A row stays exactly if the row before it has units. Its number is therefore the count of
     earlier rows with units, which the same pass can give.
     """
-    has_units = F.col("units_sold").isNotNull().cast("int")
-    bounds = {"historical_min_price": F.min, "historical_max_price": F.max}
+    whole_series = {
+        "historical_min_price": (F.min, "sell_price"),
+        "historical_max_price": (F.max, "sell_price"),
+        "last_row_no": (F.max, "row_no"),
+    }
 
     def compute(series: Sequences) -> Sequences:
         return (
-            series.running_sums({"rows_with_units": has_units})
-            .overall(F.col("sell_price"), bounds)
-            .look_back(history, max(*UNIT_LAGS, ROLLING_ROWS))
+            series.look_back(history, max(*UNIT_LAGS, ROLLING_ROWS))
+            .running_sums({"rows_with_units": F.col("has_units")})
+            .with_column("row_no", (F.col("rows_with_units") - F.col("has_units")).cast("int"))
+            .overall(whole_series)
         )
 
+    marked = fact.withColumn("has_units", F.isnotnull("units_sold").cast("int"))
     order = [F.asc_nulls_last(name) for name in SERIES_ORDER]
     return (
-        along_sequences(fact, SERIES, order, compute, crowded)
+        along_sequences(marked, SERIES, order, compute, crowded)
         .where(F.col("lag_1_units").isNotNull())
-        .withColumn("row_no", (F.col("rows_with_units") - has_units).cast("int"))
+        .withColumn("is_latest", F.col("row_no") == F.col("last_row_no"))
     )

@@ -52,7 +52,7 @@ def item_pareto(fact: DataFrame) -> DataFrame:
     ranked = (
         SlicedSequences.cut(items, [], [revenue.desc(), F.asc("item_id")])
         .running_sums({"rank_no": F.lit(1), "revenue_so_far": revenue})
-        .overall(revenue, {"all_revenue": F.sum})
+        .overall({"all_revenue": (F.sum, "total_revenue")})
     )
     return ranked.to_frame().select(
         "item_id",

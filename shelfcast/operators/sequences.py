@@ -8,6 +8,7 @@ Both ways give the same rows. Keys must not be null.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ _SLICE = "_slice"
 _TIE = "_tie"
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-Reducer = Callable[[Column | str], Column]
+Reductions = Mapping[str, tuple[Callable[[str], Column], str]]
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,16 @@ class Sequences:
         sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
         return replace(self, rows=self.rows.withColumns(sums))
 
-    def overall(self, value: Column, reducers: Mapping[str, Reducer]) -> "Sequences":
-        """Add a value's ``min``, ``max`` or ``sum`` over the whole sequence."""
+    def overall(self, reductions: Reductions) -> "Sequences":
+        """Add the ``min``, ``max`` or ``sum`` of columns over the whole sequence."""
         whole = self._partition()
-        totals = {name: reducer(value).over(whole) for name, reducer in reducers.items()}
+        totals = {name: fold(column).over(whole) for name, (fold, column) in reductions.items()}
         return replace(self, rows=self.rows.withColumns(totals))
 
+    def with_column(self, name: str, value: Column) -> "Sequences":
+        """Add a column that depends only on its own row."""
+        return replace(self, rows=self.rows.withColumn(name, value))
+
     def to_frame(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE, _TIE)
@@ -97,14 +102,16 @@ class SlicedSequences(Sequences):
         before = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         totals = self._per_slice(*[F.sum(value).alias(name) for name, value in values.items()])
         carried = {name: or_zero(F.sum(name).over(before)) for name in values}
-        return self._carry(super().running_sums(values), totals, carried, lambda a, b: a + b)
+        return self._carry(super().running_sums(values), totals, carried, add)
 
-    def overall(self, value: Column, reducers: Mapping[str, Reducer]) -> Sequences:
+    def overall(self, reductions: Reductions) -> Sequences:
         """Reduce each slice, then reduce the slices' results."""
         whole = Window.partitionBy(*self.keys)
-        totals = self._per_slice(*[fold(value).alias(name) for name, fold in reducers.items()])
-        carried = {name: fold(name).over(whole) for name, fold in reducers.items()}
-        return self._carry(super().overall(value, reducers), totals, carried, lambda _, b: b)
+        totals = self._per_slice(
+            *[fold(column).alias(name) for name, (fold, column) in reductions.items()]
+        )
+        carried = {name: fold(name).over(whole) for name, (fold, _) in reductions.items()}
+        return self._carry(super().overall(reductions), totals, carried, lambda _, total: total)
 
     def _partition(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE)

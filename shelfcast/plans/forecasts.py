@@ -32,7 +32,7 @@ def latest_series_state(
 def series_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The numbered feature rows of every series whose history was requested."""
     space = Workspace(spark, data_dir, warehouse)
-    return select_series(space.features(), space.requests("history"))
+    return select_series(space.features(), space.requests("history")).drop("is_latest")
 
 
 def forecast_requests(

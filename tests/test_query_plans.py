@@ -62,13 +62,16 @@ def test_a_report_without_events_reads_and_looks_up_none(space):
 
 def test_all_feature_windows_share_one_shuffle_and_one_sort(space):
     text = plan(weekly_features(space.stored_fact()))
-    assert (text.count("Exchange"), text.count("Sort [")) == (1, 1)
+    assert (text.count("Exchange"), text.count("Sort ["), text.count("Window [")) == (1, 1, 2)
 
 
-def test_rankings_trim_each_task_before_the_shuffle(spark, data, trained, space):
-    stored = Workspace(spark, data, trained).features()
-    for ranked in [latest_state(stored), revenue.top_items_per_store(space.fact())]:
-        assert re.search(r"WindowGroupLimit.*Partial", plan(ranked))
+def test_a_ranking_trims_each_task_before_the_shuffle(space):
+    assert re.search(r"WindowGroupLimit.*Partial", plan(revenue.top_items_per_store(space.fact())))
+
+
+def test_the_latest_state_is_read_without_a_sort_or_shuffle(spark, data, trained):
+    text = plan(latest_state(Workspace(spark, data, trained).features()))
+    assert "Sort" not in text and "Exchange" not in text
 
 
 def test_filters_reach_the_scan(spark, data, trained, space):
