@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them are built-in Spark functions."""
+"""Column expressions and join helpers, all made of built-in Spark functions."""

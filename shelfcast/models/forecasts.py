@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import DAYS_PER_WEEK, is_event_week
+from shelfcast.functions.joins import as_lookup
 from shelfcast.functions.numeric import or_zero
 from shelfcast.models.demand import DemandModel
 from shelfcast.operators.features import advance_trail, with_next_week_inputs
 from shelfcast.operators.guardrails import OK, UNKNOWN_SERIES
-from shelfcast.operators.joins import as_lookup
 from shelfcast.schemas import SERIES
 
 FORECAST = "predicted_units_next_week_like_state"

@@ -11,10 +11,10 @@ a lookup per candidate, and no pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import as_lookup, union_all
 from shelfcast.functions.numeric import or_zero, ratio
 from shelfcast.operators.baskets import PURCHASE
 from shelfcast.operators.components import connected_components
-from shelfcast.operators.joins import as_lookup, union_all
 from shelfcast.operators.sequences import first_rows
 from shelfcast.sources.scratch import materialize
 

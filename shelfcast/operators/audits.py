@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import any_null, or_zero
-from shelfcast.operators.joins import union_all
 from shelfcast.schemas import EVENTS, FACT_GROUP, HIERARCHY, SERIES, SERIES_DAY
 
 

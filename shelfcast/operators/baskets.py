@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import order_block
+from shelfcast.functions.joins import as_lookup
 from shelfcast.functions.numeric import or_zero, ratio
 from shelfcast.operators.features import ROLLING_ROWS, recent_rows, unit_lags
-from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.sequences import Sequences, along_sequences
 
 PURCHASE = ["order_id", "product_id"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import as_lookup
+from shelfcast.functions.joins import as_lookup
 from shelfcast.sources.scratch import materialize
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import snap_flag
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.schemas import EVENTS, FACT_COLUMNS, FACT_GROUP, HIERARCHY, REVENUE, SERIES_WEEK
 

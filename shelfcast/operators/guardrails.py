@@ -6,9 +6,9 @@ The demand model has seen only small price moves, so a proposal must stay near t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import as_lookup
 from shelfcast.functions.numeric import model_value
 from shelfcast.functions.prices import moved_price, price_signals
-from shelfcast.operators.joins import as_lookup
 from shelfcast.schemas import MODEL_INPUTS, PRICE_BOUNDS, PRICE_HISTORY, SERIES
 
 MAX_MOVE_PERCENT = 15

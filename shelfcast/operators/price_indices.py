@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import as_lookup
 from shelfcast.functions.numeric import or_zero, ratio
-from shelfcast.operators.joins import as_lookup
 from shelfcast.operators.merges import current_values
 from shelfcast.schemas import REVENUE_TOTAL, SERIES, SERIES_WEEK
 from shelfcast.sources.scratch import materialize

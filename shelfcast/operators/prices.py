@@ -6,8 +6,8 @@ The windows here run over one row per series and week, so their size is bounded
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import ratio
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.merges import current_values
 from shelfcast.schemas import REVENUE, SERIES, SERIES_WEEK
 from shelfcast.sources.scratch import materialize

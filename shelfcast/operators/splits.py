@@ -6,8 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import model_value
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.weeks import distinct_weeks
 from shelfcast.schemas import FACT_GROUP, MODEL_INPUTS, SERIES
 

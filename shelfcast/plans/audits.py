@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import side_by_side
+from shelfcast.functions.joins import union_all
 from shelfcast.operators import audits, facts
 from shelfcast.operators.baskets import PURCHASE
-from shelfcast.operators.deliveries import outcome_counts, parse_lines
-from shelfcast.operators.joins import union_all
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 from shelfcast.sources import inputs
+from shelfcast.sources.deliveries import outcome_counts, parse_lines
 from shelfcast.sources.feeds import Feed
 
 __all__ = [

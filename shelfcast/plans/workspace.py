@@ -1,11 +1,9 @@
-"""Where a job finds its inputs and keeps its tables."""
+"""The tables and the model that many jobs build on."""
 
 import logging
 from functools import cached_property
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfcast.models.demand import (
     QUICK_TREES,
@@ -19,101 +17,24 @@ from shelfcast.operators.facts import weekly_fact
 from shelfcast.operators.features import latest_state, weekly_features
 from shelfcast.operators.sequences import crowded_keys
 from shelfcast.schemas import SERIES
-from shelfcast.sources import csv_files, inputs
-from shelfcast.sources.feeds import ALL_FEEDS, Feed
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.inputs import Input
-from shelfcast.sources.scratch import materialize, scratch_folder
-from shelfcast.sources.tables import Table
+from shelfcast.sources import inputs
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.storage import Storage
 
 WEEKLY_FACT = "weekly_fact"
 WEEKLY_FEATURES = "weekly_features"
-DEMAND_MODEL = "demand_model"
+DEMAND_MODEL = "models/demand"
 
 log = logging.getLogger(__name__)
 
 
-class Workspace:
-    """A folder of inputs, and a *warehouse* folder of stored tables and models.
+class Workspace(Storage):
+    """Storage that also provides the weekly fact, its features and the demand model.
 
-    Jobs that share a warehouse build on each other: a report reads the fact table that a build
-    stored. Without one, a job derives what it needs from the inputs, and stores its tables in a
-    scratch folder that lasts until the Spark application ends.
+    Jobs that share a warehouse build on each other: a report reads the fact that a build stored.
+    A table that the warehouse lacks is derived from the inputs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None) -> None:
-        self.spark = spark
-        self.data = Folder(spark, data_dir)
-        self._named = warehouse is not None
-        self._warehouse = None if warehouse is None else Folder(spark, warehouse)
-        self._making_scratch = Lock()
-
-    @property
-    def warehouse(self) -> Folder:
-        """The folder of stored tables. A scratch one is made on first use."""
-        with self._making_scratch:
-            if self._warehouse is None:
-                self._warehouse = scratch_folder(self.spark)
-        return self._warehouse
-
-    def table(self, name: str) -> Table:
-        """The stored table of that name, whether or not it exists yet."""
-        return Table(self.warehouse / name)
-
-    def has_table(self, name: str) -> bool:
-        """Whether the warehouse holds the table."""
-        return self._warehouse is not None and self.table(name).exists()
-
-    def table_names(self) -> list[str]:
-        """The names of all stored tables."""
-        names = self.warehouse.names()
-        return [name for name in names if name != DEMAND_MODEL and self.has_table(name)]
-
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a stored table, schema included, and read it back."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read()
-
-    def location(self, source: Input) -> Folder:
-        """Where an input's Parquet file or folder would lie."""
-        return self.data / f"{source.name}.parquet"
-
-    def read(self, source: Input) -> DataFrame:
-        """An input from the data folder, or else as a CSV load stored it in the warehouse."""
-        location = self.location(source)
-        if location.exists():
-            return self.spark.read.schema(source.schema).parquet(location.path)
-        if source.loaded and self.has_table(source.loaded):
-            return self.table(source.loaded).read()
-        raise FileNotFoundError(f"The input {location.path} is missing")
-
-    def requests(self, route: str) -> DataFrame:
-        """The service requests of one route, with whatever payload fields their callers sent."""
-        requests = self.spark.read.parquet(self.location(inputs.REQUESTS).path)
-        return requests.where(F.col("route") == route)
-
-    def sales_matrix(self) -> DataFrame:
-        """The delivered wide sales matrix, with however many day columns it has."""
-        location = self.location(inputs.SALES_MATRIX)
-        if location.exists():
-            return self.spark.read.parquet(location.path)
-        return csv_files.read_sales_matrix(self.data)
-
-    def delivered_feeds(self) -> list[Feed]:
-        """The feeds whose lines can be read; there is at least one."""
-        landed = self.location(inputs.CSV_LINES).exists()
-        found = [feed for feed in ALL_FEEDS if landed or self.data.count(feed.files)]
-        if not found:
-            raise FileNotFoundError(f"There is no delivery in {self.data.path}")
-        return found
-
-    def delivered_lines(self, feed: Feed) -> DataFrame:
-        """The unparsed lines of a feed's delivered files."""
-        if self.location(inputs.CSV_LINES).exists():
-            return self.read(inputs.CSV_LINES).where(F.col("feed") == feed.name)
-        return csv_files.read_lines(self.data, feed)
-
     @property
     def hot_prices(self) -> bool:
         """Whether some series has so many price rows that joining them needs care."""
@@ -188,7 +109,7 @@ class Workspace:
 
         A named warehouse must hold one. A job on its own fits and saves one with fewer trees.
         """
-        if not self._named and not self.models.exists():
+        if self.stands_alone and not self.models.exists():
             log.info("No warehouse given: fitting a demand model of %d trees", QUICK_TREES)
             features = self.stored_features()
             cutoff, settings = last_training_week(features), TreeSettings(trees=QUICK_TREES)

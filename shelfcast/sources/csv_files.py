@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.csv_fields import null_if_missing
-from shelfcast.operators.deliveries import parse_lines, rejected
-from shelfcast.operators.joins import broadcast_if_few, union_all
+from shelfcast.functions.joins import broadcast_if_few, union_all
 from shelfcast.schemas import SERIES_META
+from shelfcast.sources.deliveries import parse_lines, rejected
 from shelfcast.sources.feeds import SALES_MATRIX_FILES, Feed
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from shelfcast.operators.joins import same_values
+from shelfcast.functions.joins import same_values
 from shelfcast.schemas import INT
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.versions import Versions

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import utc_date
+from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import last_loaded, or_zero
 from shelfcast.operators.baskets import PURCHASE, line_measures, product_weeks
 from shelfcast.operators.daily_demand import dated_sales
-from shelfcast.operators.joins import union_all
 from shelfcast.schemas import REVENUE_TOTAL, SERIES, SERIES_DAY, SERIES_WEEK
 
 STORE_DAY = ["store_id", "arrival_date"]

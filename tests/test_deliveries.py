@@ -7,12 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from shelfcast.operators.deliveries import accepted, parse_lines
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.plans import loads
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import CSV_LINES
 from shelfcast.sources import csv_files, feeds
+from shelfcast.sources.deliveries import accepted, parse_lines
 from shelfcast.sources.folders import Folder
 from tests.odd_tables import CSV_FILES
 from tests.support import assert_same_rows, expected_rows, frame, settings, tuples

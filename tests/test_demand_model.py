@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.models import demand, evaluation, intervals
 from shelfcast.models.demand import QUICK_TREES, ModelStore, TreeSettings
 from shelfcast.plans import forecasts, training
-from shelfcast.plans.workspace import Workspace
+from shelfcast.plans.workspace import DEMAND_MODEL, Workspace
 from shelfcast.schemas import MODEL_INPUTS
 from shelfcast.sources.folders import Folder
 from tests.support import assert_same_rows, expected_frame, sample_data, to_pandas
@@ -71,7 +71,7 @@ def test_training_can_be_limited_to_samples(spark, tmp_path):
     report = training.demand_model_train(
         spark, sample_data("sf0.001"), str(tmp_path), trees=2, max_train_rows=500, max_test_rows=90
     ).first()
-    card = ModelStore(Folder(spark, tmp_path / "demand_model")).load().card
+    card = ModelStore(Folder(spark, tmp_path / DEMAND_MODEL)).load().card
     assert (report.train_rows, report.test_rows) == (500, 90)
     assert (card["max_train_rows"], card["max_test_rows"]) == (500, 90)
 
