@@ -9,6 +9,7 @@ rows from which forecasts start are found without sorting the table again.
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import as_lookup
 from shelfcast.functions.numeric import mean_of
 from shelfcast.functions.prices import TICKS_PER_UNIT, price_signals, ticks
 from shelfcast.operators.sequences import Sequences, WindowColumns, along_sequences
@@ -90,7 +91,8 @@ def advance_trail(trail: DataFrame, units: Column) -> DataFrame:
 
 def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of the series that ``wanted`` names, however often it names them."""
-    return rows.join(wanted.select(SERIES).distinct(), SERIES, "left_semi").select(rows.columns)
+    series = as_lookup(wanted.select(SERIES).distinct())
+    return rows.join(series, SERIES, "left_semi").select(rows.columns)
 
 
 def _history(ordered: WindowSpec) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from shelfcast.schemas import INT
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.versions import Versions
 
+# Each stored row notes the version that wrote it. A cleared row only marks its key as replaced.
 _VERSION = "_version"
 _CLEARED = "_cleared"
 _BOOKKEEPING = [StructField(_VERSION, INT), StructField(_CLEARED, BooleanType())]
@@ -30,6 +31,25 @@ class _Part:
     keys: list[str]
 
 
+@dataclass(frozen=True)
+class _State:
+    """The table at one version. ``rewritten`` is the last version that replaced all its rows."""
+
+    version: int
+    rewritten: int
+    schema: StructType
+    parts: list[_Part]
+    notes: dict[str, Any]
+
+    def to_json(self) -> dict[str, Any]:
+        return {**asdict(self), "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, saved: dict[str, Any]) -> "_State":
+        parts = [_Part(**part) for part in saved["parts"]]
+        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"]), "parts": parts})
+
+
 class Table:
     """A Parquet table in a folder.
 
@@ -51,12 +71,12 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The declared columns."""
-        return StructType.fromJson(self._current()["schema"])
+        return self._state().schema
 
     @property
     def notes(self) -> dict[str, Any]:
         """The notes given since the table was last refilled; none if it doesn't exist."""
-        return self._current()["notes"] if self.exists() else {}
+        return self._state().notes if self.exists() else {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -68,35 +88,20 @@ class Table:
         ``remarks`` names extra columns that the last write carried beside the declared ones, such
         as why a row changed. They are null on the rows that it left alone.
         """
-        schema, parts = self.schema, self._parts()
-        remarks = remarks or StructType()
-        fields = [*schema, *remarks]
-        rows = self._scan(parts[:1], fields)
-        if parts[1:]:
-            rows = rows.unionByName(self._scan(parts[1:], fields))
-        upserts = [part for part in parts[1:] if part.keys]
-        if upserts:
-            keys = upserts[0].keys
-            newest = self._scan(upserts, schema).groupBy(keys).agg(F.max(_VERSION).alias("_newest"))
-            replaced = same_values("old", "new", keys) & (F.col(_VERSION) < F.col("_newest"))
-            rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
-        from_last_write = F.col(_VERSION) == self.version
-        return rows.where(F.col(_CLEARED).isNull()).select(
-            *schema.names,
-            *[F.when(from_last_write, F.col(name)).alias(name) for name in remarks.names],
-        )
+        return self._rows(self._state(), remarks or StructType())
 
     def changes_since(self, version: int) -> DataFrame | None:
-        """The rows appended or upserted after a version; None if the table was rewritten since."""
-        current = self._current()
-        if current["rewritten"] > version:
+        """The rows written and keys cleared after a version; None if all were rewritten since."""
+        state = self._state()
+        if state.rewritten > version:
             return None
-        later = [part for part in self._parts() if part.version > version]
-        return self._scan(later, self.schema).drop(_VERSION, _CLEARED)
+        later = [part for part in state.parts if part.version > version]
+        return self._scan(later, state.schema).drop(_VERSION, _CLEARED)
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh, empty and with these columns."""
-        self._rewrite(self.version + 1, schema, [], {})
+        version = self.version + 1
+        self._publish(_State(version, version, schema, [], {}))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table unless it exists."""
@@ -105,16 +110,17 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Replace both the rows and the schema."""
-        version = self.version + 1
-        self._rewrite(version, rows.schema, [self._write(rows, version, [], partition_by)], notes)
+        self._rewrite(self.version + 1, rows, notes, partition_by)
 
     def reload(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the rows and keep the schema."""
-        self.replace(self._conform(rows).select(self.schema.names), **notes)
+        schema = self.schema
+        self.replace(self._conform(rows, schema).select(schema.names), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows and keep the schema."""
-        self._extend(self._conform(rows), [], notes)
+        state = self._state()
+        self._extend(state, self._conform(rows, state.schema), [], notes)
 
     def upsert(
         self, rows: DataFrame, keys: list[str], clear: DataFrame | None = None, **notes: Any
@@ -123,48 +129,63 @@ class Table:
 
         Keys listed in ``clear`` lose their stored rows even if ``rows`` has none for them.
         """
-        if any(part.keys not in ([], keys) for part in self._parts()):
+        state = self._state()
+        if any(part.keys not in ([], keys) for part in state.parts):
             raise ValueError(f"Compact {self.folder.path} before upserting by other keys")
-        change = self._conform(rows)
+        change = self._conform(rows, state.schema)
         if clear is not None:
             cleared = clear.select(*keys, F.lit(True).alias(_CLEARED))
             change = change.unionByName(cleared, allowMissingColumns=True)
-        self._extend(change, keys, notes)
+        self._extend(state, change, keys, notes)
 
     def needs_compaction(self) -> bool:
         """Whether the changes outweigh the rest, so that a rewrite costs about what they did."""
-        sizes = [part.size for part in self._parts()]
+        sizes = [part.size for part in self._state().parts]
         return len(sizes) >= MIN_PARTS_TO_COMPACT and sum(sizes[1:]) >= sizes[0]
 
     def compact(self) -> None:
-        """Rewrite the current rows as one folder."""
-        self.replace(self.read(), **self.notes)
+        """Rewrite the current rows as one folder. This fails if another write gets in between."""
+        state = self._state()
+        self._rewrite(state.version + 1, self._rows(state, StructType()), state.notes)
 
     def data_folders(self) -> list[str]:
         """Where the rows lie. After a replace or compaction this is one folder of plain Parquet."""
-        return [self._versions.data_path(part.name) for part in self._parts()]
+        return [self._versions.data_path(part.name) for part in self._state().parts]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for the owner to remove once no job uses them."""
         written = map(self._versions.data_path, self._versions.data_names())
         return sorted(set(written) - set(self.data_folders()))
 
-    def _current(self) -> dict[str, Any]:
+    def _state(self) -> _State:
         version = self.version
         if version == 0:
             raise FileNotFoundError(f"No table is stored at {self.folder.path}")
-        return self._versions.read(version)
-
-    def _parts(self) -> list[_Part]:
-        return [_Part(**part) for part in self._current()["parts"]]
+        return _State.from_json(self._versions.read(version))
+
+    def _rows(self, state: _State, remarks: StructType) -> DataFrame:
+        """The first part is scanned on its own, because only it can be partitioned."""
+        fields = [*state.schema, *remarks]
+        rows, later = self._scan(state.parts[:1], fields), state.parts[1:]
+        if later:
+            rows = rows.unionByName(self._scan(later, fields))
+        if upserts := [part for part in later if part.keys]:
+            keys = upserts[0].keys
+            newest = self._scan(upserts, fields).groupBy(keys).agg(F.max(_VERSION).alias("_newest"))
+            replaced = same_values("old", "new", keys) & (F.col(_VERSION) < F.col("_newest"))
+            rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
+        from_last_write = F.col(_VERSION) == state.version
+        return rows.where(F.isnull(_CLEARED)).select(
+            *state.schema.names,
+            *[F.when(from_last_write, F.col(name)).alias(name) for name in remarks.names],
+        )
 
     def _scan(self, parts: list[_Part], fields: Sequence[StructField]) -> DataFrame:
         schema = StructType([*fields, *_BOOKKEEPING])
         paths = [self._versions.data_path(part.name) for part in parts]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        schema = self.schema
+    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         missing = sorted(set(schema.names) - set(rows.columns))
         if missing:
             raise ValueError(f"Rows for {self.folder.path} lack the columns {missing}")
@@ -181,19 +202,17 @@ class Table:
         return _Part(name, version, Folder(self._spark, path).size(), keys)
 
     def _rewrite(
-        self, version: int, schema: StructType, parts: list[_Part], notes: dict[str, Any]
+        self, version: int, rows: DataFrame, notes: dict[str, Any], partition_by: Sequence[str] = ()
     ) -> None:
-        content = {
-            "schema": schema.jsonValue(),
-            "parts": [asdict(part) for part in parts],
-            "rewritten": version,
-            "notes": notes,
-        }
-        self._versions.publish(version, content)
-
-    def _extend(self, rows: DataFrame, keys: list[str], notes: dict[str, Any]) -> None:
-        version, current = self.version + 1, self._current()
-        parts = [*current["parts"], asdict(self._write(rows, version, keys))]
-        self._versions.publish(
-            version, {**current, "parts": parts, "notes": {**current["notes"], **notes}}
-        )
+        part = self._write(rows, version, [], partition_by)
+        self._publish(_State(version, version, rows.schema, [part], notes))
+
+    def _extend(
+        self, state: _State, rows: DataFrame, keys: list[str], notes: dict[str, Any]
+    ) -> None:
+        version = state.version + 1
+        parts = [*state.parts, self._write(rows, version, keys)]
+        self._publish(_State(version, state.rewritten, state.schema, parts, state.notes | notes))
+
+    def _publish(self, state: _State) -> None:
+        self._versions.publish(state.version, state.to_json())

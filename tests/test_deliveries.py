@@ -107,7 +107,7 @@ def test_a_missing_feed_is_named_and_nothing_is_loaded(spark, odd_data, tmp_path
 def test_sales_files_match_their_columns_by_name(spark, tmp_path):
     (tmp_path / "sales_1.csv").write_text(f"{MATRIX_HEADER}\nx,A,NA,c,S,CA,1,N/A\n")
     reversed_header = ",".join(reversed(MATRIX_HEADER.split(",")))
-    (tmp_path / "sales_2.csv").write_text(f'{reversed_header}\n-2,,CA,S,c,"a,""b""",B,x\n')
+    (tmp_path / "sales_2.csv").write_text(f'{reversed_header}\n-2.0,,CA,S,c,"a,""b""",B,x\n')
     daily = unpivot_daily_sales(csv_files.read_sales_matrix(Folder(spark, tmp_path)))
     assert tuples(daily, "item_id", "dept_id", "d", "units_sold") == [
         ("A", None, "d_1", 1),
