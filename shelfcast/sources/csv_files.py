@@ -1,6 +1,6 @@
 """Reading delivered CSV files from a folder."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,11 +20,9 @@ def read_lines(folder: Folder, feed: Feed) -> DataFrame:
     of the splits before it, so no file passes through a single task.
     """
     split = ["file_name", "split_start"]
-    # Spark gives file names with percent escapes, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = materialize(
-        folder.spark.read.text(_paths(folder, feed.files, feed.name)).select(
-            file_name.alias("file_name"),
+        _read_text(folder, feed.files, feed.name).select(
+            _file_name(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -56,18 +54,42 @@ def read_csv_table(folder: Folder, files: str, schema: StructType) -> DataFrame:
 def read_sales_matrix(folder: Folder) -> DataFrame:
     """The wide sales files as one matrix of text cells, with columns matched by header name.
 
-    The files must cover the same days. A malformed line fails the job.
+    Files with the same header share one scan. All must cover the same days, and a malformed line
+    fails the job.
     """
     reader = folder.spark.read.options(header=True, escape='"', mode="FAILFAST")
-    files = [reader.csv(path) for path in _paths(folder, SALES_MATRIX_FILES, "sales")]
-    if any(set(file.columns) != set(files[0].columns) for file in files):
+    layouts = [
+        reader.csv([f"{folder.path}/{name}" for name in names]) for names in _by_header(folder)
+    ]
+    if any(set(layout.columns) != set(layouts[0].columns) for layout in layouts):
         raise ValueError(f"The sales files in {folder.path} differ in their columns")
     identifiers = {name: null_if_missing(F.col(name)) for name in SERIES_META.names}
-    return union_all(files).withColumns(identifiers)
+    return union_all(layouts).withColumns(identifiers)
 
 
-def _paths(folder: Folder, pattern: str, feed_name: str) -> list[str]:
-    names = folder.names(pattern)
-    if not names:
+def _by_header(folder: Folder) -> list[list[str]]:
+    """The names of the sales files, grouped by header in one job however many there are."""
+    headers = (
+        _read_text(folder, SALES_MATRIX_FILES, "sales")
+        .where(F.col("value").contains("item_id"))
+        .select(_file_name(), "value", F.monotonically_increasing_id().alias("position"))
+        .groupBy("file_name")
+        .agg(F.min_by("value", "position").alias("header"))
+    )
+    grouped = headers.groupBy("header").agg(F.collect_list("file_name"))
+    groups = [names for _, names in grouped.collect()]
+    if sum(map(len, groups)) != folder.count(SALES_MATRIX_FILES):
+        raise ValueError(f"A sales file in {folder.path} has no header")
+    return groups
+
+
+def _read_text(folder: Folder, pattern: str, feed_name: str) -> DataFrame:
+    if not folder.count(pattern):
         raise FileNotFoundError(f"The feed '{feed_name}' has no file {pattern} in {folder.path}")
-    return [f"{folder.path}/{name}" for name in names]
+    return folder.spark.read.text(f"{folder.path}/{pattern}")
+
+
+def _file_name() -> Column:
+    """Spark gives file names with percent escapes, in which a plus sign stands for itself."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")

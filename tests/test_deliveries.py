@@ -130,3 +130,14 @@ def test_any_csv_file_can_be_read_strictly_by_column_name(spark, tmp_path):
     assert tuples(csv_files.read_csv_table(folder, "good.csv", schema)) == [(1, None)]
     with pytest.raises(ValueError, match="Line 3 of bad.csv is bad: bad_value:aisle_id"):
         csv_files.read_csv_table(folder, "*.csv", schema)
+
+
+@pytest.mark.parametrize(
+    ("second_file", "problem"),
+    [("x,A,d,c,S,CA,1,2", "no header"), (f"{MATRIX_HEADER},d_3", "differ in their columns")],
+)
+def test_sales_files_that_do_not_fit_together_are_refused(spark, tmp_path, second_file, problem):
+    (tmp_path / "sales_1.csv").write_text(MATRIX_HEADER)
+    (tmp_path / "sales_2.csv").write_text(second_file)
+    with pytest.raises(ValueError, match=problem):
+        csv_files.read_sales_matrix(Folder(spark, tmp_path))
