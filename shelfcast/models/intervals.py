@@ -1,7 +1,8 @@
 """Prediction intervals from the demand model's errors on weeks it has not seen.
 
-This is split conformal prediction. The spread of a count grows with the root of its level, so each
-error is divided by that root, and the quantiles of these scaled errors fit slow and fast sellers.
+This is split conformal prediction by *band*, where each band holds the predictions between two
+powers of two. Slow and fast sellers thus get intervals from their own errors. Errors are divided
+by the root of the prediction, so that a band with few rows can borrow the quantiles of all rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,29 +12,54 @@ from shelfcast.models.demand import DemandModel
 from shelfcast.operators.sketches import QUANTILE_ACCURACY
 
 COVERAGE = 0.8
+MIN_BAND_ROWS = 100
+
+# The lower and upper scaled error of each band, and under None those of all rows.
+BandQuantiles = dict[int | None, list[float]]
 
 
 def error_quantiles(
     model: DemandModel, held_out: DataFrame, coverage: float = COVERAGE
-) -> tuple[float, float]:
+) -> BandQuantiles:
     """The scaled errors between which the middle ``coverage`` of the held-out rows lie."""
     if not 0 < coverage < 1:
         raise ValueError("The coverage must lie between 0 and 1")
     predicted, tail = F.col("predicted_units"), (1 - coverage) / 2
-    scaled = (F.col("units_sold") - predicted) / _spread(predicted)
+    scaled = (F.col("units_sold") - predicted) / F.sqrt(_level(predicted))
     bounds = F.percentile_approx(scaled, [tail, 1 - tail], QUANTILE_ACCURACY)
-    (quantiles,) = model.predict(held_out, "predicted_units").agg(bounds).first()
-    if quantiles is None:
+    bands = (
+        model.predict(held_out, "predicted_units")
+        .withColumn("band", _band(predicted))
+        .rollup("band")
+        .agg(bounds.alias("bounds"), F.count("*").alias("rows"))
+        .where(F.isnull("band") | (F.col("rows") >= MIN_BAND_ROWS))
+    )
+    quantiles = {row.band: row.bounds for row in bands.collect()}
+    if not quantiles:
         raise ValueError("Intervals need held-out rows with known units")
-    return quantiles[0], quantiles[1]
+    return quantiles
 
 
-def with_interval(rows: DataFrame, prediction: str, quantiles: tuple[float, float]) -> DataFrame:
+def with_interval(rows: DataFrame, prediction: str, quantiles: BandQuantiles) -> DataFrame:
     """Add ``lower_units`` and ``upper_units`` around a predicted column. Neither is below 0."""
     predicted = F.col(prediction)
-    bounds = [F.greatest(predicted + q * _spread(predicted), F.lit(0.0)) for q in quantiles]
-    return rows.withColumns(dict(zip(["lower_units", "upper_units"], bounds)))
+    own = [
+        F.when(_band(predicted) == band, F.lit(bounds))
+        for band, bounds in quantiles.items()
+        if band is not None
+    ]
+    errors = F.coalesce(*own, F.lit(quantiles[None]))
+    return rows.withColumns(
+        {
+            name: F.greatest(predicted + errors[end] * F.sqrt(_level(predicted)), F.lit(0.0))
+            for end, name in enumerate(["lower_units", "upper_units"])
+        }
+    )
+
+
+def _level(predicted: Column) -> Column:
+    return F.greatest(predicted, F.lit(1.0))
 
 
-def _spread(predicted: Column) -> Column:
-    return F.sqrt(F.greatest(predicted, F.lit(1.0)))
+def _band(predicted: Column) -> Column:
+    return F.floor(F.log2(_level(predicted)))
