@@ -9,7 +9,8 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from shelfcast.plans.catalog import JOBS, TOOLS
-from shelfcast.session import build_session
+from shelfcast.session import build_session, size_shuffles
+from shelfcast.sources.folders import Folder
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -38,7 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, file_format, shown = map(options.pop, ["job", "output", "format", "show"])
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    folders = [Folder(spark, options[name]) for name in ["data_dir", "warehouse"] if options[name]]
+    size_shuffles(spark, max((folder.size() for folder in folders if folder.exists()), default=0))
+    result = job(spark, **options)
     if output:
         writer = result.write.format(file_format)
         writer.options(header=True, escape='"', ignoreNullFields=False).save(output)

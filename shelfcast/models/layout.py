@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import model_value
 
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -22,10 +22,10 @@ def spread_for_fitting(rows: DataFrame, identity: Sequence[str], row_count: int)
     """Spread rows evenly and in a fixed order, by the columns that identify them.
 
     MLlib draws its random samples per partition. With a layout that depends only on the rows, a
-    seed gives the same model however the input files were arranged.
+    seed gives the same samples whatever the input files and the cluster. Fitting takes many short
+    stages, so the number of tasks grows with the root of the rows until the tasks are full.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        1, min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK)
+        1, math.isqrt(row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK)
     )
     return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)

@@ -38,7 +38,7 @@ class Sequences:
         return replace(self, rows=self.rows.withColumns(columns(self._ordered())))
 
     def running_sums(self, values: Mapping[str, Column]) -> "Sequences":
-        """Add the sums of non-null values from the sequence's first row to the current one."""
+        """Add sums from the sequence's first row to the current one. No value may be null."""
         so_far = self._ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {name: F.sum(value).over(so_far) for name, value in values.items()}
         return replace(self, rows=self.rows.withColumns(sums))

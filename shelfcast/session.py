@@ -1,12 +1,18 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for.
+
+The settings change how fast jobs run, not what they return, so jobs also work without them.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULTS = {
     # Sales rows compress to a few bytes each, so a modest split already holds millions of them.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
@@ -14,16 +20,38 @@ SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Split a hot join key even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression slows down planning.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Shuffled rows take up to ten times the room of their Parquet files.
+INPUT_BYTES_PER_PARTITION = 16 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. The settings change how fast jobs run, not what they return."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start or reuse a session. The caller's and the cluster's settings win over ``DEFAULTS``."""
+    builder = SparkSession.builder.appName("shelfcast")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def shuffle_partitions(input_bytes: int, cores: int) -> int:
+    """Enough partitions to use every core and to keep each small. Spark merges the surplus."""
+    return min(max(cores, input_bytes // INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one."""
+    partitions = shuffle_partitions(input_bytes, spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)})

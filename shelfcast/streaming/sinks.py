@@ -11,6 +11,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import apply_defaults
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
 
@@ -83,11 +84,9 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     No row is ever too late, so state is never evicted and must not be limited by the heap.
     """
-    unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_SETTINGS[name])
+    applied = apply_defaults(spark, STATE_STORE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
