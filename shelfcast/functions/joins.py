@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins and unions that stay parallel when a key is hot."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+COPIES_PER_BUNDLE = 10_000
 
 
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -35,6 +36,36 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Spark merges partitions by their bytes unless their number is named. Name it wherever few
+    bytes stand for much work.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def left_join_copies(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join whose right side may hold very many copies of a row.
+
+    Spark cannot split a hot key on the optional side of an outer join. So the copies are counted
+    before the shuffle and join as one row. Afterwards they are dealt out to all tasks in bundles,
+    and each task makes its own share again.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    counted = right.groupBy(right.columns).agg(F.count("*").alias("_copies"))
+    firsts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BUNDLE))
+    bundle = F.sequence(first, F.least(copies, first + COPIES_PER_BUNDLE - 1))
+    return (
+        left.join(counted, keys, "left")
+        .fillna({"_copies": 1})
+        .withColumn("_first", F.explode(firsts))
+        .repartition(shuffle_width(left))
+        .withColumn("_copy", F.explode(bundle))
+        .drop("_copies", "_first", "_copy")
+    )
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ a lookup per candidate, and no pairs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.joins import as_lookup, union_all
+from shelfcast.functions.joins import as_lookup, shuffle_width, union_all
 from shelfcast.functions.numeric import or_zero, ratio
 from shelfcast.operators.baskets import PURCHASE
 from shelfcast.operators.components import connected_components
@@ -133,7 +133,7 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
-    """Pairs from two blocks of a basket. Each two blocks meet under a join key of their own."""
+    """Pairs from two blocks of a basket. These meetings are dealt out to all tasks."""
     sent = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     lower = sent.where("block < partner").select("order_id", "block", "partner", "products")
     upper = sent.where("block > partner").select("order_id", "partner", "block", "products")
@@ -141,6 +141,7 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     return (
         lower.toDF(*meeting, "ones")
         .join(upper.toDF(*meeting, "others"), meeting)
+        .repartition(shuffle_width(blocks))
         .withColumn("one", F.explode("ones"))
         .withColumn("other", F.explode("others"))
         .select(F.least("one", "other"), F.greatest("one", "other"))

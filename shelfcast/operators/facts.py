@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import snap_flag
-from shelfcast.functions.joins import union_all
+from shelfcast.functions.joins import left_join_copies
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.schemas import EVENTS, FACT_COLUMNS, FACT_GROUP, HIERARCHY, REVENUE, SERIES_WEEK
@@ -103,16 +103,11 @@ def join_prices(weekly: DataFrame, prices: DataFrame, hot_prices: bool = False)
     """Add each week's price and revenue.
 
     A week without a price stays, unpriced. A week with several price rows appears once for each.
-
-    Spark cannot split a hot key on the optional side of an outer join. With ``hot_prices``, the
-    priced weeks come from an inner join instead. The rebalancing on either side of it keeps other
-    steps from sharing its partitioning, which would rule out the split.
+    Set ``hot_prices`` if one price row may be repeated more often than a task should handle.
     """
     prices = prices.select(*SERIES_WEEK, "sell_price")
     if hot_prices:
-        prices = prices.hint("rebalance")
-        unpriced = weekly.join(prices.select(SERIES_WEEK).distinct(), SERIES_WEEK, "left_anti")
-        rows = union_all([weekly.join(prices, SERIES_WEEK).hint("rebalance"), unpriced])
+        rows = left_join_copies(weekly, prices, SERIES_WEEK)
     else:
         rows = weekly.join(prices, SERIES_WEEK, "left")
     revenue = (F.col("units_sold") * F.col("sell_price")).cast(REVENUE)

@@ -13,10 +13,12 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import shuffle_width
 from shelfcast.functions.numeric import or_zero
 from shelfcast.sources.scratch import materialize
 
 CROWDED_ROWS = 20_000
+MIN_SLICE_ROWS = 5_000
 _PROBE_HITS = 40
 _SLICE = "_slice"
 _TIE = "_tie"
@@ -64,8 +66,15 @@ class Sequences:
         return self._partition().orderBy(*self.order)
 
 
+@dataclass(frozen=True)
 class SlicedSequences(Sequences):
-    """Sequences spread over range partitions, with one window partition per key and slice."""
+    """Sequences spread over range partitions, with one window partition per key and slice.
+
+    Every shuffle names its number of partitions. A crowded key's rows compress so well that Spark
+    would otherwise merge the slices back into one task.
+    """
+
+    slices: int
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Sequences:
@@ -75,9 +84,11 @@ class SlicedSequences(Sequences):
         use, because a retried task could assign them differently.
         """
         tagged = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+        slices = min(shuffle_width(rows), 1 + tagged.count() // MIN_SLICE_ROWS)
         order = [*order, F.col(_TIE)]
-        sliced = tagged.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        ranges = tagged.repartitionByRange(slices, *keys, *order)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced.repartitionById(slices, _SLICE), keys, order, slices)
 
     def look_back(self, columns: WindowColumns, reach: int) -> Sequences:
         """Lend each slice's last rows to the next slices, compute, and take them away again."""
@@ -92,6 +103,7 @@ class SlicedSequences(Sequences):
         )
         rows = (
             self.rows.unionByName(lent, allowMissingColumns=True)
+            .repartitionById(self.slices, _SLICE)
             .withColumns(columns(self._ordered()))
             .where(F.col("_lent").isNull())
         )

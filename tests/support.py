@@ -57,6 +57,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(x is not None, x) for x in row])
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many of the rows each task of the last stage produces."""
+    tasks = rows.selectExpr("spark_partition_id() AS task")
+    return [size for _, size in tasks.groupBy("task").count().collect()]
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run a query in DuckDB, with every table of a data folder as a view."""
     with duckdb.connect() as connection:

@@ -16,7 +16,7 @@ from shelfcast.plans import lookups
 from shelfcast.plans.catalog import JOBS
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import inputs
-from tests.support import assert_same_rows, expected_rows, settings, write_input
+from tests.support import assert_same_rows, expected_rows, rows_per_task, settings, write_input
 
 # Make Spark treat the sample tables as it would treat very large ones.
 AS_IF_LARGE = {
@@ -93,7 +93,10 @@ def test_a_hot_price_key_is_split(spark, space):
     weekly = space.stored_fact().drop("sell_price", "revenue")
     with settings(spark, AS_IF_LARGE):
         prices = with_hot_row(space.read(inputs.PRICES))
-        assert splits_a_join(revenue.top_items_per_store(facts.join_prices(weekly, prices, True)))
+        fact = facts.join_prices(weekly, prices, hot_prices=True)
+        sizes = rows_per_task(fact)
+        assert max(sizes) < sum(sizes) / 4
+        assert_same_rows(fact, facts.join_prices(weekly, prices))
 
 
 def test_a_series_that_draws_most_requests_is_split(spark, data, trained):

@@ -3,23 +3,22 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from shelfcast.operators import promotions, revenue
+from shelfcast.operators import promotions, revenue, sequences
 from shelfcast.operators.baskets import product_features
 from shelfcast.operators.features import latest_trail, weekly_features
-from shelfcast.operators.sequences import SlicedSequences, crowded_keys
+from shelfcast.operators.sequences import crowded_keys
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES
 from tests.examples import FACT, series
-from tests.support import assert_same_rows, expected_rows, frame, settings, tuples
+from tests.support import assert_same_rows, expected_rows, frame, rows_per_task, settings, tuples
 
 
 @pytest.fixture(autouse=True)
-def many_slices(spark):
-    """Keep Spark from merging the tiny slices of these tests into one."""
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, {**apart, "spark.sql.shuffle.partitions": "16"}):
+def many_slices(spark, monkeypatch):
+    """Cut even the tiny sequences of these tests into 16 slices."""
+    monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         yield
 
 
@@ -52,11 +51,11 @@ def test_a_ranking_over_many_slices_matches_sql(spark, data):
     assert_same_rows(ranked, expected_rows(data, "item_revenue_pareto"))
 
 
-def test_even_identical_rows_are_spread_evenly(spark):
-    copies = spark.range(32_000).select(F.lit("hot").alias("key"), F.lit(1).alias("value"))
-    sliced = SlicedSequences.cut(copies, ["key"], [F.col("value")]).rows
-    sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
-    assert sum(sizes) == 32_000 and max(sizes) < 4_000
+def test_even_identical_rows_are_windowed_by_many_tasks(spark):
+    one_row = frame(spark, FACT, series("hot", "S", [1], ["1.00"]))
+    copies = one_row.selectExpr("*", "explode(sequence(1, 32000)) AS copy").drop("copy")
+    sizes = rows_per_task(weekly_features(copies, crowded=one_row.select(SERIES)))
+    assert sum(sizes) == 31_999 and max(sizes) < 4_000
 
 
 def test_the_probe_finds_a_key_with_a_third_of_the_rows_and_no_ordinary_one(spark):
