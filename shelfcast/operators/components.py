@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.joins import as_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,11 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other")
     ).where("node != other")
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _only_stars(links):
-            centres = links.select("other", "other").distinct()
-            return links.union(centres).toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.keep(links.distinct())
+        while not _only_stars(links):
+            links = scratch.keep(_small_star(_large_star(links)))
+        centres = links.select("other", "other").distinct()
+        return materialize(links.union(centres).toDF("node", "component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

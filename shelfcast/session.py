@@ -3,7 +3,8 @@
 The settings change how fast jobs run, not what they return, so jobs also work without them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,17 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def defaults_for_now(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset for the length of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(input_bytes: int, cores: int) -> int:
     """Enough partitions to use every core and to keep each small. Spark merges the surplus."""
     return min(max(cores, input_bytes // INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)

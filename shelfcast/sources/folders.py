@@ -44,12 +44,9 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def temporary_child(self) -> "Folder":
+    def temporary_child(self) -> "TemporaryFolder":
         """Make a new, uniquely named subfolder that lasts until the Spark application ends."""
-        child = self / f"shelfcast-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._location)
-        self._files.deleteOnExit(child._location)
-        return child
+        return TemporaryFolder(self)
 
     def read_json(self, name: str) -> dict[str, Any]:
         """The content of a small JSON file in the folder."""
@@ -60,11 +57,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: dict[str, Any]) -> None:
-        """Create a small JSON file. It appears whole or not at all, and never replaces another."""
+        """Create a small JSON file, as ``write_bytes`` does."""
+        self.write_bytes(name, json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It appears whole or not at all, and never replaces another."""
         draft = self._path_class(self._location, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._path_class(self._location, name)
@@ -73,3 +74,17 @@ class Folder:
 
     def _matches(self, pattern: str) -> Any:
         return self._files.globStatus(self._path_class(self._location, pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A folder that this run makes for itself, and the only kind that can be removed."""
+
+    def __init__(self, parent: Folder) -> None:
+        super().__init__(parent.spark, f"{parent.path}/shelfcast-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free the folder's space without waiting for the application to end."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

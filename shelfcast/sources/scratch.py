@@ -1,13 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.folders import Folder
+from shelfcast.session import defaults_for_now
+from shelfcast.sources.folders import Folder, TemporaryFolder
 
 SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def enable_checkpoints(spark: SparkSession) -> str:
     """Point Spark's checkpoints at the shared folder that the session names, and return it.
@@ -25,7 +30,7 @@ def enable_checkpoints(spark: SparkSession) -> str:
     return shared
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder in the shared folder, kept until the application ends."""
     return Folder(spark, enable_checkpoints(spark)).temporary_child()
 
@@ -36,7 +41,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage and fixes any value that a retried task might compute differently.
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """A ``with`` block's intermediate results, which are removed when the block ends.
+
+    Whatever outlives the block must be written elsewhere, for example with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, until the block ends."""
+        return _store(rows, self._folder)
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    with defaults_for_now(spark, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
