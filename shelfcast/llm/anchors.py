@@ -6,7 +6,7 @@ smaller width. Equal windows have equal anchors, and neighbouring windows mostly
 
 import numpy as np
 
-from shelfcast.llm.arrays import GOLDEN, eight_bytes, ranges, run_offsets, scramble, widen
+from shelfcast.llm.arrays import GOLDEN, eight_bytes, run_offsets, scramble, widen
 from shelfcast.llm.texts import Texts
 
 
@@ -14,14 +14,13 @@ class Anchors:
     """The anchors of all windows of a batch, whose texts each hold at least one window."""
 
     def __init__(self, texts: Texts, length: int, width: int) -> None:
-        self._choices = length - width + 1
+        self._choices, self._seams = length - width + 1, texts.offsets[1:-1]
         step = min(width, 8)
         blocks = eight_bytes(texts.data)[: len(texts.data) - step + 1] << 8 * (8 - step)
         self._hashes = widen(scramble(blocks), step, width, _join_hashes) | 1
         self._anchors = widen(self._hashes, 1, self._choices, np.minimum).copy()
         # Hashes are odd, so 0 can mark the windows that run from one text into the next.
-        seams = texts.offsets[1:-1]
-        self._anchors[ranges(seams - (length - 1), np.full(len(seams), length - 1))] = 0
+        self._anchors[self._seams[:, None] - np.arange(1, length)] = 0
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """The position and hash of every substring that is the anchor of some window.
@@ -34,7 +33,7 @@ class Anchors:
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and anchor of each run of windows with one anchor."""
-        offsets = run_offsets(self._anchors)
+        offsets = np.union1d(run_offsets(self._anchors), self._seams)
         anchors = self._anchors[offsets[:-1]].view(np.int64)
         real = anchors != 0
         return offsets[:-1][real], np.diff(offsets)[real], anchors[real]
