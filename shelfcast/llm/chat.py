@@ -107,6 +107,7 @@ def render_examples(
         if example.spans and start < example.spans[-1].text_end:
             example.rewritten = True
             examples.append(example := Example(number))
+            start = text_start - _heading_length(turns[: number + 1], template)
         elif example.spans:
             example.spans[-1] = example.spans[-1]._replace(end=start)
         loss = turn.role in loss_roles
@@ -115,6 +116,13 @@ def render_examples(
     return examples
 
 
+def _heading_length(turns: Sequence[Turn], template: Template) -> int:
+    """How much the last turn adds before its text, measured where there is no text to rewrite."""
+    *history, last = (Turn(turn.role, _STAND_INS[0]) for turn in turns)
+    one, other = (template([*history, Turn(last.role, text)]) for text in _STAND_INS)
+    return _common_prefix(one, other) - _common_prefix(one, other, template(history))
+
+
 def _common_prefix(first: str, *others: str) -> int:
     """The number of characters with which all texts begin, found by bisection."""
     length = len(first)
