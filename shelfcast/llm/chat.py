@@ -75,7 +75,7 @@ def format_chats(
     where the template rewrites history, and the one before it is marked ``rewritten``. Either way,
     every turn has exactly one span.
 
-    Every row is a turn, repeated or not. Turns are ordered by ``turn`` with nulls last, then by role
+    Every row is a turn, repeated or not. They are ordered by ``turn`` with nulls last, then by role
     and text. A null role or text is empty, and rows without a ``conv_id`` are one conversation.
     """
     role = F.coalesce("role", F.lit("")).alias("role")

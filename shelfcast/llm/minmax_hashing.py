@@ -75,7 +75,7 @@ class Banding:
         for rows in range(permutations, 0, -1):
             if (1 - similarity**rows) ** (2 * permutations // rows) <= max_miss:
                 return cls(permutations, rows)
-        raise ValueError(f"{permutations} permutations are too few for a similarity of {similarity}")
+        raise ValueError(f"{permutations} permutations are too few for similarity {similarity}")
 
     def buckets(self, sets: ShingleSets) -> np.ndarray:
         """A row per set with one key per band. A band never holds both ends of a permutation."""

@@ -87,8 +87,8 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of every ``bucket`` that has several, with its least id as ``leader``."""
     members = signed.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    return members.join(as_lookup(leaders.where("n > 1").drop("n")), "bucket")
+    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
+    return members.join(as_lookup(members.groupBy("bucket").agg(leader).dropna()), "bucket")
 
 
 def _connect(
@@ -117,9 +117,9 @@ def _connect(
 
 def _blocks(members: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Each member's ``block``, keeping together those with the same leader and component."""
-    candidates = members.groupBy("doc_id", "component", "n_bytes").agg(F.min("leader").alias("near"))
+    queue = members.groupBy("doc_id", "component", "n_bytes").agg(F.min("leader").alias("near"))
     weight = F.greatest("n_bytes", F.lit(block_bytes // MAX_BLOCK_DOCUMENTS))
-    queued = with_total_before(candidates, "before", weight, ["near", "component", "doc_id"], scratch)
+    queued = with_total_before(queue, "before", weight, ["near", "component", "doc_id"], scratch)
     block = F.floor(F.col("before") / block_bytes).alias("block")
     return scratch.keep(queued.select("doc_id", "component", block))
 
@@ -191,7 +191,7 @@ class _LinkRule:
 
 
 class _Overlaps:
-    """Exact intersection sizes, counted on the ``shared`` shingles: those that several sets hold."""
+    """Exact intersection sizes, counted on the ``shared`` shingles, which several sets hold."""
 
     def __init__(self, sets: ShingleSets) -> None:
         _, numbers, holders = np.unique(sets.shingles, return_inverse=True, return_counts=True)

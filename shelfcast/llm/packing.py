@@ -43,7 +43,7 @@ def pack(
 ) -> DataFrame:
     """Place every token of the items, which have a ``doc_id`` and ``n_tokens``, in a sequence.
 
-    ``costs`` maps each permitted length to the cost of one sequence, by default ``attention_costs``.
+    ``costs`` maps each permitted length to a sequence's cost, by default ``attention_costs``.
     Only an item that exceeds the greatest length is cut. A result row puts ``length`` tokens from
     ``start`` of ``doc_id`` at ``offset`` in ``sequence_id``, whose length is ``capacity``.
 
@@ -69,7 +69,8 @@ def pack(
             "start",
             F.least(tokens - F.col("start"), F.lit(longest)).alias("length"),
         )
-        return materialize(map_groups(pieces, ["window"], partial(_place, costs=costs), _PLACEMENTS))
+        place = partial(_place, costs=costs)
+        return materialize(map_groups(pieces, ["window"], place, _PLACEMENTS))
 
 
 def assemble(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -94,7 +95,7 @@ def assemble(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataF
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, int, int]]:
-    """The bin, its final capacity, and the offset in it for each length, taken in the order given."""
+    """Place the lengths in order, giving each its bin, the bin's final capacity, and an offset."""
     rooms: list[tuple[int, int]] = []
     loads, places, waiting = [], [], sum(lengths)
     for length in lengths:

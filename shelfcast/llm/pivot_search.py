@@ -66,7 +66,8 @@ class PivotIndex:
             partial(_search_tile, k=k, skip_own=skip_own),
             "query_id long, vec_id long, score long",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 

@@ -118,9 +118,9 @@ def _suspect_pieces(chunks: DataFrame, length: int, width: int, scratch: Scratch
     homed = chunks.select(F.hash("doc_id", "start").alias("home"), "text")
     find_places = partial(_places, length=length, width=width)
     places = map_batches(homed, find_places, "anchor long, home int", BATCH_BYTES)
-    anchors = places.groupBy("anchor").agg(F.count("*").alias("places"), F.min("home").alias("home"))
-    route = F.when(F.col("places") <= MAX_FOLLOWERS, F.col("home")).otherwise(F.col("anchor"))
-    routes = scratch.keep(anchors.where("places > 1").select("anchor", route.alias("route")))
+    route = F.when(F.count("*") <= MAX_FOLLOWERS, F.min("home")).otherwise(F.col("anchor"))
+    anchors = places.groupBy("anchor").agg(route.alias("route"), F.count("*").alias("places"))
+    routes = scratch.keep(anchors.where("places > 1").drop("places"))
 
     shared = broadcast_filter(routes.select("anchor"))
     find_runs = partial(_runs, length=length, width=width, shared=shared)

@@ -75,7 +75,8 @@ def map_groups(
 
 def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     if "text" in batch.schema.names:
-        for start, end in pairwise(run_offsets(Texts.of(batch["text"]).offsets[:-1] // batch_bytes)):
+        parts = Texts.of(batch["text"]).offsets[:-1] // batch_bytes
+        for start, end in pairwise(run_offsets(parts)):
             yield batch.slice(start, end - start)
     elif batch.num_rows:
         yield batch

@@ -31,7 +31,7 @@ class OrcLayout:
     compression: str = "zstd"
 
     def options(self) -> dict[str, str | int | float]:
-        """The writer's options. Format 0.12 stores integers with ORC's second run-length encoding."""
+        """The writer's options. Format 0.12 stores integers in run-length encoding version 2."""
         return {
             "compression": self.compression,
             "orc.write.format": "0.12",

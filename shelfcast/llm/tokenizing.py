@@ -29,7 +29,7 @@ _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 def default_tokenizer() -> str:
     """The path of ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"Name a tokenizer file, or set TOKENIZER_DIR to find {DEFAULT_TOKENIZER}")
+        raise RuntimeError(f"Name a tokenizer, or set TOKENIZER_DIR to find {DEFAULT_TOKENIZER}")
     return str(Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
 
 

@@ -41,9 +41,10 @@ def test_every_stretch_of_the_stream_follows_the_integrated_schedules(spark):
 def test_odd_sizes_and_schedules_and_a_budget_that_cannot_be_met(spark):
     rows = [(1, "a", 4), (1, "a", 4), (2, "a", None), (3, "a", -2), (None, "a", 9), (4, "empty", 0)]
     rows += [(5, "unlisted", 7), (6, "broken", 7), (7, "blank", 7)]
-    weights = [("a", [1]), ("a", [0]), ("empty", [1]), ("absent", [1]), ("blank", []), ("blank", None)]
-    weights += [("broken", [None, -1, float("nan")])]
-    plan = plan_curriculum(frame(spark, SIZES, rows), frame(spark, SCHEDULES, weights), max_epochs=2)
+    weights = [("a", [1]), ("a", [0]), ("empty", [1]), ("absent", [1])]
+    weights += [("blank", []), ("blank", None), ("broken", [None, -1, float("nan")])]
+    sizes, schedules = frame(spark, SIZES, rows), frame(spark, SCHEDULES, weights)
+    plan = plan_curriculum(sizes, schedules, max_epochs=2)
     assert rounded(plan.targets.where("target != 0"), "source", "target") == [("a", 8)]
     assert tuples(plan.stream, "doc_id", "epoch", "position") == [(1, 0, 0), (1, 1, 4)]
 

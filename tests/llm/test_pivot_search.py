@@ -52,8 +52,8 @@ def test_fewer_candidates_than_asked_for_and_none_at_all(spark):
 
 
 def test_quantizing_rounds_down_and_leaves_out_what_has_no_score(spark):
-    unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
-    rows = frame(spark, "vec_id long, embedding array<float>", enumerate([[-0.01, 0.99], *unusable]))
+    embeddings = [[-0.01, 0.99], None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
+    rows = frame(spark, "vec_id long, embedding array<float>", enumerate(embeddings))
     assert tuples(quantize(rows, 64)) == [(0, [-1, 63])]
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given
@@ -37,7 +38,7 @@ def test_suffixes_and_common_prefixes_match_sorting(symbols):
     expected = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     suffixes, common = suffix_array_with_prefixes(np.array(symbols))
     assert suffixes.tolist() == suffix_array(np.array(symbols)).tolist() == expected
-    shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(expected, expected[1:])]
+    shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in pairwise(expected)]
     assert common.tolist() == [0, *map(len, shared)]
 
 

@@ -44,18 +44,20 @@ def removed(docs, length, **options):
 def test_merging_gives_the_order_and_prefixes_of_sorting_all_suffixes(texts):
     shards, symbols = [], []
     for end, text in enumerate(texts):
-        shards.append(bwt.transform(np.array([*text, end]), len(symbols) + np.arange(len(text) + 1)))
+        positions = len(symbols) + np.arange(len(text) + 1)
+        shards.append(bwt.transform(np.array([*text, end]), positions))
         symbols += [*text, end]
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
     shared = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(order, order[1:])]
     merged, common = bwt.merge(shards, 40)
     assert merged.positions.tolist() == order
     assert common.tolist() == [0, *map(len, shared)]
-    assert [max(symbol, 9) for symbol in merged.symbols] == [max(symbols[at - 1], 9) for at in order]
+    # Which end mark precedes a text depends on the shards, so all count as 9.
+    assert np.maximum(merged.symbols, 9).tolist() == [max(symbols[at - 1], 9) for at in order]
     assert bwt.merge(shards, 3)[1].tolist() == np.minimum(common, 3).tolist()
 
 
-@given(st.lists(st.text("ab", min_size=12, max_size=40), min_size=1, max_size=4), st.integers(1, 12))
+@given(st.lists(st.text("ab", min_size=12, max_size=40), min_size=1), st.integers(1, 12))
 def test_equal_windows_share_an_anchor_that_has_several_places(texts, width):
     batch = Texts.of(pa.array(texts))
     anchors, data, seen = Anchors(batch, 12, width), batch.data.tobytes(), {}
