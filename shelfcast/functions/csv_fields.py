@@ -62,3 +62,9 @@ def strict_cast(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(F.abs(value) < float("inf"), value)
     return value
+
+
+def sales_cell(text: Column, data_type: DataType = LongType()) -> Column:
+    """Like ``strict_cast``, but exports with missing cells often write a count as ``3.0``."""
+    plain = F.regexp_replace(text, r"\.0+\z", "")
+    return F.coalesce(strict_cast(text, data_type), strict_cast(plain, data_type))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
-COPIES_PER_BUNDLE = 10_000
 
 
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
@@ -18,13 +17,18 @@ def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     )
 
 
+def are_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether narrow rows are few enough to broadcast. Counting stops at the limit."""
+    return rows.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for broadcast after counting them; beyond the limit Spark shuffles.
 
     This is for a small selection from a large table. Spark takes it to be as large as that table,
     and would shuffle the other side of the join before finding out.
     """
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if are_few(rows, max_rows) else rows
 
 
 def as_lookup(per_key: DataFrame) -> DataFrame:
@@ -45,27 +49,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def left_join_copies(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join whose right side may hold very many copies of a row.
-
-    Spark cannot split a hot key on the optional side of an outer join. So the copies are counted
-    before the shuffle and join as one row. Afterwards they are dealt out to all tasks in bundles,
-    and each task makes its own share again.
-    """
-    copies, first = F.col("_copies"), F.col("_first")
-    counted = right.groupBy(right.columns).agg(F.count("*").alias("_copies"))
-    firsts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BUNDLE))
-    bundle = F.sequence(first, F.least(copies, first + COPIES_PER_BUNDLE - 1))
-    return (
-        left.join(counted, keys, "left")
-        .fillna({"_copies": 1})
-        .withColumn("_first", F.explode(firsts))
-        .repartition(shuffle_width(left))
-        .withColumn("_copy", F.explode(bundle))
-        .drop("_copies", "_first", "_copy")
-    )
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and absent ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -108,6 +108,15 @@ def fit_demand_model(features: DataFrame, last_week: int, settings: TreeSettings
     return DemandModel(fitted, card=card)
 
 
+def same_trees(one: DemandModel, other: DemandModel) -> bool:
+    """Whether two models have the same inputs, splits, leaves and weights, and so predict alike."""
+    parts = [
+        (tuple(model.inputs), model.regressor.toDebugString, model.regressor.treeWeights)
+        for model in (one, other)
+    ]
+    return parts[0] == parts[1]
+
+
 def feature_importances(spark: SparkSession, model: DemandModel) -> DataFrame:
     """Each input's share of the trees' gain, ranked from the largest."""
     shares = zip(model.inputs, model.regressor.featureImportances.toArray().tolist())

@@ -50,30 +50,36 @@ def purchases(lines: DataFrame) -> DataFrame:
     return lines.dropna(subset=PURCHASE).groupBy(PURCHASE).agg(*sums, F.lit(1).alias("orders"))
 
 
-def product_weeks(bought: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Total rows of measures by known product and week. Products join last, on few rows."""
+def product_week_sums(bought: DataFrame, orders: DataFrame) -> DataFrame:
+    """Total purchases of prior orders by product and week. Totals of separate lines add up."""
     days, lines = F.col("days_since_prior_order"), F.col("lines")
-    figures = {
-        "units_sold": F.sum(lines),
-        "reorder_units": F.sum("reorders"),
-        "order_count": F.sum("orders"),
-        "avg_add_to_cart_order": _mean_cart_position(),
-        "avg_days_since_prior_order": ratio(
-            F.sum(days * lines), F.sum(F.when(days.isNotNull(), lines))
-        ),
-    }
-    return (
-        bought.join(prior_orders(orders), "order_id")
-        .groupBy(PRODUCT_WEEK)
-        .agg(*[value.alias(name) for name, value in figures.items()])
-        .join(products, "product_id")
-        .select(*PRODUCT_WEEK, *SHELF, *figures)
+    waits = {"days": days * lines, "lines_with_days": F.when(days.isNotNull(), lines)}
+    rows = bought.join(prior_orders(orders), "order_id").withColumns(waits)
+    return add_product_weeks(rows.select(*PRODUCT_WEEK, *line_measures(), "orders", *waits))
+
+
+def add_product_weeks(sums: DataFrame) -> DataFrame:
+    """Add up all other columns by product and week."""
+    totals = [F.sum(name).alias(name) for name in sums.drop(*PRODUCT_WEEK).columns]
+    return sums.groupBy(PRODUCT_WEEK).agg(*totals)
+
+
+def product_weeks(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """The figures of each known product and week. Products join last, on few rows."""
+    return sums.join(products, "product_id").select(
+        *PRODUCT_WEEK,
+        *SHELF,
+        F.col("lines").alias("units_sold"),
+        F.col("reorders").alias("reorder_units"),
+        F.col("orders").alias("order_count"),
+        ratio("cart_positions", "lines_with_position").alias("avg_add_to_cart_order"),
+        ratio("days", "lines_with_days").alias("avg_days_since_prior_order"),
     )
 
 
 def product_week_base(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Demand, reorders and cart behaviour per product and week. Means are over lines."""
-    return product_weeks(purchases(lines), orders, products)
+    return product_weeks(product_week_sums(purchases(lines), orders), products)
 
 
 def product_features(base: DataFrame, crowded: DataFrame | None = None) -> DataFrame:

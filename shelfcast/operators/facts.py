@@ -1,18 +1,23 @@
 """The weekly sales fact: daily sales rolled up by retail week, then priced."""
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import snap_flag
-from shelfcast.functions.joins import left_join_copies
+from shelfcast.functions.joins import shuffle_width
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.reshape import unpivot_daily_sales
+from shelfcast.operators.reshape import day_columns, unpivot_weekly_sales
 from shelfcast.schemas import EVENTS, FACT_COLUMNS, FACT_GROUP, HIERARCHY, REVENUE, SERIES_WEEK
+from shelfcast.sources.scratch import materialize
 
 EventRule = Callable[[str], Column]
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
+
 
 def greatest_event(column: str) -> Column:
     """Rule: a week's event is the greatest text among its days."""
@@ -99,31 +104,62 @@ def combine_rollups(parts: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def join_prices(weekly: DataFrame, prices: DataFrame, hot_prices: bool = False) -> DataFrame:
+def join_prices(weekly: DataFrame, prices: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Add each week's price and revenue.
 
     A week without a price stays, unpriced. A week with several price rows appears once for each.
-    Set ``hot_prices`` if one price row may be repeated more often than a task should handle.
+    ``hot`` lists the series that have more price rows than a task should handle.
     """
     prices = prices.select(*SERIES_WEEK, "sell_price")
-    if hot_prices:
-        rows = left_join_copies(weekly, prices, SERIES_WEEK)
-    else:
+    if hot is None:
         rows = weekly.join(prices, SERIES_WEEK, "left")
+    else:
+        rows = _join_salted(weekly, prices, hot)
     revenue = (F.col("units_sold") * F.col("sell_price")).cast(REVENUE)
     others = [name for name in weekly.columns if name not in FACT_COLUMNS]
     return rows.withColumn("revenue", revenue).select(*FACT_COLUMNS, *others)
 
 
 def weekly_fact(
-    daily: DataFrame, calendar: DataFrame, prices: DataFrame, hot_prices: bool = False
+    daily: DataFrame, calendar: DataFrame, prices: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
     """The weekly fact from long daily sales. Prices join after the roll-up, on far fewer rows."""
-    return join_prices(weekly_rollup(daily, calendar), prices, hot_prices)
+    return join_prices(weekly_rollup(daily, calendar), prices, hot)
 
 
 def weekly_fact_from_wide(
-    wide: DataFrame, calendar: DataFrame, prices: DataFrame, hot_prices: bool = False
+    wide: DataFrame, calendar: DataFrame, prices: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
-    """The weekly fact straight from the wide matrix, by the rules of ``weekly_rollup_first``."""
-    return join_prices(weekly_rollup_first(unpivot_daily_sales(wide), calendar), prices, hot_prices)
+    """The weekly fact straight from the wide matrix, by the rules of ``weekly_rollup_first``.
+
+    Every matrix row has the same days. So a week's cells are added inside the row, and its date,
+    events and flags are worked out once, on the calendar.
+    """
+    present, labels = set(day_columns(wide)), defaultdict(list)
+    for week, label in calendar.select("wm_yr_wk", "d").collect():
+        if label in present:
+            labels[week].append(label)
+    weeks = calendar.where(F.col("d").isin(present)).groupBy("wm_yr_wk")
+    weeks = weeks.agg(
+        F.min("date").alias("week_start_date"),
+        *[F.max(earliest_event(name))["text"].alias(name) for name in EVENTS],
+        *[F.max(name).alias(name) for name in ["snap_ca", "snap_tx", "snap_wi"]],
+    )
+    totals = unpivot_weekly_sales(wide.dropna(subset=HIERARCHY), labels).groupBy(FACT_GROUP)
+    totals = totals.agg(F.sum("units_sold").alias("units_sold")).join(weeks, "wm_yr_wk")
+    totals = totals.withColumn("snap_flag", snap_flag())
+    return join_prices(totals, prices, hot).select(FACT_COLUMNS)
+
+
+def _join_salted(weekly: DataFrame, prices: DataFrame, hot: DataFrame) -> DataFrame:
+    """Spark cannot split a hot key on the optional side of an outer join, so it is split here.
+
+    The hot series' price rows are dealt over all tasks, and stored because a retry could deal them
+    otherwise. Their weeks are copied to the tasks that got any. All other rows keep salt 0.
+    """
+    salt = (F.monotonically_increasing_id() % (SALTS_PER_TASK * shuffle_width(prices))).cast("int")
+    dealt = materialize(prices.join(hot, hot.columns, "left_semi").withColumn("_salt", salt))
+    ordinary = prices.join(hot, hot.columns, "left_anti").withColumn("_salt", F.lit(0))
+    salts = materialize(dealt.select(*SERIES_WEEK, "_salt").distinct())
+    copied = weekly.join(salts, SERIES_WEEK, "left").fillna({"_salt": 0})
+    return copied.join(ordinary.unionByName(dealt), [*SERIES_WEEK, "_salt"], "left")

@@ -36,8 +36,12 @@ def weekly_features(fact: DataFrame, crowded: DataFrame | None = None) -> DataFr
     Rows without the previous row's units are dropped last, so they still feed the windows.
     ``crowded`` lists series too long for one task; see ``sequences.crowded_keys``.
     """
-    rows = _with_price_signals(_with_history(fact, _history, crowded))
-    return rows.select(*FEATURE_COLUMNS, "row_no", "is_latest")
+    return with_features(fact, SERIES, crowded).select(*FEATURE_COLUMNS, "row_no", "is_latest")
+
+
+def with_features(fact: DataFrame, keys: list[str], crowded: DataFrame | None) -> DataFrame:
+    """The columns of ``weekly_features`` along other keys, such as a series' versions."""
+    return _with_price_signals(_with_history(fact, _history, crowded, keys))
 
 
 def latest_state(features: DataFrame) -> DataFrame:
@@ -110,7 +114,9 @@ def _with_price_signals(rows: DataFrame) -> DataFrame:
     return rows.withColumns(price_signals(F.col("sell_price"), *map(F.col, PRICE_HISTORY)))
 
 
-def _with_history(fact: DataFrame, history: WindowColumns, crowded: DataFrame | None) -> DataFrame:
+def _with_history(
+    fact: DataFrame, history: WindowColumns, crowded: DataFrame | None, keys: list[str] = SERIES
+) -> DataFrame:
     """Add window columns and price bounds, drop the warm-up rows and number the rest.
 
     A row stays exactly if the row before it has units. Its number is therefore the count of
@@ -133,7 +139,7 @@ def _with_history(fact: DataFrame, history: WindowColumns, crowded: DataFrame |
     marked = fact.withColumn("has_units", F.isnotnull("units_sold").cast("int"))
     order = [F.asc_nulls_last(name) for name in SERIES_ORDER]
     return (
-        along_sequences(marked, SERIES, order, compute, crowded)
+        along_sequences(marked, keys, order, compute, crowded)
         .where(F.col("lag_1_units").isNotNull())
         .withColumn("is_latest", F.col("row_no") == F.col("last_row_no"))
     )

@@ -184,11 +184,11 @@ def along_sequences(
     compute: Callable[[Sequences], Sequences],
     crowded: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``compute`` to every sequence, slicing those whose keys are listed in ``crowded``."""
+    """Apply ``compute`` to every sequence, slicing those that match a row of ``crowded``."""
     if crowded is None:
         return compute(Sequences(rows, keys, order)).to_frame()
-    whole = Sequences(rows.join(crowded, keys, "left_anti"), keys, order)
-    sliced = SlicedSequences.cut(rows.join(crowded, keys, "left_semi"), keys, order)
+    whole = Sequences(rows.join(crowded, crowded.columns, "left_anti"), keys, order)
+    sliced = SlicedSequences.cut(rows.join(crowded, crowded.columns, "left_semi"), keys, order)
     return compute(whole).to_frame().unionByName(compute(sliced).to_frame())
 
 

@@ -15,5 +15,5 @@ def in_weeks(rows: DataFrame, weeks: list[int]) -> DataFrame:
 
 
 def lying_by_week(rows: DataFrame) -> DataFrame:
-    """Order rows for storing, without a shuffle, so that ``in_weeks`` can skip most of them."""
-    return rows.sortWithinPartitions("wm_yr_wk")
+    """Gather rows for storing, so that each week's partition gets a few files of a good size."""
+    return rows.hint("rebalance", "wm_yr_wk")

@@ -8,11 +8,12 @@ from shelfcast.functions.joins import union_all
 from shelfcast.operators import audits, facts
 from shelfcast.operators.baskets import PURCHASE
 from shelfcast.operators.reshape import unpivot_daily_sales
+from shelfcast.plans.loads import judge_reload
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_DAY, SERIES_WEEK
 from shelfcast.sources import inputs
-from shelfcast.sources.deliveries import outcome_counts, parse_lines
-from shelfcast.sources.feeds import Feed
+from shelfcast.sources.deliveries import outcome_counts, reject_bad_cells
+from shelfcast.sources.feeds import SALES, Feed
 
 __all__ = [
     "key_violations",
@@ -23,9 +24,15 @@ __all__ = [
 ]
 
 
-def key_violations(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def key_violations(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    sales_files: str | None = None,
+) -> DataFrame:
     """Null and repeated natural keys in the raw tables, which would multiply rows later."""
-    space = Workspace(spark, data_dir, warehouse)
+    space = Workspace(spark, data_dir, warehouse, sales_files)
     keys = [
         (inputs.DAILY_SALES, SERIES_DAY),
         (inputs.PRICES, SERIES_WEEK),
@@ -55,22 +62,37 @@ def basket_integrity_audit(
 
 
 def fact_builder_differences(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    sales_files: str | None = None,
 ) -> DataFrame:
     """Run both weekly roll-ups on the wide matrix and count, per store, where they differ."""
-    space = Workspace(spark, data_dir, warehouse)
+    space = Workspace(spark, data_dir, warehouse, sales_files)
     daily, calendar = unpivot_daily_sales(space.sales_matrix()), space.read(inputs.CALENDAR)
     return audits.rollup_differences(
         facts.weekly_rollup(daily, calendar), facts.weekly_rollup_first(daily, calendar)
     )
 
 
-def delivery_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """A dry run of the CSV loads: each delivered file's unreadable lines, counted by reason."""
-    space = Workspace(spark, data_dir, warehouse)
+def delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    sales_files: str | None = None,
+) -> DataFrame:
+    """A dry run of the CSV loads: each delivered file's lines, counted by their outcome.
+
+    The accepted lines are those that a full load stores. A bad line in a sales file would stop it.
+    """
+    space = Workspace(spark, data_dir, warehouse, sales_files)
 
     def audit(feed: Feed) -> DataFrame:
-        counts = outcome_counts(parse_lines(space.delivered_lines(feed), feed))
-        return counts.select(F.lit(feed.name).alias("feed"), "*")
+        judged = judge_reload(space, feed)
+        if feed.name == SALES.name:
+            judged = reject_bad_cells(judged, space.delivered_lines(feed))
+        return outcome_counts(judged).select(F.lit(feed.name).alias("feed"), "*")
 
     return union_all(side_by_side(spark, audit, space.delivered_feeds()))

@@ -33,18 +33,21 @@ def weekly_fact_build(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the weekly fact from daily sales: units, price, revenue and events per series."""
-    space = Workspace(spark, data_dir, warehouse)
-    return space.store(WEEKLY_FACT, space.derive_fact())
+    return Workspace(spark, data_dir, warehouse).rebuild_fact()
 
 
 def weekly_fact_from_wide(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    sales_files: str | None = None,
 ) -> DataFrame:
     """Rebuild the weekly fact from the wide matrix, with each week's first event."""
-    space = Workspace(spark, data_dir, warehouse)
+    space = Workspace(spark, data_dir, warehouse, sales_files)
     calendar, prices = space.read(inputs.CALENDAR), space.read(inputs.PRICES)
     fact = facts.weekly_fact_from_wide(space.sales_matrix(), calendar, prices, space.hot_prices)
-    return space.store(WEEKLY_FACT, fact)
+    return space.store_fact(fact)
 
 
 def weekly_features_build(
@@ -64,24 +67,26 @@ def store_sales_end_to_end(
     *,
     run_id: str = "default",
     only_stage: str | None = None,
+    sales_files: str | None = None,
 ) -> DataFrame:
     """Run the chain from the wide matrix to the promotion report, storing each stage's table.
 
-    A restart with the same ``run_id`` keeps the stages that finished; give a new one for a new
-    delivery. ``only_stage`` redoes one stage from the table before it and returns its rows.
+    A restart keeps the stages that finished, unless their input files have changed or ``run_id`` is
+    new. ``only_stage`` redoes one stage from the table before it and returns its rows.
     """
-    space = Workspace(spark, data_dir, warehouse)
+    space = Workspace(spark, data_dir, warehouse, sales_files)
     if only_stage not in (None, *STAGES):
         raise ValueError(f"Unknown stage '{only_stage}'; the stages are {list(STAGES)}")
-    built_from = run_id
-    for name, build in STAGES.items():
+    earlier = "start"
+    for name, (build, sources) in STAGES.items():
         table = space.table(name)
+        built_from = ", ".join([run_id, earlier, *map(space.stamp, sources)])
         if name == only_stage or (not only_stage and table.notes.get("built_from") != built_from):
             build(space, built_from)
             log.info("Stage %s wrote %d rows", name, table.read().count())
         if name == only_stage:
             return table.read()
-        built_from = f"{run_id}: {name} version {table.version}"
+        earlier = f"{name} version {table.version}"
     return promotions.promo_stats(space.features())
 
 
@@ -93,15 +98,16 @@ def _daily_stage(space: Workspace, built_from: str) -> None:
 
 def _fact_stage(space: Workspace, built_from: str) -> None:
     daily = space.table(inputs.DAILY_SALES.loaded).read()
-    space.table(WEEKLY_FACT).replace(space.derive_fact(daily), built_from=built_from)
+    space.store_fact(space.derive_fact(daily), built_from=built_from)
 
 
 def _feature_stage(space: Workspace, built_from: str) -> None:
     space.rebuild_features(built_from=built_from)
 
 
+# Each stage's table, how it is built, and the inputs that it reads besides the table before it.
 STAGES = {
-    inputs.DAILY_SALES.loaded: _daily_stage,
-    WEEKLY_FACT: _fact_stage,
-    WEEKLY_FEATURES: _feature_stage,
+    inputs.DAILY_SALES.loaded: (_daily_stage, [inputs.SALES_MATRIX]),
+    WEEKLY_FACT: (_fact_stage, [inputs.CALENDAR, inputs.PRICES]),
+    WEEKLY_FEATURES: (_feature_stage, []),
 }

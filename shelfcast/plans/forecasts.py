@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models import forecasts
 from shelfcast.models.forecasts import HORIZON_WEEKS
 from shelfcast.models.intervals import COVERAGE, error_quantiles, with_interval
-from shelfcast.operators.features import latest_trail, select_series
+from shelfcast.operators.features import latest_trail
 from shelfcast.operators.splits import time_split
 from shelfcast.plans.workspace import Workspace
 
@@ -32,7 +32,7 @@ def latest_series_state(
 def series_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The numbered feature rows of every series whose history was requested."""
     space = Workspace(spark, data_dir, warehouse)
-    return select_series(space.features(), space.requests("history")).drop("is_latest")
+    return space.features(space.requests("history")).drop("is_latest")
 
 
 def forecast_requests(
@@ -41,7 +41,7 @@ def forecast_requests(
     """Answer every forecast request, or say that its series is unknown."""
     space = Workspace(spark, data_dir, warehouse)
     model, requests = space.model(), space.requests("forecast")
-    return forecasts.answer_forecasts(model, space.latest_state(), requests)
+    return forecasts.answer_forecasts(model, space.latest_state(requests), requests)
 
 
 def forecast_all_series(
@@ -67,7 +67,7 @@ def backcast_requests(
     """Actual against predicted units in every week of the requested series, for charting."""
     space = Workspace(spark, data_dir, warehouse)
     model, requests = space.model(), space.requests("history")
-    return forecasts.backcast(model, select_series(space.features(), requests))
+    return forecasts.backcast(model, space.features(requests))
 
 
 def backcast_all_series(

@@ -27,7 +27,7 @@ def query(
 def compact_table(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, table: str
 ) -> DataFrame:
-    """Fold a table's changes into one folder, and list the folders that it no longer needs."""
+    """Rewrite a table in one go, and list the folders that it no longer needs."""
     stored = Workspace(spark, data_dir, warehouse).table(table)
     stored.compact()
     return spark.createDataFrame(zip(stored.unused_folders()), "unused_folder string")

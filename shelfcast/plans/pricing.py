@@ -48,7 +48,8 @@ def price_guardrails(
 ) -> DataFrame:
     """Accept or reject each proposed price, and warn of prices the series has never had."""
     space = Workspace(spark, data_dir, warehouse)
-    return guardrails.price_guardrails(space.requests("scenario"), space.latest_state(), max_move)
+    requests = space.requests("scenario")
+    return guardrails.price_guardrails(requests, space.latest_state(requests), max_move)
 
 
 def repriced_features(
@@ -60,7 +61,8 @@ def repriced_features(
 ) -> DataFrame:
     """What the demand model would be given for each accepted price proposal."""
     space = Workspace(spark, data_dir, warehouse)
-    return guardrails.repriced_features(space.requests("scenario"), space.latest_state(), max_move)
+    requests = space.requests("scenario")
+    return guardrails.repriced_features(requests, space.latest_state(requests), max_move)
 
 
 def price_scenarios(
@@ -73,7 +75,7 @@ def price_scenarios(
     """Answer every price proposal with its verdict and predicted effect on units and revenue."""
     space = Workspace(spark, data_dir, warehouse)
     model, requests = space.model(), space.requests("scenario")
-    return scenarios.price_scenarios(model, space.latest_state(), requests, max_move)
+    return scenarios.price_scenarios(model, space.latest_state(requests), requests, max_move)
 
 
 def best_price_search(

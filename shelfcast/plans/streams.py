@@ -5,10 +5,11 @@ warehouse, it resumes where it stopped. With ``every``, such as ``"1 minute"``,
 ``files_per_batch`` bounds the size of a batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import or_zero
 from shelfcast.models import scenarios
-from shelfcast.operators.baskets import PRODUCT_WEEK
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.sources import inputs
@@ -28,6 +29,8 @@ __all__ = [
     "stream_price_scenarios",
 ]
 
+PERIOD_DAYS = 28
+
 
 class _LiveTable:
     """A stored table with the checkpoint and input streams of the job that keeps it."""
@@ -49,6 +52,12 @@ class _LiveTable:
         self.run.upsert(totals, self.table, keys)
         return self.table.read()
 
+    def upsert_by_period(self, totals: DataFrame, keys: list[str], day: Column) -> DataFrame:
+        """Keep a partition per four weeks, so that a batch leaves the older ones alone."""
+        totals = totals.withColumn("period", F.floor(or_zero(day) / PERIOD_DAYS))
+        self.table.create_if_missing(totals.schema, "period")
+        return self.upsert(totals, [*keys, "period"]).drop("period")
+
     def append(self, rows: DataFrame) -> DataFrame:
         self.table.create_if_missing(rows.schema)
         self.run.append(rows, self.table)
@@ -67,8 +76,7 @@ def stream_weekly_fact(
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_weekly_fact", every, files_per_batch)
     calendar, prices = space.read(inputs.CALENDAR), space.read(inputs.PRICES)
-    daily, unpriced = live.stream(inputs.DAILY_SALES), space.table("live_weekly_sales")
-    tables.keep_weekly_fact(live.run, daily, calendar, prices, unpriced, live.table)
+    tables.keep_weekly_fact(live.run, live.stream(inputs.DAILY_SALES), calendar, prices, live.table)
     return live.table.read()
 
 
@@ -102,7 +110,8 @@ def stream_daily_latest(
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_daily_sales", every, files_per_batch)
     daily = live.stream(inputs.DAILY_SALES_FEED.only(*SERIES_DAY, "units_sold", "loaded_at"))
-    return live.upsert(aggregates.latest_daily_sales(daily), SERIES_DAY)
+    day_number = F.regexp_substr("d", F.lit("[0-9]{1,5}")).cast("int")
+    return live.upsert_by_period(aggregates.latest_daily_sales(daily), SERIES_DAY, day_number)
 
 
 def stream_store_arrivals(
@@ -117,8 +126,8 @@ def stream_store_arrivals(
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_store_arrivals", every, files_per_batch)
     daily = live.stream(inputs.DAILY_SALES_FEED.only("store_id", "d", "loaded_at"))
-    calendar = space.read(inputs.CALENDAR)
-    return live.upsert(aggregates.store_arrivals(daily, calendar), aggregates.STORE_DAY)
+    arrivals = aggregates.store_arrivals(daily, space.read(inputs.CALENDAR))
+    return live.upsert_by_period(arrivals, aggregates.STORE_DAY, F.unix_date("arrival_date"))
 
 
 def stream_price_state(
@@ -147,8 +156,9 @@ def stream_product_week_base(
     space = Workspace(spark, data_dir, warehouse)
     live = _LiveTable(space, "live_product_weeks", every, files_per_batch)
     orders, products = space.read(inputs.ORDERS), space.read(inputs.PRODUCTS)
-    totals = aggregates.running_product_weeks(orders, live.stream(inputs.PRIOR_LINES), products)
-    return live.upsert(totals, PRODUCT_WEEK)
+    lines, sums = live.stream(inputs.PRIOR_LINES), space.table("live_product_week_sums")
+    tables.keep_product_weeks(live.run, lines, orders, products, sums, live.table)
+    return live.table.read()
 
 
 def stream_price_scenarios(

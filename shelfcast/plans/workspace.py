@@ -2,9 +2,12 @@
 
 import logging
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import are_few
 from shelfcast.models.demand import (
     QUICK_TREES,
     DemandModel,
@@ -14,10 +17,12 @@ from shelfcast.models.demand import (
     last_training_week,
 )
 from shelfcast.operators.facts import weekly_fact
-from shelfcast.operators.features import latest_state, weekly_features
+from shelfcast.operators.features import latest_state, select_series, weekly_features
 from shelfcast.operators.sequences import crowded_keys
+from shelfcast.operators.weeks import lying_by_week
 from shelfcast.schemas import SERIES
 from shelfcast.sources import inputs
+from shelfcast.sources.arrivals import Snapshot
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.storage import Storage
 
@@ -35,58 +40,70 @@ class Workspace(Storage):
     A table that the warehouse lacks is derived from the inputs.
     """
 
-    @property
-    def hot_prices(self) -> bool:
-        """Whether some series has so many price rows that joining them needs care."""
-        return self._crowded_by_prices is not None
-
     @cached_property
-    def _crowded_by_prices(self) -> DataFrame | None:
+    def hot_prices(self) -> DataFrame | None:
+        """The series with so many price rows that joining them needs care, if there are any."""
         return crowded_keys(self.read(inputs.PRICES), SERIES)
 
-    def derive_fact(self, daily: DataFrame | None = None) -> DataFrame:
-        """The weekly fact of the given daily sales, by default the input ones."""
+    def derive_fact(
+        self, daily: DataFrame | None = None, prices: DataFrame | None = None
+    ) -> DataFrame:
+        """The weekly fact of the given daily sales and prices, by default the input ones."""
         daily = self.read(inputs.DAILY_SALES) if daily is None else daily
-        calendar, prices = self.read(inputs.CALENDAR), self.read(inputs.PRICES)
-        return weekly_fact(daily, calendar, prices, self.hot_prices)
+        prices = self.read(inputs.PRICES) if prices is None else prices
+        return weekly_fact(daily, self.read(inputs.CALENDAR), prices, self.hot_prices)
 
     def fact(self) -> DataFrame:
         """The stored weekly fact if there is one, else the derived one."""
         return self.table(WEEKLY_FACT).read() if self.has_table(WEEKLY_FACT) else self.derive_fact()
 
+    def store_fact(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Replace the stored fact, which has a partition per week, and read it back."""
+        self.table(WEEKLY_FACT).replace(lying_by_week(rows), "wm_yr_wk", **notes)
+        return self.fact()
+
+    def rebuild_fact(self) -> DataFrame:
+        """Store the fact of the inputs, with a ledger of their files if merges can follow."""
+        sources = [inputs.DAILY_SALES, inputs.PRICES]
+        if self.stands_alone or not all(self.location(source).exists() for source in sources):
+            return self.store_fact(self.derive_fact())
+        files = Snapshot(self, sources)
+        ledger = files.record(self.table(WEEKLY_FACT))
+        return self.store_fact(self.derive_fact(*files.rows.values()), **ledger)
+
     def stored_fact(self) -> DataFrame:
         """The fact for jobs that read it several times, stored first if need be."""
-        if not self.has_table(WEEKLY_FACT):
-            self.table(WEEKLY_FACT).replace(self.derive_fact())
-        return self.fact()
+        return self.fact() if self.has_table(WEEKLY_FACT) else self.rebuild_fact()
 
     def crowded_series(self) -> DataFrame | None:
         """The series of ``fact()`` that are too long for one task.
 
         Daily rows collapse into weeks, so only repeated price rows can crowd a derived fact.
         """
-        if self.has_table(WEEKLY_FACT):
-            return crowded_keys(self.fact(), SERIES)
-        return self._crowded_by_prices
+        return crowded_keys(self.fact(), SERIES) if self.has_table(WEEKLY_FACT) else self.hot_prices
 
-    def derive_features(self) -> DataFrame:
+    def derive_features(self, wanted: DataFrame | None = None) -> DataFrame:
         """The weekly features of ``fact()``, which is read twice if any series is crowded."""
-        fact, crowded = self.fact(), self.crowded_series()
+        fact = self.fact() if wanted is None else self._fact_of(wanted)
+        crowded = self.crowded_series()
         if crowded is not None and not self.has_table(WEEKLY_FACT):
             fact = materialize(fact)
         return weekly_features(fact, crowded)
 
-    def features(self) -> DataFrame:
-        """The stored weekly features if there are any, else the derived ones."""
-        if self.has_table(WEEKLY_FEATURES):
-            return self.table(WEEKLY_FEATURES).read()
-        return self.derive_features()
+    def features(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The stored or else the derived features, of all series or those that ``wanted`` names."""
+        if not self.has_table(WEEKLY_FEATURES):
+            return self.derive_features(wanted)
+        table, fact_version = self.table(WEEKLY_FEATURES), self.table(WEEKLY_FACT).version
+        if table.notes.get("fact_version", 0) != fact_version:
+            log.warning("The stored features are older than the fact; run weekly_features_build")
+        return table.read() if wanted is None else select_series(table.read(), wanted)
 
     def rebuild_features(self, **notes: str) -> None:
-        """Replace the stored features, noting which version of the fact they come from."""
+        """Replace the stored features. The latest rows get a partition apart from the history."""
         fact_version = self.table(WEEKLY_FACT).version
         self.table(WEEKLY_FEATURES).replace(
-            self.derive_features(), fact_version=fact_version, **notes
+            self.derive_features(), "is_latest", fact_version=fact_version, **notes
         )
 
     def stored_features(self) -> DataFrame:
@@ -95,15 +112,20 @@ class Workspace(Storage):
             self.rebuild_features()
         return self.features()
 
-    def latest_state(self) -> DataFrame:
-        """The last feature row of every series."""
-        return latest_state(self.features())
+    def latest_state(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The last feature row of all series, or of those that ``wanted`` names."""
+        return latest_state(self.features(wanted))
 
     @cached_property
     def models(self) -> ModelStore:
         """The saved demand models."""
         return ModelStore(self.warehouse / DEMAND_MODEL)
 
+    @property
+    def usual_trees(self) -> int:
+        """The size of the demand model: full in a warehouse, and small for a job on its own."""
+        return QUICK_TREES if self.stands_alone else TreeSettings.trees
+
     def model(self) -> DemandModel:
         """The saved demand model.
 
@@ -115,3 +137,13 @@ class Workspace(Storage):
             cutoff, settings = last_training_week(features), TreeSettings(trees=QUICK_TREES)
             self.models.save(fit_demand_model(features, cutoff, settings))
         return self.models.load()
+
+    def _fact_of(self, wanted: DataFrame) -> DataFrame:
+        """Pick the series before the roll-up, unless that would mean shuffling the daily rows."""
+        series = wanted.select(SERIES).distinct()
+        if self.has_table(WEEKLY_FACT) or not are_few(series):
+            return select_series(self.fact(), wanted)
+        sources = map(self.read, [inputs.DAILY_SALES, inputs.PRICES])
+        return self.derive_fact(
+            *[rows.join(F.broadcast(series), SERIES, "left_semi") for rows in sources]
+        )

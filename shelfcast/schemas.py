@@ -28,6 +28,12 @@ PROPOSED_PRICE = DecimalType(14, 4)
 MOVED_PRICE = DecimalType(16, 4)
 REVENUE = DecimalType(24, 2)
 REVENUE_TOTAL = DecimalType(34, 2)
+# Corrections may hold fractions of a unit and of a cent.
+FINE_UNITS = DecimalType(28, 6)
+FINE_PRICE = DecimalType(16, 6)
+FINE_REVENUE = DecimalType(38, 6)
+
+DAY_PREFIX = "d_"
 
 SERIES = ["item_id", "store_id"]
 SERIES_DAY = [*SERIES, "d"]
@@ -84,6 +90,7 @@ DAILY_SALES = _schema(SERIES_META, d=TEXT, units_sold=LONG)
 DAILY_SALES_FEED = _schema(DAILY_SALES, loaded_at=TIMESTAMP)
 PRICES = _schema(store_id=TEXT, item_id=TEXT, wm_yr_wk=INT, sell_price=PRICE)
 PRICES_FEED = _schema(PRICES, loaded_at=TIMESTAMP)
+FINE_PRICES = _schema(store_id=TEXT, item_id=TEXT, wm_yr_wk=INT, sell_price=FINE_PRICE)
 REQUESTS = _schema(
     request_id=LONG,
     requested_at=TIMESTAMP,

@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Most aggregates have millions of groups, which the small first-level hash map only delays.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Listing a few years of weekly partitions is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Split a hot join key even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -8,7 +8,7 @@ from shelfcast.functions.csv_fields import null_if_missing
 from shelfcast.functions.joins import broadcast_if_few, union_all
 from shelfcast.schemas import SERIES_META
 from shelfcast.sources.deliveries import parse_lines, rejected
-from shelfcast.sources.feeds import SALES_MATRIX_FILES, Feed
+from shelfcast.sources.feeds import SALES, Feed
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def read_csv_table(folder: Folder, files: str, schema: StructType) -> DataFrame:
     return judged.select(schema.names)
 
 
-def read_sales_matrix(folder: Folder) -> DataFrame:
+def read_sales_matrix(folder: Folder, files: str = SALES.files) -> DataFrame:
     """The wide sales files as one matrix of text cells, with columns matched by header name.
 
     Files with the same header share one scan. All must cover the same days, and a malformed line
@@ -59,28 +59,33 @@ def read_sales_matrix(folder: Folder) -> DataFrame:
     """
     reader = folder.spark.read.options(header=True, escape='"', mode="FAILFAST")
     layouts = [
-        reader.csv([f"{folder.path}/{name}" for name in names]) for names in _by_header(folder)
+        reader.csv([f"{folder.path}/{name}" for name in names])
+        for names in _by_header(folder, files)
     ]
     if any(set(layout.columns) != set(layouts[0].columns) for layout in layouts):
-        raise ValueError(f"The sales files in {folder.path} differ in their columns")
+        raise ValueError(
+            f"The files {files} in {folder.path} differ in their columns; choose with sales_files"
+        )
     identifiers = {name: null_if_missing(F.col(name)) for name in SERIES_META.names}
     return union_all(layouts).withColumns(identifiers)
 
 
-def _by_header(folder: Folder) -> list[list[str]]:
-    """The names of the sales files, grouped by header in one job however many there are."""
+def _by_header(folder: Folder, files: str) -> list[list[str]]:
+    """The sales files grouped by header. Names are fetched only if the headers differ."""
     headers = (
-        _read_text(folder, SALES_MATRIX_FILES, "sales")
+        _read_text(folder, files, SALES.name)
         .where(F.col("value").contains("item_id"))
         .select(_file_name(), "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_name")
-        .agg(F.min_by("value", "position").alias("header"))
+        .agg(F.min_by(F.xxhash64("value"), "position").alias("header"))
     )
-    grouped = headers.groupBy("header").agg(F.collect_list("file_name"))
-    groups = [names for _, names in grouped.collect()]
-    if sum(map(len, groups)) != folder.count(SALES_MATRIX_FILES):
+    counts = dict(headers.groupBy("header").count().collect())
+    if sum(counts.values()) != folder.count(files):
         raise ValueError(f"A sales file in {folder.path} has no header")
-    return groups
+    if len(counts) == 1:
+        return [[files]]
+    named = headers.collect()
+    return [[name for name, own in named if own == header] for header in counts]
 
 
 def _read_text(folder: Folder, pattern: str, feed_name: str) -> DataFrame:

@@ -41,4 +41,5 @@ DEPARTMENTS = Feed("departments", "departments*.csv", schemas.DEPARTMENTS, "depa
 BASKET_FEEDS = [ORDERS, PRIOR_LINES, TRAIN_LINES, PRODUCTS, AISLES, DEPARTMENTS]
 ALL_FEEDS = [CALENDAR, PRICES, *BASKET_FEEDS]
 
-SALES_MATRIX_FILES = "sales*.csv"
+# Besides these columns, the sales matrix has one for each day.
+SALES = Feed("sales", "sales*.csv", schemas.SERIES_META)

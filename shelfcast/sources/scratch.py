@@ -65,8 +65,7 @@ class Scratch:
 
 
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    spark = rows.sparkSession
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    with defaults_for_now(spark, FREE_SHUFFLE_FILES):
+    with defaults_for_now(rows.sparkSession, FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

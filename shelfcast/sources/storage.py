@@ -1,12 +1,13 @@
 """Where a job finds its inputs and keeps its tables."""
 
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources import csv_files, inputs
-from shelfcast.sources.feeds import ALL_FEEDS, Feed
+from shelfcast.sources.feeds import ALL_FEEDS, SALES, Feed
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Input
 from shelfcast.sources.scratch import scratch_folder
@@ -17,12 +18,20 @@ class Storage:
     """A folder of inputs, and a *warehouse* folder of stored tables.
 
     Without a named warehouse a job stands alone, and its tables go to a scratch folder that lasts
-    until the Spark application ends.
+    until the Spark application ends. ``sales_files`` picks the sales matrix among the inputs: the
+    name of a Parquet table, or the name or glob pattern of CSV files.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: str | None = None,
+        sales_files: str | None = None,
+    ) -> None:
         self.spark = spark
         self.data = Folder(spark, data_dir)
+        self._sales_files = sales_files
         self.stands_alone = warehouse is None
         self._warehouse = None if warehouse is None else Folder(spark, warehouse)
         self._making_scratch = Lock()
@@ -47,10 +56,10 @@ class Storage:
         """The names of all stored tables."""
         return [name for name in self.warehouse.names() if self.has_table(name)]
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a stored table, schema included, and read it back."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, partition_by)
         return table.read()
 
     def location(self, source: Input) -> Folder:
@@ -71,23 +80,39 @@ class Storage:
         requests = self.spark.read.parquet(self.location(inputs.REQUESTS).path)
         return requests.where(F.col("route") == route)
 
+    @property
+    def sales_files(self) -> str:
+        """The files of the sales matrix: those named, or else the landed table or all CSV files."""
+        landed = f"{inputs.SALES_MATRIX.name}.parquet"
+        return self._sales_files or (landed if self.data.count(landed) else SALES.files)
+
     def sales_matrix(self) -> DataFrame:
         """The delivered wide sales matrix, with however many day columns it has."""
-        location = self.location(inputs.SALES_MATRIX)
-        if location.exists():
-            return self.spark.read.parquet(location.path)
-        return csv_files.read_sales_matrix(self.data)
+        if self.sales_files.endswith(".parquet"):
+            return self.spark.read.parquet((self.data / self.sales_files).path)
+        return csv_files.read_sales_matrix(self.data, self.sales_files)
+
+    def stamp(self, source: Input) -> str:
+        """A short text that changes whenever a file of the input is added, changed or removed."""
+        files = self.sales_files if source is inputs.SALES_MATRIX else f"{source.name}.parquet"
+        if not self.data.count(files):
+            return f"version {self.table(source.loaded).version}" if source.loaded else "missing"
+        listing = self.spark.read.load((self.data / files).path, "binaryFile")
+        checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return f"files {listing.agg(checksum).first()[0]}"
 
     def delivered_feeds(self) -> list[Feed]:
-        """The feeds whose lines can be read; there is at least one."""
+        """The feeds whose lines can be read, CSV sales included; there is at least one."""
         landed = self.location(inputs.CSV_LINES).exists()
         found = [feed for feed in ALL_FEEDS if landed or self.data.count(feed.files)]
+        if not self.sales_files.endswith(".parquet") and self.data.count(self.sales_files):
+            found.append(replace(SALES, files=self.sales_files))
         if not found:
             raise FileNotFoundError(f"There is no delivery in {self.data.path}")
         return found
 
     def delivered_lines(self, feed: Feed) -> DataFrame:
         """The unparsed lines of a feed's delivered files."""
-        if self.location(inputs.CSV_LINES).exists():
+        if feed.name != SALES.name and self.location(inputs.CSV_LINES).exists():
             return self.read(inputs.CSV_LINES).where(F.col("feed") == feed.name)
         return csv_files.read_lines(self.data, feed)

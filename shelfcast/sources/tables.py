@@ -1,66 +1,29 @@
 """Stored Parquet tables whose writes either happen whole or leave the table as it was."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.joins import same_values
-from shelfcast.schemas import INT
+from shelfcast.functions.joins import same_values, union_all
+from shelfcast.session import defaults_for_now
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.versions import Versions
+from shelfcast.sources.scratch import Scratch
+from shelfcast.sources.versions import WRITE, Versions
 
-# Each stored row notes the version that wrote it. A cleared row only marks its key as replaced.
-_VERSION = "_version"
-_CLEARED = "_cleared"
-_BOOKKEEPING = [StructField(_VERSION, INT), StructField(_CLEARED, BooleanType())]
-
-MIN_PARTS_TO_COMPACT = 8
-
-
-@dataclass(frozen=True)
-class _Part:
-    """One written folder. If it has keys, its rows replace earlier rows with the same keys."""
-
-    name: str
-    version: int
-    size: int
-    keys: list[str]
-
-
-@dataclass(frozen=True)
-class _State:
-    """The table at one version. ``rewritten`` is the last version that replaced all its rows."""
-
-    version: int
-    rewritten: int
-    schema: StructType
-    parts: list[_Part]
-    notes: dict[str, Any]
-
-    def to_json(self) -> dict[str, Any]:
-        return {**asdict(self), "schema": self.schema.jsonValue()}
-
-    @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> "_State":
-        parts = [_Part(**part) for part in saved["parts"]]
-        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"]), "parts": parts})
+# A task that writes only a few partitions keeps their files open instead of sorting its rows.
+_FEW_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class Table:
-    """A Parquet table in a folder.
+    """Plain Parquet folders, one per write and partition, and a pointer to the current ones.
 
-    An append or upsert writes only its own rows, so its cost follows the change and not the
-    table. Reading leaves out replaced rows with one anti-join, which ``compact`` folds away.
     Every write can carry *notes*, small JSON values that become visible together with its rows.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._spark = folder.spark
         self._versions = Versions(folder)
 
     @property
@@ -71,148 +34,124 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The declared columns."""
-        return self._state().schema
+        return StructType.fromJson(self._pointer()["schema"])
 
     @property
     def notes(self) -> dict[str, Any]:
         """The notes given since the table was last refilled; none if it doesn't exist."""
-        return self._state().notes if self.exists() else {}
+        return self._pointer()["notes"] if self.exists() else {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version > 0
 
-    def read(self, remarks: StructType | None = None) -> DataFrame:
-        """The table's current rows.
+    def read(self, remarks: StructType = StructType()) -> DataFrame:
+        """The table's current rows, in one scan.
 
         ``remarks`` names extra columns that the last write carried beside the declared ones, such
         as why a row changed. They are null on the rows that it left alone.
         """
-        return self._rows(self._state(), remarks or StructType())
-
-    def changes_since(self, version: int) -> DataFrame | None:
-        """The rows written and keys cleared after a version; None if all were rewritten since."""
-        state = self._state()
-        if state.rewritten > version:
-            return None
-        later = [part for part in state.parts if part.version > version]
-        return self._scan(later, state.schema).drop(_VERSION, _CLEARED)
+        pointer = self._pointer()
+        schema = StructType.fromJson(pointer["schema"])
+        reader = self.folder.spark.read.schema(StructType([*schema, *remarks]).add(WRITE, "string"))
+        if pointer["folders"]:
+            reader = reader.option("basePath", self._versions.data_path(""))
+        latest = F.concat(F.lit(f"{WRITE}="), WRITE) == pointer["write"]
+        return reader.parquet(*map(self._versions.data_path, pointer["folders"])).select(
+            *schema.names, *[F.when(latest, F.col(name)).alias(name) for name in remarks.names]
+        )
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, partition_by: str | None = None) -> None:
         """Start the table afresh, empty and with these columns."""
-        version = self.version + 1
-        self._publish(_State(version, version, schema, [], {}))
+        self._versions.publish(self.version + 1, self._empty(schema, partition_by))
 
-    def create_if_missing(self, schema: StructType) -> None:
+    def create_if_missing(self, schema: StructType, partition_by: str | None = None) -> None:
         """Create the table unless it exists."""
         if not self.exists():
-            self.create(schema)
+            self.create(schema, partition_by)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Replace both the rows and the schema."""
-        self._rewrite(self.version + 1, rows, notes, partition_by)
+    def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
+        """Replace the rows, the schema and the partition column, which must never be null."""
+        self._write(self.version, self._empty(rows.schema, partition_by), rows, notes)
 
     def reload(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the rows and keep the schema."""
-        schema = self.schema
-        self.replace(self._conform(rows, schema).select(schema.names), **notes)
+        rows = self._conform(rows).select(self.schema.names)
+        self.replace(rows, self._pointer()["partition_by"], **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows and keep the schema."""
-        state = self._state()
-        self._extend(state, self._conform(rows, state.schema), [], notes)
+        self._write(self.version, self._pointer(), self._conform(rows), notes)
 
     def upsert(
         self, rows: DataFrame, keys: list[str], clear: DataFrame | None = None, **notes: Any
     ) -> None:
-        """Replace all stored rows of each key that occurs in ``rows``. Null equals null.
+        """Replace all stored rows of each key that occurs in ``rows`` or ``clear``.
 
-        Keys listed in ``clear`` lose their stored rows even if ``rows`` has none for them.
+        Null equals null. If the partition column is one of the keys, only the partitions with such
+        keys are read and written again. Otherwise the whole table is.
         """
-        state = self._state()
-        if any(part.keys not in ([], keys) for part in state.parts):
-            raise ValueError(f"Compact {self.folder.path} before upserting by other keys")
-        change = self._conform(rows, state.schema)
-        if clear is not None:
-            cleared = clear.select(*keys, F.lit(True).alias(_CLEARED))
-            change = change.unionByName(cleared, allowMissingColumns=True)
-        self._extend(state, change, keys, notes)
-
-    def needs_compaction(self) -> bool:
-        """Whether the changes outweigh the rest, so that a rewrite costs about what they did."""
-        sizes = [part.size for part in self._state().parts]
-        return len(sizes) >= MIN_PARTS_TO_COMPACT and sum(sizes[1:]) >= sizes[0]
+        version, pointer, stored = self.version, self._pointer(), self.read()
+        column = pointer["partition_by"]
+        with Scratch(self.folder.spark) as scratch:
+            rows = scratch.keep(self._conform(rows))
+            gone = union_all([part.select(keys) for part in (rows, clear) if part is not None])
+            if column in keys:
+                touched = [value for (value,) in gone.select(column).distinct().collect()]
+                stored = stored.where(F.col(column).isin(touched))
+                swapped = tuple(f"/{column}={value}" for value in touched)
+                others = [path for path in pointer["folders"] if not path.endswith(swapped)]
+            else:
+                others = []
+            is_gone = same_values("stored", "gone", keys)
+            staying = stored.alias("stored").join(gone.alias("gone"), is_gone, "left_anti")
+            rows = union_all([staying, rows])
+            rows = rows.hint("rebalance", column) if column in keys else rows
+            self._write(version, pointer | {"folders": others}, rows, notes)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one folder. This fails if another write gets in between."""
-        state = self._state()
-        self._rewrite(state.version + 1, self._rows(state, StructType()), state.notes)
+        """Rewrite the current rows in one go, for example after many small appends."""
+        self._write(self.version, self._pointer() | {"folders": []}, self.read(), {})
 
     def data_folders(self) -> list[str]:
-        """Where the rows lie. After a replace or compaction this is one folder of plain Parquet."""
-        return [self._versions.data_path(part.name) for part in self._state().parts]
+        """The folders of plain Parquet files that hold the current rows."""
+        return list(map(self._versions.data_path, self._pointer()["folders"]))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for the owner to remove once no job uses them."""
-        written = map(self._versions.data_path, self._versions.data_names())
-        return sorted(set(written) - set(self.data_folders()))
+        used = self._pointer()["folders"]
+        writes, unused = {path.partition("/")[0] for path in used}, []
+        for name in self._versions.data_names():
+            unused += set(self._partitions(name)) - set(used) if name in writes else [name]
+        return sorted(map(self._versions.data_path, unused))
 
-    def _state(self) -> _State:
-        version = self.version
-        if version == 0:
+    def _pointer(self) -> dict[str, Any]:
+        if not self.exists():
             raise FileNotFoundError(f"No table is stored at {self.folder.path}")
-        return _State.from_json(self._versions.read(version))
-
-    def _rows(self, state: _State, remarks: StructType) -> DataFrame:
-        """The first part is scanned on its own, because only it can be partitioned."""
-        fields = [*state.schema, *remarks]
-        rows, later = self._scan(state.parts[:1], fields), state.parts[1:]
-        if later:
-            rows = rows.unionByName(self._scan(later, fields))
-        if upserts := [part for part in later if part.keys]:
-            keys = upserts[0].keys
-            newest = self._scan(upserts, fields).groupBy(keys).agg(F.max(_VERSION).alias("_newest"))
-            replaced = same_values("old", "new", keys) & (F.col(_VERSION) < F.col("_newest"))
-            rows = rows.alias("old").join(newest.alias("new"), replaced, "left_anti")
-        from_last_write = F.col(_VERSION) == state.version
-        return rows.where(F.isnull(_CLEARED)).select(
-            *state.schema.names,
-            *[F.when(from_last_write, F.col(name)).alias(name) for name in remarks.names],
-        )
+        return self._versions.read(self.version)
 
-    def _scan(self, parts: list[_Part], fields: Sequence[StructField]) -> DataFrame:
-        schema = StructType([*fields, *_BOOKKEEPING])
-        paths = [self._versions.data_path(part.name) for part in parts]
-        return self._spark.read.schema(schema).parquet(*paths)
+    def _empty(self, schema: StructType, partition_by: str | None) -> dict[str, Any]:
+        layout = {"schema": schema.jsonValue(), "partition_by": partition_by}
+        return layout | {"write": "", "folders": [], "notes": {}}
 
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        missing = sorted(set(schema.names) - set(rows.columns))
-        if missing:
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        schema = self.schema
+        if missing := sorted(set(schema.names) - set(rows.columns)):
             raise ValueError(f"Rows for {self.folder.path} lack the columns {missing}")
         return rows.withColumns(
             {field.name: F.col(field.name).cast(field.dataType) for field in schema}
         )
 
-    def _write(
-        self, rows: DataFrame, version: int, keys: list[str], partition_by: Sequence[str] = ()
-    ) -> _Part:
-        name = self._versions.new_data_name()
-        path = self._versions.data_path(name)
-        rows.withColumn(_VERSION, F.lit(version)).write.partitionBy(*partition_by).parquet(path)
-        return _Part(name, version, Folder(self._spark, path).size(), keys)
-
-    def _rewrite(
-        self, version: int, rows: DataFrame, notes: dict[str, Any], partition_by: Sequence[str] = ()
-    ) -> None:
-        part = self._write(rows, version, [], partition_by)
-        self._publish(_State(version, version, rows.schema, [part], notes))
+    def _partitions(self, name: str) -> list[str]:
+        return [f"{name}/{part}" for part in (self.folder / f"data/{name}").names("*=*")]
 
-    def _extend(
-        self, state: _State, rows: DataFrame, keys: list[str], notes: dict[str, Any]
+    def _write(
+        self, version: int, kept: dict[str, Any], rows: DataFrame, notes: dict[str, Any]
     ) -> None:
-        version = state.version + 1
-        parts = [*state.parts, self._write(rows, version, keys)]
-        self._publish(_State(version, state.rewritten, state.schema, parts, state.notes | notes))
-
-    def _publish(self, state: _State) -> None:
-        self._versions.publish(state.version, state.to_json())
+        """Publish the rows with what is ``kept``. This fails if another write got in between."""
+        name, column = self._versions.new_data_name(), kept["partition_by"]
+        with defaults_for_now(rows.sparkSession, _FEW_OPEN_FILES):
+            rows.write.parquet(self._versions.data_path(name), partitionBy=column)
+        folders = kept["folders"] + (self._partitions(name) if column else [name])
+        changes = {"write": name, "folders": folders, "notes": kept["notes"] | notes}
+        self._versions.publish(version + 1, kept | changes)

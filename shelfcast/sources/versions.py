@@ -3,7 +3,7 @@
 Spark's overwrite mode empties a folder before it writes, so a failed job loses the old data.
 Here each write goes to a folder of its own, and a numbered JSON file publishes it afterwards::
 
-    <root>/data/<unique name>/
+    <root>/data/write_id=<unique name>/
     <root>/versions/00000001.json
 
 Readers follow the highest number. There may be one writer at a time. Nothing is ever deleted.
@@ -14,6 +14,9 @@ from typing import Any
 
 from shelfcast.sources.folders import Folder
 
+# Data folders are named like partitions, so that Spark can read those of many writes in one scan.
+WRITE = "write_id"
+
 
 class Versions:
     """The numbered versions of whatever is stored under one folder."""
@@ -21,10 +24,15 @@ class Versions:
     def __init__(self, root: Folder) -> None:
         self.root = root
         self._log = root / "versions"
+        self._seen = 0
 
     def latest(self) -> int:
-        """The newest version's number, or 0 if none is published."""
-        return self._log.count("*.json")
+        """The newest version's number, or 0 if none is published. The log is listed only once."""
+        if not self._seen:
+            self._seen = max((int(name[:-5]) for name in self._log.names("*.json")), default=0)
+        while (self._log / f"{self._seen + 1:08d}.json").exists():
+            self._seen += 1
+        return self._seen
 
     def read(self, number: int) -> dict[str, Any]:
         """What was published as the given version."""
@@ -36,7 +44,7 @@ class Versions:
 
     def new_data_name(self) -> str:
         """A name for a data folder that no other write, finished or not, has used."""
-        return uuid.uuid4().hex
+        return f"{WRITE}={uuid.uuid4().hex}"
 
     def data_path(self, name: str) -> str:
         """Where the data folder of that name lies."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import utc_date
 from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import last_loaded, or_zero
-from shelfcast.operators.baskets import PURCHASE, line_measures, product_weeks
+from shelfcast.operators.baskets import PURCHASE, line_measures
 from shelfcast.operators.daily_demand import dated_sales
 from shelfcast.schemas import REVENUE_TOTAL, SERIES, SERIES_DAY, SERIES_WEEK
 
@@ -82,14 +82,21 @@ def store_revenue(series_weeks: DataFrame) -> DataFrame:
     )
 
 
-def running_product_weeks(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Product-week demand from a stream of order lines.
+def lines_with_running_counts(lines: DataFrame) -> DataFrame:
+    """Each batch's order lines, and for each of its purchases the ``lines_so_far``.
 
-    Streams have no exact distinct count. So every line adds its measures, and a de-duplicated
-    copy of the stream adds 1 to the order count the first time an order holds a product.
+    Lines are counted in their own tasks first, so a purchase with very many is no hot key.
     """
     lines = lines.dropna(subset=PURCHASE)
-    first_seen = lines.select(PURCHASE).dropDuplicates().withColumn("orders", F.lit(1))
-    return product_weeks(
-        union_all([lines.withColumns(line_measures()), first_seen]), orders, products
-    )
+    counts = lines.groupBy(PURCHASE).agg(F.count("*").alias("lines_so_far"))
+    return union_all([lines.withColumns(line_measures()), counts])
+
+
+def batch_purchases(batch: DataFrame) -> DataFrame:
+    """What a batch of ``lines_with_running_counts`` adds to each of its purchases.
+
+    Streams have no exact distinct count. A purchase adds an order if all its lines are new.
+    """
+    sums = [F.sum(name).alias(name) for name in line_measures()]
+    first_time = (F.sum("lines") == F.max("lines_so_far")).cast("int")
+    return batch.groupBy(PURCHASE).agg(*sums, first_time.alias("orders"))

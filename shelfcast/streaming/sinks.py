@@ -4,17 +4,17 @@ Spark replays the last batch after a stop. An upsert of running totals can simpl
 append notes its batch number together with its rows and skips a batch that it has seen.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfcast.session import apply_defaults
+from shelfcast.session import defaults_for_now
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
 
+# No row is ever too late, so state is never evicted and must not be limited by the heap.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +23,8 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_APPENDED_FOLDERS = 256
+
 _STARTING = Lock()
 
 
@@ -43,7 +45,7 @@ class StreamRun:
         """Run the stream from where it last stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        with _STARTING, _state_on_disk(stream.sparkSession):
+        with _STARTING, defaults_for_now(stream.sparkSession, STATE_STORE_SETTINGS):
             query = writer.start(checkpointLocation=self.checkpoint.path)
         try:
             query.awaitTermination()
@@ -51,42 +53,16 @@ class StreamRun:
             query.stop()
 
     def upsert(self, totals: DataFrame, table: Table, keys: list[str]) -> None:
-        """Keep a table equal to a streaming aggregate, writing only the keys that change."""
-        self.for_each_batch(totals, "update", lambda batch, _: upsert_batch(table, batch, keys))
+        """Keep a table equal to a streaming aggregate, from the keys that change."""
+        self.for_each_batch(totals, "update", lambda batch, _: table.upsert(batch, keys))
 
     def append(self, rows: DataFrame, table: Table) -> None:
         """Add every row of a stateless stream to a table, once."""
 
         def append_batch(batch: DataFrame, number: int) -> None:
             if number > table.notes.get("batch", -1):
-                _tidy(table)
+                if len(table.data_folders()) >= MAX_APPENDED_FOLDERS:
+                    table.compact()
                 table.append(batch, batch=number)
 
         self.for_each_batch(rows, "append", append_batch)
-
-
-def upsert_batch(table: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert a batch and return its rows as stored, so that using them recomputes no state."""
-    _tidy(table)
-    version = table.version
-    table.upsert(batch, keys)
-    return table.changes_since(version)
-
-
-def _tidy(table: Table) -> None:
-    if table.needs_compaction():
-        table.compact()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a stream starts and copies the session's settings.
-
-    No row is ever too late, so state is never evicted and must not be limited by the heap.
-    """
-    applied = apply_defaults(spark, STATE_STORE_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

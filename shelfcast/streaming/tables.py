@@ -5,37 +5,38 @@ and runs as an ordinary adaptive query that can split a hot key.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import same_values
+from shelfcast.operators import baskets
+from shelfcast.operators.baskets import PRODUCT_WEEK
 from shelfcast.operators.facts import join_prices, weekly_rollup
 from shelfcast.operators.sequences import crowded_keys
-from shelfcast.operators.weeks import distinct_weeks, in_weeks, lying_by_week
+from shelfcast.operators.weeks import distinct_weeks, in_weeks
 from shelfcast.schemas import FACT_GROUP, SERIES_WEEK
+from shelfcast.sources.scratch import Scratch
 from shelfcast.sources.tables import Table
+from shelfcast.streaming import aggregates
 from shelfcast.streaming.aggregates import STORE_WEEK, priced_series_weeks, store_revenue
-from shelfcast.streaming.sinks import StreamRun, upsert_batch
+from shelfcast.streaming.sinks import StreamRun
 
 
 def keep_weekly_fact(
-    run: StreamRun,
-    daily: DataFrame,
-    calendar: DataFrame,
-    prices: DataFrame,
-    unpriced: Table,
-    fact: Table,
+    run: StreamRun, daily: DataFrame, calendar: DataFrame, prices: DataFrame, fact: Table
 ) -> None:
-    """Keep ``fact`` current from a daily sales stream, and ``unpriced`` as its weekly roll-up.
+    """Keep ``fact`` current from a daily sales stream.
 
     The calendar may gain whole weeks between runs, but a week that has sales must not change.
     """
     weekly = weekly_rollup(daily, calendar)
-    unpriced.create_if_missing(weekly.schema)
-    fact.create_if_missing(join_prices(weekly, prices).schema)
-    hot_prices = crowded_keys(prices, SERIES_WEEK) is not None
+    fact.create_if_missing(join_prices(weekly, prices).schema, "wm_yr_wk")
+    hot = crowded_keys(prices, SERIES_WEEK)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changed = upsert_batch(unpriced, batch, FACT_GROUP)
-        priced = join_prices(changed, in_weeks(prices, distinct_weeks(changed)), hot_prices)
-        upsert_batch(fact, priced, FACT_GROUP)
+        with Scratch(daily.sparkSession) as scratch:
+            changed = scratch.keep(batch)
+            their_prices = in_weeks(prices, distinct_weeks(changed))
+            fact.upsert(join_prices(changed, their_prices, hot), FACT_GROUP)
 
     run.for_each_batch(weekly, "update", refresh)
 
@@ -50,14 +51,47 @@ def keep_store_revenue(
 ) -> None:
     """Keep ``store_weeks`` current from a sales and a price stream, through ``series_weeks``."""
     weekly = priced_series_weeks(daily, calendar, prices)
-    series_weeks.create_if_missing(weekly.schema)
-    store_weeks.create_if_missing(store_revenue(weekly).schema)
+    series_weeks.create_if_missing(weekly.schema, "wm_yr_wk")
+    store_weeks.create_if_missing(store_revenue(weekly).schema, "wm_yr_wk")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changed = upsert_batch(series_weeks, lying_by_week(batch), SERIES_WEEK)
-        touched = in_weeks(series_weeks.read(), distinct_weeks(changed)).join(
-            changed.select(STORE_WEEK).distinct(), STORE_WEEK, "left_semi"
-        )
-        upsert_batch(store_weeks, store_revenue(touched), STORE_WEEK)
+        with Scratch(daily.sparkSession) as scratch:
+            changed = scratch.keep(batch)
+            series_weeks.upsert(changed, SERIES_WEEK)
+            touched = in_weeks(series_weeks.read(), distinct_weeks(changed))
+            store_weeks.upsert(store_revenue(touched), STORE_WEEK)
 
     run.for_each_batch(weekly, "update", refresh)
+
+
+def keep_product_weeks(
+    run: StreamRun,
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    sums: Table,
+    product_weeks: Table,
+) -> None:
+    """Keep ``product_weeks`` current from a stream of order lines, through their ``sums``.
+
+    A batch is folded to purchases before it meets the orders, of which only the range that it
+    names is read. Adding is not repeatable, so ``sums`` is written last and notes its batch.
+    """
+    shape = baskets.product_week_sums(baskets.purchases(lines), orders)
+    sums.create_if_missing(shape.schema)
+    product_weeks.create_if_missing(baskets.product_weeks(shape, products).schema)
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        with Scratch(lines.sparkSession) as scratch:
+            bought = scratch.keep(aggregates.batch_purchases(batch))
+            first, last = bought.agg(F.min("order_id"), F.max("order_id")).first()
+            their_orders = orders.where(F.col("order_id").between(first, last))
+            added = scratch.keep(baskets.product_week_sums(bought, their_orders))
+            if number > sums.notes.get("batch", -1):
+                touched = same_values("old", "new", PRODUCT_WEEK)
+                before = sums.read().alias("old").join(added.alias("new"), touched, "left_semi")
+                totals = scratch.keep(baskets.add_product_weeks(before.unionByName(added)))
+                product_weeks.upsert(baskets.product_weeks(totals, products), PRODUCT_WEEK)
+                sums.upsert(totals, PRODUCT_WEEK, batch=number)
+
+    run.for_each_batch(aggregates.lines_with_running_counts(lines), "update", refresh)

@@ -26,6 +26,8 @@ from shelfcast.sources.versions import Versions
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

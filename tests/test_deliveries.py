@@ -9,6 +9,7 @@ import pytest
 
 from shelfcast.operators.reshape import unpivot_daily_sales
 from shelfcast.plans import loads
+from shelfcast.plans.audits import delivery_audit
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import CSV_LINES
 from shelfcast.sources import csv_files, feeds
@@ -141,3 +142,27 @@ def test_sales_files_that_do_not_fit_together_are_refused(spark, tmp_path, secon
     (tmp_path / "sales_2.csv").write_text(second_file)
     with pytest.raises(ValueError, match=problem):
         csv_files.read_sales_matrix(Folder(spark, tmp_path))
+
+
+def test_one_of_several_editions_of_the_sales_file_can_be_named(spark, tmp_path):
+    (tmp_path / "sales_short.csv").write_text(f"{MATRIX_HEADER}\nx,A,d,c,S,CA,1,2\n")
+    (tmp_path / "sales_long.csv").write_text(f"{MATRIX_HEADER},d_3\nx,A,d,c,S,CA,1,2,3\n")
+    daily = loads.daily_units_load(spark, str(tmp_path), sales_files="sales_short.csv")
+    assert tuples(daily, "d", "units_sold") == [("d_1", 1), ("d_2", 2)]
+
+
+def test_the_audit_accepts_exactly_the_lines_that_the_load_stores(spark, data):
+    accepted = delivery_audit(spark, data).where("outcome = 'accepted'")
+    accepted = set(tuples(accepted.groupBy("feed").sum("line_count")))
+    assert set(tuples(loads.basket_files_load(spark, data), "feed", "loaded_rows")) < accepted
+
+
+def test_the_audit_finds_the_sales_lines_that_would_stop_a_load(spark, tmp_path):
+    cells = ["1,3.0", "NA,", "1,1.5", "1"]
+    lines = [MATRIX_HEADER, *(f"x,A,d,c,S,CA,{text}" for text in cells)]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
+    assert tuples(delivery_audit(spark, str(tmp_path))) == [
+        ("sales", "sales.csv", "accepted", 2, 2),
+        ("sales", "sales.csv", "bad_value:units_sold", 1, 4),
+        ("sales", "sales.csv", "field_count", 1, 5),
+    ]

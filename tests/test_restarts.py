@@ -41,7 +41,7 @@ def growing_data(odd_data, tmp_path):
         ("store_dimensions_load", "prices", 2, []),
         ("weekly_fact_incremental", "weekly_fact", 2, []),
         ("weekly_features_incremental", "weekly_features", 2, []),
-        ("orders_append", "orders", 2, ["appended"]),
+        ("orders_append", "orders", 2, []),
         ("shelf_prices_upsert", "current_prices", 2, ["previous_price", "merge_action"]),
         (
             "daily_units_restatement_merge",
@@ -62,6 +62,32 @@ def test_a_stopped_job_finishes_and_then_changes_nothing(
     assert_same_rows(repeated.drop(*about_the_run), expected.drop_columns(about_the_run))
 
 
+def test_a_stopped_basket_reload_keeps_the_old_rows(spark, odd_data, warehouse):
+    JOBS["basket_files_load"](spark, odd_data, warehouse)
+    orders = Workspace(spark, odd_data, warehouse).table("orders")
+    before = tuples(orders.read())
+    for after in [False, True]:
+        with stop_at_publish("orders", 2, after):
+            JOBS["basket_files_load"](spark, odd_data, warehouse)
+        assert tuples(orders.read()) == before != []
+
+
+def test_the_chain_notices_new_input_files(spark, growing_data, warehouse):
+    space = Workspace(spark, str(growing_data), warehouse)
+
+    def versions_after_a_run():
+        report = builds.store_sales_end_to_end(spark, str(growing_data), warehouse)
+        assert_same_rows(report, run_sql(growing_data, equivalent_sql("store_sales_end_to_end")))
+        return [space.table(name).version for name in builds.STAGES]
+
+    assert versions_after_a_run() == [2, 1, 1]
+    write_input(growing_data, inputs.PRICES_FEED, [price(12349, month=3)])
+    assert versions_after_a_run() == [2, 2, 2]
+    matrix = next((growing_data / "daily_units_wide.parquet").iterdir())
+    shutil.copy(matrix, matrix.with_name("again.parquet"))
+    assert versions_after_a_run() == [3, 3, 3]
+
+
 def test_the_chain_resumes_after_its_finished_stages(spark, odd_data, warehouse, caplog):
     def run(**options):
         return builds.store_sales_end_to_end(spark, odd_data, warehouse, **options)
@@ -115,6 +141,52 @@ def test_successive_increments_equal_a_rebuild(spark, growing_data, warehouse):
     assert refreshed_series() == set()
 
 
+@pytest.mark.parametrize(("table", "remark"), [("fact", "merge_action"), ("features", "refreshed")])
+def test_files_are_merged_whatever_times_they_carry(spark, growing_data, warehouse, table, remark):
+    # The second file has the same stamp as the first, and the third an earlier one.
+    for month in [6, 6, 1]:
+        write_input(growing_data, inputs.DAILY_SALES_FEED, [sale("A", "D1", "d_9", 7, month)])
+        write_input(growing_data, inputs.PRICES_FEED, [price(12349, month)])
+        merged = JOBS[f"weekly_{table}_incremental"](spark, str(growing_data), warehouse)
+        rebuilt = run_sql(growing_data, equivalent_sql(f"weekly_{table}_build"))
+        assert_same_rows(merged.drop(remark), rebuilt)
+
+
+def test_a_file_that_lands_before_the_first_merge_counts_once(spark, growing_data, warehouse):
+    with stop_at_publish("weekly_fact", 2):
+        increments.weekly_fact_incremental(spark, str(growing_data), warehouse, start="2024-01-15")
+    sales = [sale("A", "D1", "d_9", 100, month=1), sale("A", "D1", "d_9", 1000, month=2)]
+    write_input(growing_data, inputs.DAILY_SALES_FEED, sales)
+    merged = increments.weekly_fact_incremental(spark, str(growing_data), warehouse)
+    rebuilt = run_sql(growing_data, equivalent_sql("weekly_fact_build"))
+    assert_same_rows(merged.drop("merge_action"), rebuilt)
+
+
+def test_a_merge_after_a_build_rewrites_nothing_even_if_the_inputs_moved(
+    spark, odd_data, warehouse, tmp_path
+):
+    builds.weekly_fact_build(spark, odd_data, warehouse)
+    moved = shutil.copytree(odd_data, tmp_path / "moved data 100%")
+    merged = increments.weekly_fact_incremental(spark, str(moved), warehouse)
+    assert set(tuples(merged, "merge_action")) == {("kept",)}
+    assert Workspace(spark, odd_data, warehouse).table("weekly_fact").version == 1
+    next((moved / "shelf_prices.parquet").iterdir()).touch()
+    with pytest.raises(ValueError, match="changed after it was merged"):
+        increments.weekly_fact_incremental(spark, str(moved), warehouse)
+
+
+def test_a_fact_from_the_matrix_takes_no_merge_and_outdates_the_features(
+    spark, odd_data, warehouse, caplog
+):
+    builds.weekly_features_build(spark, odd_data, warehouse)
+    builds.weekly_fact_from_wide(spark, odd_data, warehouse)
+    with pytest.raises(ValueError, match="run weekly_fact_build first"):
+        increments.weekly_fact_incremental(spark, odd_data, warehouse)
+    assert "older than the fact" not in caplog.text
+    JOBS["promo_stats"](spark, odd_data, warehouse)
+    assert "older than the fact" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -144,7 +216,7 @@ def test_a_replayed_batch_of_requests_is_not_answered_twice(spark, data, trained
     assert_same_rows(streamed, JOBS["price_scenarios"](spark, data, warehouse))
 
 
-def test_a_stream_picks_up_new_files_and_compacts_its_table(spark, growing_data, warehouse):
+def test_a_stream_picks_up_new_files(spark, growing_data, warehouse):
     def run():
         return JOBS["stream_price_state"](spark, str(growing_data), warehouse, files_per_batch=1)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import enable_checkpoints, materialize
-from shelfcast.sources.tables import MIN_PARTS_TO_COMPACT, Table
+from shelfcast.sources.scratch import Scratch, enable_checkpoints, materialize
+from shelfcast.sources.tables import Table
 from shelfcast.sources.versions import Versions
 from tests.support import frame, stop_at_publish, tuples
 
@@ -58,15 +58,17 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_null_equals_null(table, row
     table.append(rows(("a", 20)))
     table.upsert(rows(("c", 30)), ["key"], clear=rows(("b",), ("c",)))
     assert tuples(table.read()) == [(None, 11), ("a", 10), ("a", 20), ("c", 30)]
-    assert tuples(table.changes_since(2), "key") == [("a",), ("b",), ("c",), ("c",)]
-    with pytest.raises(ValueError, match="other keys"):
-        table.upsert(rows(), ["value"])
 
 
-def test_an_upsert_leaves_the_earlier_files_alone(table, rows):
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, rows):
+    table.replace(rows(*ROWS), "value")
     before = set(table.read().inputFiles())
-    table.upsert(rows(("a", 10)), ["key"])
-    assert before < set(table.read().inputFiles())
+    table.upsert(rows(("z", 1), ("z", 9)), ["key", "value"], clear=rows(("b", 3)))
+    assert tuples(table.read()) == [*ROWS[:3], ("z", 1), ("z", 9)]
+    kept = {Path(path).parent.name for path in before & set(table.read().inputFiles())}
+    assert kept == {"value=0", "value=2"}
+    unused = [Path(path).name for path in table.unused_folders() if "/value=" in path]
+    assert unused == ["value=1", "value=3"]
 
 
 def test_remarks_come_only_from_the_last_write(table, rows):
@@ -93,23 +95,26 @@ def test_a_reader_keeps_its_version_while_the_table_is_rebuilt_from_it(table):
 
 
 def test_compaction_keeps_rows_and_notes_and_deletes_nothing(table, rows):
-    for value in range(1, MIN_PARTS_TO_COMPACT):
-        assert not table.needs_compaction()
-        table.upsert(rows(("a", value)), ["key"], step=value)
-    assert table.needs_compaction()
+    for value in range(3):
+        table.append(rows(("a", value)), step=value)
     before = tuples(table.read())
     table.compact()
-    assert tuples(table.read()) == before and not table.needs_compaction()
-    assert table.notes == {"origin": "test", "step": MIN_PARTS_TO_COMPACT - 1}
-    assert table.changes_since(1) is None
-    assert [Path(path).is_dir() for path in table.unused_folders()] == [True] * MIN_PARTS_TO_COMPACT
+    assert tuples(table.read()) == before and len(table.data_folders()) == 1
+    assert table.notes == {"origin": "test", "step": 2}
+    assert [Path(path).is_dir() for path in table.unused_folders()] == [True] * 4
 
 
-def test_partitions_can_be_read_alone_and_keep_the_column_order(spark, table, rows):
-    table.replace(rows(*ROWS), partition_by=["key"])
-    table.upsert(rows(("b", 4)), ["key"])
-    assert tuples(table.read()) == [*ROWS[:3], ("b", 4)]
-    assert spark.read.parquet(f"{table.folder.path}/data/*/key=a").count() == 2
+def test_partitions_can_be_read_alone_and_a_row_can_move_between_them(spark, table, rows):
+    table.replace(rows(*ROWS[1:]), partition_by="key")
+    table.upsert(rows(("c", 3)), ["value"])
+    assert tuples(table.read()) == [("a", 1), ("a", 2), ("c", 3)]
+    assert [spark.read.parquet(path).count() for path in table.data_folders()] == [2, 1]
+
+
+def test_pruning_old_version_files_does_not_bring_back_old_rows(table, rows):
+    table.replace(rows(("z", 1)))
+    Path(table.folder.path, "versions", "00000001.json").unlink()
+    assert tuples(Table(table.folder).read()) == [("z", 1)]
 
 
 def test_two_writers_cannot_publish_the_same_version(table):
@@ -123,6 +128,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.keep(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(Folder(spark, path).exists() for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
