@@ -1,5 +1,7 @@
 """Models over the basket tables: product demand, and what a user will buy again."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +20,8 @@ HOLD_OUT_EVERY = 5
 # Just enough ridge penalty to keep a fit defined when inputs repeat each other.
 RIDGE = 1e-4
 
+log = logging.getLogger(__name__)
+
 
 def last_training_block(features: DataFrame) -> int | None:
     """The least ``week_id`` at or below which 80% of the rows lie."""
@@ -40,6 +44,7 @@ def product_demand_forecast(features: DataFrame) -> DataFrame:
     train, held_out = rows.where(early), rows.where(~early)
     least, greatest = train.agg(F.min("units_sold"), F.max("units_sold")).first()
     if least == greatest:
+        log.warning("The training units don't vary, so %s is predicted without a model", least or 1)
         scored = held_out.withColumn("prediction", F.lit(least))
     else:
         regression = LinearRegression(
@@ -86,6 +91,7 @@ def reorder_probabilities(candidates: DataFrame) -> DataFrame:
     rows = candidates.select("*", input_vector(inputs))
     train = rows.where(~F.col("held_out"))
     if train.isEmpty():
+        log.warning("There are no training rows, so past order shares stand in for the model")
         scored = rows.withColumn("probability", F.col("order_share"))
     else:
         regression = LogisticRegression(labelCol="bought", family="binomial", regParam=RIDGE)

@@ -2,7 +2,8 @@
 
 This is split conformal prediction by *band*, where each band holds the predictions between two
 powers of two. Slow and fast sellers thus get intervals from their own errors. Errors are divided
-by the root of the prediction, so that a band with few rows can borrow the quantiles of all rows.
+by the root of the prediction, so that each band's quantiles can be blended with those of all rows:
+the more rows a band has, the more its own count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from shelfcast.models.demand import DemandModel
 from shelfcast.operators.sketches import QUANTILE_ACCURACY
 
 COVERAGE = 0.8
-MIN_BAND_ROWS = 100
+# In every band, the quantiles of all rows weigh as much as this many of its own rows.
+POOL_WEIGHT = 50
 
 # The lower and upper scaled error of each band, and under None those of all rows.
 BandQuantiles = dict[int | None, list[float]]
@@ -32,12 +34,15 @@ def error_quantiles(
         .withColumn("band", _band(predicted))
         .rollup("band")
         .agg(bounds.alias("bounds"), F.count("*").alias("rows"))
-        .where(F.isnull("band") | (F.col("rows") >= MIN_BAND_ROWS))
+        .collect()
     )
-    quantiles = {row.band: row.bounds for row in bands.collect()}
-    if not quantiles:
+    if not bands:
         raise ValueError("Intervals need held-out rows with known units")
-    return quantiles
+    (pooled,) = (row.bounds for row in bands if row.band is None)
+    return {
+        band: [(rows * a + POOL_WEIGHT * b) / (rows + POOL_WEIGHT) for a, b in zip(own, pooled)]
+        for band, own, rows in bands
+    }
 
 
 def with_interval(rows: DataFrame, prediction: str, quantiles: BandQuantiles) -> DataFrame:

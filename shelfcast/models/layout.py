@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import model_value
 
-MIN_ROWS_PER_TASK = 5_000
+ROWS_PER_TASK = 40_000
+ENOUGH_TASKS = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -22,10 +23,12 @@ def spread_for_fitting(rows: DataFrame, identity: Sequence[str], row_count: int)
     """Spread rows evenly and in a fixed order, by the columns that identify them.
 
     MLlib draws its random samples per partition. With a layout that depends only on the rows, a
-    seed gives the same samples whatever the input files and the cluster. Fitting takes many short
-    stages, so the number of tasks grows with the root of the rows until the tasks are full.
+    seed gives the same samples whatever the input files and the cluster.
     """
-    tasks = max(
-        1, math.isqrt(row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK)
-    )
-    return rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
+    return rows.repartition(fitting_tasks(row_count), *identity).sortWithinPartitions(*identity)
+
+
+def fitting_tasks(row_count: int) -> int:
+    """In proportion to the rows. Once they occupy a very large cluster, tasks fill up first."""
+    small_tasks = min(math.ceil(row_count / ROWS_PER_TASK), ENOUGH_TASKS)
+    return max(1, small_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.joins import union_all
 from shelfcast.functions.numeric import model_value
+from shelfcast.operators.sequences import SlicedSequences
 from shelfcast.operators.weeks import distinct_weeks
 from shelfcast.schemas import FACT_GROUP, MODEL_INPUTS, SERIES
 
@@ -88,7 +89,7 @@ def bounded_sample(features: DataFrame, size: int, seed: int = SEED) -> DataFram
 
     The sample is the rows with the least hashes of their identity, so row order doesn't matter.
     A filter first keeps the hashes that could make it, with ten standard deviations to spare.
-    Only about ``size`` rows are therefore ever sorted, however large the table is.
+    Only about ``size`` rows are therefore ever ranked, in slices, however large the table is.
     """
     total = features.count()
     if total <= size:
@@ -97,7 +98,9 @@ def bounded_sample(features: DataFrame, size: int, seed: int = SEED) -> DataFram
     draw = F.xxhash64(F.lit(seed), *identity)
     kept_share = (size + 10 * math.sqrt(size) + 100) / total
     bound = min(int(kept_share * 2**64), 2**64 - 1) - 2**63
-    return features.where(draw <= bound).orderBy(draw, *identity).limit(size)
+    hopeful = SlicedSequences.cut(features.where(draw <= bound), [], [draw, *map(F.col, identity)])
+    ranked = hopeful.running_sums({"draw_no": F.lit(1)}).to_frame()
+    return ranked.where(F.col("draw_no") <= size).select(features.columns)
 
 
 def training_sample(

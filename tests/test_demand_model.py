@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import demand, evaluation, intervals
 from shelfcast.models.demand import QUICK_TREES, ModelStore, TreeSettings
+from shelfcast.models.layout import MAX_ROWS_PER_TASK, fitting_tasks
 from shelfcast.plans import forecasts, training
 from shelfcast.plans.workspace import DEMAND_MODEL, Workspace
 from shelfcast.schemas import MODEL_INPUTS
 from shelfcast.sources.folders import Folder
-from tests.support import assert_same_rows, expected_frame, sample_data, to_pandas
+from tests.support import assert_same_rows, expected_frame, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +31,23 @@ def weeks(data):
     return sorted(expected_frame(data, "week_split").wm_yr_wk)
 
 
-def test_default_settings_are_the_full_model():
-    settings = TreeSettings()
-    assert (settings.trees, settings.learning_rate, settings.seed) == (300, 0.05, 42)
-    assert (2**settings.max_depth, settings.input_fraction) == (32, 0.8)
+def test_the_full_model_beats_the_naive_forecast_and_the_small_model(spark, data, space, tmp_path):
+    report = training.demand_model_train(spark, data, str(tmp_path)).first()
+    regressor = Workspace(spark, data, str(tmp_path)).model().regressor
+    assert (regressor.getNumTrees, regressor.getStepSize(), regressor.getSeed()) == (300, 0.05, 42)
+    assert (2 ** regressor.getMaxDepth(), regressor.getFeatureSubsetStrategy()) == (32, "0.8")
+    assert report.model_mae < space.model().card["model_mae"] < report.naive_mae
+
+
+@pytest.mark.parametrize(("job", "step"), [("backtest", "backtest"), ("tuning", "tune")])
+def test_a_warehouse_judges_models_of_the_full_size(spark, data, trained, monkeypatch, job, step):
+    monkeypatch.setattr(evaluation, step, lambda features, settings: settings.trees)
+    assert getattr(training, f"demand_model_{job}")(spark, data, trained) == 300
+
+
+def test_fitting_tasks_grow_in_proportion_to_the_rows():
+    assert [fitting_tasks(rows) for rows in (0, 200_000, 20_000_000)] == [1, 5, 500]
+    assert fitting_tasks(10**12) == 10**12 // MAX_ROWS_PER_TASK
 
 
 def test_saved_model_records_its_training_and_beats_the_naive_forecast(space, labelled):
@@ -57,7 +71,8 @@ def test_neither_test_weeks_nor_row_order_influence_the_fit(spark, space, data,
     other.store("weekly_features", space.features().withColumn("units_sold", units).repartition(5))
     report = training.demand_model_train(spark, data, str(tmp_path), trees=QUICK_TREES).first()
     assert report.model_mae > 9000
-    assert evaluation.same_predictions(space.model(), other.model(), space.features())
+    scored = other.model().predict(space.model().predict(space.features(), "one"), "other")
+    assert scored.where("one != other").isEmpty()
 
 
 def test_a_job_on_its_own_fits_the_same_model(spark, data, trained):
@@ -67,13 +82,12 @@ def test_a_job_on_its_own_fits_the_same_model(spark, data, trained):
     )
 
 
-def test_training_can_be_limited_to_samples(spark, tmp_path):
-    report = training.demand_model_train(
-        spark, sample_data("sf0.001"), str(tmp_path), trees=2, max_train_rows=500, max_test_rows=90
-    ).first()
-    card = ModelStore(Folder(spark, tmp_path / DEMAND_MODEL)).load().card
-    assert (report.train_rows, report.test_rows) == (500, 90)
-    assert (card["max_train_rows"], card["max_test_rows"]) == (500, 90)
+def test_the_fit_can_be_limited_to_a_sample_but_all_test_rows_count(spark, data, space, tmp_path):
+    report = training.demand_model_train(spark, data, str(tmp_path), trees=2, max_train_rows=500)
+    model = ModelStore(Folder(spark, tmp_path / DEMAND_MODEL)).load()
+    assert report.first().train_rows == model.card["max_train_rows"] == 500
+    assert report.first().test_rows == space.model().card["test_rows"]
+    assert not demand.same_trees(model, space.model())
 
 
 def test_one_week_is_too_little_to_train_tune_or_backtest(space, weeks):
@@ -123,7 +137,8 @@ def test_segment_errors_add_up_to_the_overall_ones(spark, data, trained, space,
 
 
 def test_the_model_leads_in_every_backtest_fold(spark, data, trained, labelled, weeks):
-    folds = training.demand_model_backtest(spark, data, trained).orderBy("fold").collect()
+    folds = training.demand_model_backtest(spark, data, trained, trees=QUICK_TREES)
+    folds = folds.orderBy("fold").collect()
     assert [fold.fold for fold in folds] == [1, 2, 3]
     for fold in folds:
         cutoff, end = (weeks[len(weeks) * (fold.fold + step) // 5 - 1] for step in (1, 2))
@@ -135,7 +150,7 @@ def test_the_model_leads_in_every_backtest_fold(spark, data, trained, labelled,
 
 
 def test_tuning_marks_the_least_validation_error(spark, data, trained, labelled, weeks):
-    trials = to_pandas(training.demand_model_tuning(spark, data, trained))
+    trials = to_pandas(training.demand_model_tuning(spark, data, trained, trees=QUICK_TREES))
     train_weeks = weeks[: len(weeks) * 4 // 5]
     fit_weeks = train_weeks[: len(train_weeks) * 4 // 5]
     validation = labelled[labelled.wm_yr_wk.isin(set(train_weeks) - set(fit_weeks))]
