@@ -132,15 +132,18 @@ def stockout_losses(
 
 
 def demand_classes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Class each series that sold on two days or more by the rhythm and size of its sales.
+    """Class every series by the rhythm and size of its sales.
 
     ``smooth`` and ``erratic`` series sell on most days, in steady or varying amounts;
-    ``intermittent`` and ``lumpy`` are their counterparts with gaps.
+    ``intermittent`` and ``lumpy`` are their counterparts with gaps. Series that have no rhythm yet
+    are ``single_sale`` or ``no_sales``.
     """
     count = F.count("*")
     rare, varied = F.col("mean_gap_days") >= RARE_GAP_DAYS, F.col("size_variation") >= VARIED_SIZES
     demand_class = (
-        F.when(rare & varied, "lumpy")
+        F.when(F.col("sale_days") == 0, "no_sales")
+        .when(F.col("sale_days") == 1, "single_sale")
+        .when(rare & varied, "lumpy")
         .when(rare, "intermittent")
         .when(varied, "erratic")
         .otherwise("smooth")
@@ -157,7 +160,8 @@ def demand_classes(daily: DataFrame, calendar: DataFrame) -> DataFrame:
             F.avg("units").alias("mean_size"),
             ratio(spread, squared_total).alias("size_variation"),
         )
-        .where(F.col("sale_days") > 1)
+        .join(daily.select(SERIES).distinct(), SERIES, "right")
+        .fillna({"sale_days": 0})
         .withColumn("demand_class", demand_class)
     )
 

@@ -34,23 +34,33 @@ def store_price_index(fact: DataFrame) -> DataFrame:
 def shelf_price_inflation(prices: DataFrame) -> DataFrame:
     """Each store's chained Jevons price index, which is 1 in its first week.
 
-    A week's step is the geometric mean of its items' positive prices over their previous ones.
-    New and delisted items therefore never move the index.
+    An item is listed from its first positive price to its last, and keeps its price through any
+    gap. A week's step is the geometric mean of price over previous price among the items listed in
+    both weeks. So new and delisted items never move the index, and a gap leaves no drift.
     """
-    previous = F.lag("sell_price").over(Window.partitionBy(SERIES).orderBy("wm_yr_wk"))
+    by_week = Window.partitionBy(SERIES).orderBy("wm_yr_wk")
     so_far = Window.partitionBy("store_id").orderBy("wm_yr_wk")
+    log_step = or_zero(ratio("log_changes", "compared_items"))
     return (
         current_values(prices, SERIES_WEEK, "sell_price")
         .where(F.col("sell_price") > 0)
-        .withColumn("log_change", F.log(ratio("sell_price", previous)))
+        .withColumn("log_change", F.log(ratio("sell_price", F.lag("sell_price").over(by_week))))
+        .withColumn("is_last", F.lead("sell_price").over(by_week).isNull())
         .groupBy("store_id", "wm_yr_wk")
         .agg(
-            F.count("log_change").alias("compared_items"),
+            (F.count_if(F.isnull("log_change")) - F.count_if("is_last")).alias("net_listings"),
             F.count_if(F.col("log_change") > 0).alias("raised_items"),
             F.count_if(F.col("log_change") < 0).alias("cut_items"),
-            or_zero(F.avg("log_change")).alias("log_step"),
+            F.sum("log_change").alias("log_changes"),
+        )
+        .withColumn("compared_items", F.sum("net_listings").over(so_far) - F.col("net_listings"))
+        .select(
+            "store_id",
+            "wm_yr_wk",
+            "compared_items",
+            "raised_items",
+            "cut_items",
+            F.expm1(log_step).alias("weekly_change"),
+            F.exp(F.sum(log_step).over(so_far)).alias("price_index"),
         )
-        .withColumn("weekly_change", F.expm1("log_step"))
-        .withColumn("price_index", F.exp(F.sum("log_step").over(so_far)))
-        .drop("log_step")
     )

@@ -112,31 +112,43 @@ def promo_payback(features: DataFrame) -> DataFrame:
 
 
 def promo_cannibalization(features: DataFrame) -> DataFrame:
-    """Per department, how unpromoted items sell with and without a deep cut on the same shelf.
-
-    A *shelf* is a department in one store and week. Shelves are totalled first, so items are never
-    paired. Each index is actual over recent mean units; a ratio below 1 suggests that the cuts
-    take sales from their neighbours.
+    """Per department, how unpromoted items sell as more of their shelf is deeply cut.
+
+    A *shelf* is a department in one store and week, made of the items with a positive price and
+    recent sales. Its *exposure* is the share of its recent mean units that is cut by 5% or more,
+    which means the same on a shelf of any size. Its *index* is the unpromoted items' actual over
+    recent mean units. A line is fitted through the shelves, weighted by those units:
+    ``quiet_index`` is its value without cuts, and a ``slope`` of -0.5 says that cutting a tenth of
+    a shelf costs the other items 5% of their usual sales. Both are null if exposure never varies.
     """
+    usual = _baseline_twelfths()
     bystander = (F.col("promo_flag") == 0) & F.isnotnull("units_sold")
-    shelves = features.groupBy("dept_id", "store_id", "wm_yr_wk").agg(
-        (F.count_if(_signed_discount() <= -DEEP_CUT) > 0).alias("exposed"),
-        F.count_if(bystander).alias("rows"),
-        F.sum(F.when(bystander, F.col("units_sold"))).alias("units"),
-        F.sum(F.when(bystander, _baseline_twelfths())).alias("twelfths"),
-    )
-
-    def side(name: str, chosen: Column) -> list[Column]:
-        rows, units, twelfths = (
-            F.sum(F.when(chosen, F.col(total))) for total in ["rows", "units", "twelfths"]
+    cut = or_zero(F.sum(F.when(_signed_discount() <= -DEEP_CUT, usual)))
+    shelves = (
+        features.where((F.col("sell_price") > 0) & (usual > 0))
+        .groupBy("dept_id", "store_id", "wm_yr_wk")
+        .agg(
+            ratio(cut, F.sum(usual)).alias("exposure"),
+            F.count_if(bystander).alias("rows"),
+            F.sum(F.when(bystander, usual)).alias("weight"),
+            F.sum(F.when(bystander, F.col("units_sold"))).alias("units"),
         )
-        index = ratio(units * 12, twelfths)
-        return [or_zero(rows).alias(f"{name}_rows"), index.alias(f"{name}_index")]
+        .where(F.col("rows") > 0)
+    )
 
-    return (
-        shelves.groupBy("dept_id")
-        .agg(*side("exposed", F.col("exposed")), *side("quiet", ~F.col("exposed")))
-        .withColumn("index_ratio", ratio("exposed_index", "quiet_index"))
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
+
+    exposure, index = F.col("exposure"), 12 * ratio("units", "weight")
+    covariance = mean(exposure * index) - mean(exposure) * mean(index)
+    variance = mean(exposure * exposure) - mean(exposure) * mean(exposure)
+    slope = F.when(F.min(exposure) < F.max(exposure), ratio(covariance, variance))
+    return shelves.groupBy("dept_id").agg(
+        F.count("*").alias("shelf_weeks"),
+        F.sum("rows").alias("bystander_rows"),
+        mean(exposure).alias("mean_exposure"),
+        (mean(index) - slope * mean(exposure)).alias("quiet_index"),
+        slope.alias("slope"),
     )
 
 

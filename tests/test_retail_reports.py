@@ -44,7 +44,18 @@ def test_only_neighbours_in_the_same_store_and_week_are_exposed_to_a_cut(spark):
         *series("neighbour", "elsewhere", [10, 20], ["1.00", "1.00"]),
     ]
     report = promotions.promo_cannibalization(weekly_features(frame(spark, FACT, rows)))
-    assert rounded(report) == [("dept", 1, 0.5, 1, 2, 0.25)]
+    assert rounded(report) == [("dept", 2, 2, 0.25, 2, -3)]
+
+
+def test_a_planted_loss_is_recovered_on_shelves_that_always_have_a_cut(spark):
+    rows = []
+    for store, cuts in enumerate([20, 50, 100, 200]):
+        rows += series("free", f"S{store}", [1000, 9000], ["2.00", "0.00"])
+        for item in range(500):
+            units, price = (2000, "1.50") if item < cuts else (1000 - cuts, "2.00")
+            rows += series(f"I{item}", f"S{store}", [1000, units], ["2.00", price])
+    report = promotions.promo_cannibalization(weekly_features(frame(spark, FACT, rows)))
+    assert rounded(report, "quiet_index", "slope") == [(1, -0.5)]
 
 
 def test_a_store_is_compared_with_the_chain_price_of_what_it_sold(spark):
@@ -61,6 +72,15 @@ def test_a_new_item_does_not_move_the_shelf_price_index(spark):
     assert rounded(index, "wm_yr_wk", "price_index") == [(11101, 1), (11102, 2), (11103, 2)]
 
 
+def test_prices_that_return_after_a_gap_bring_the_index_back_to_one(spark):
+    sent = [*(("A", week, price) for week, price in enumerate("4144")), ("B", 2, None)]
+    sent += [("B", week, "2") for week in (0, 1, 3)]
+    arrival = datetime(2011, 1, 1, tzinfo=UTC)
+    rows = [("S", item, week, price and Decimal(price), arrival) for item, week, price in sent]
+    index = price_indices.shelf_price_inflation(frame(spark, schemas.PRICES_FEED, rows))
+    assert rounded(index, "wm_yr_wk", "price_index") == [(0, 1), (1, 0.5), (2, 1), (3, 1)]
+
+
 def test_elasticity_ignores_differences_between_stores(spark):
     rows = [
         *series("A", "small", [16, 4, 1], ["1.00", "2.00", "4.00"]),
@@ -89,13 +109,11 @@ def test_a_short_gap_in_fast_sales_is_a_loss_and_a_long_one_in_slow_sales_is_not
     assert rounded(losses, "item_id", "run_days", "lost_units") == [("fast", 2, 8)]
 
 
-def test_each_kind_of_demand_gets_its_class(sales):
-    inputs = sales(
-        smooth=[3, 4, 3], erratic=[1, 20, 1], intermittent=[2, 0, 2], lumpy=[1, 0, 20], once=[5]
-    )
-    kinds = ["erratic", "intermittent", "lumpy", "smooth"]
-    classes = daily_demand.demand_classes(*inputs)
-    assert tuples(classes, "item_id", "demand_class") == list(zip(kinds, kinds))
+def test_every_series_gets_the_class_of_its_demand(sales):
+    kinds = {"smooth": [3, 4, 3], "erratic": [1, 20, 1], "intermittent": [2, 0, 2]}
+    kinds |= {"lumpy": [1, 0, 20], "single_sale": [5], "no_sales": [0, None, -1]}
+    classes = daily_demand.demand_classes(*sales(**kinds))
+    assert tuples(classes, "item_id", "demand_class") == sorted(zip(kinds, kinds))
 
 
 def test_intermittent_demand_is_the_smoothed_size_over_the_smoothed_gap(sales):
