@@ -6,6 +6,9 @@ so only baskets of a bounded size list theirs. Large baskets are handled by pref
 either product's ``n - 1`` largest. Each product is therefore *spared* from pairing in those, and
 they are only probed for pairs found elsewhere. One basket that holds the whole catalogue thus adds
 a lookup per candidate, and no pairs.
+
+Where many large baskets overlap, each product carries a bit for each of the largest that holds it.
+Two products' bits bound their count, so a pair that cannot be frequent never leaves its task.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +26,7 @@ MIN_PAIR_ORDERS = 10
 MIN_LINK_ORDERS = 20
 MIN_LINK_LIFT = 2
 BLOCK_SIZE = 256
+MARKED_BASKETS = 63
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -39,10 +43,10 @@ def pair_counts(lines: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE)
     frequent = materialize(counts.where(F.col("orders") >= min_orders))
     items = items.join(frequent, "product_id", "left_semi")
     if largest <= block_size:
-        shared = _count_pairs(_pairs_within(_as_lists(items, ["order_id"])))
+        shared = _count_pairs(_pairs_within(_as_lists(items)))
     else:
         large = materialize(sizes.where(F.col("size") > block_size))
-        shared = _count_with_large_baskets(items, large, min_orders, block_size)
+        shared = _count_with_large_baskets(items, frequent, large, min_orders, block_size)
     return (
         shared.where(F.col("pair_orders") >= min_orders)
         .join(frequent.toDF("product_a", "orders_a"), "product_a")
@@ -81,18 +85,18 @@ def copurchase_groups(
 
 
 def _count_with_large_baskets(
-    items: DataFrame, large: DataFrame, min_orders: int, block_size: int
+    items: DataFrame, frequent: DataFrame, large: DataFrame, min_orders: int, block_size: int
 ) -> DataFrame:
     """Exact counts for every pair that could be frequent, when some baskets are ``large``."""
     in_small = items.join(large, "order_id", "left_anti")
     in_large = materialize(items.join(large, "order_id"))
     largest_first = [F.desc("size"), F.desc("order_id")]
     spared = materialize(first_rows(in_large, ["product_id"], largest_first, min_orders - 1))
-    blocks = _as_blocks(in_large.join(spared, PURCHASE, "left_anti"), block_size)
+    paired = in_large.join(spared, PURCHASE, "left_anti")
+    paired = paired.join(_profiles(in_large, frequent, large), "product_id")
     listed = [
-        _pairs_within(_as_lists(in_small, ["order_id"])),
-        _pairs_within(blocks),
-        _pairs_across(blocks),
+        _pairs_within(_as_lists(in_small)),
+        _hopeful_pairs(_as_blocks(paired, block_size), min_orders),
     ]
     candidates = materialize(_count_pairs(union_all(listed)))
     probed = _count_pairs(_probe_spared(candidates, spared, in_large))
@@ -114,16 +118,30 @@ def _probe_spared(candidates: DataFrame, spared: DataFrame, in_large: DataFrame)
     )
 
 
-def _as_lists(items: DataFrame, keys: list[str]) -> DataFrame:
-    return items.groupBy(keys).agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+def _profiles(in_large: DataFrame, frequent: DataFrame, large: DataFrame) -> DataFrame:
+    """Each product's ``marks`` for the largest baskets, and the number of its ``other`` baskets."""
+    marked = first_rows(large, [], [F.desc("size"), F.desc("order_id")], MARKED_BASKETS)
+    marks = in_large.join(marked.select("order_id", "rank_no"), "order_id", "left")
+    marks = marks.groupBy("product_id").agg(
+        or_zero(F.bit_or(F.expr("shiftleft(1L, rank_no - 1)"))).alias("marks")
+    )
+    other = (F.col("orders") - F.bit_count("marks")).alias("other")
+    profile = F.struct("product_id", "marks", other).alias("profile")
+    return marks.join(frequent, "product_id").select("product_id", profile)
+
+
+def _as_lists(items: DataFrame) -> DataFrame:
+    products = F.sort_array(F.collect_list("product_id")).alias("products")
+    return items.groupBy("order_id").agg(products)
 
 
 def _as_blocks(items: DataFrame, block_size: int) -> DataFrame:
-    """Hash each basket's products into lists of about ``block_size`` at most."""
+    """Hash each basket's product profiles into lists of about ``block_size`` at most."""
     numbered = items.withColumn("blocks", F.ceil(F.col("size") / block_size)).withColumn(
         "block", F.pmod(F.xxhash64("product_id"), "blocks")
     )
-    return materialize(_as_lists(numbered, ["order_id", "blocks", "block"]))
+    blocks = numbered.groupBy("order_id", "blocks", "block")
+    return materialize(blocks.agg(F.collect_list("profile").alias("products")))
 
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
@@ -132,19 +150,21 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
     return firsts.select("product_a", F.explode(later).alias("product_b"))
 
 
-def _pairs_across(blocks: DataFrame) -> DataFrame:
-    """Pairs from two blocks of a basket. These meetings are dealt out to all tasks."""
+def _hopeful_pairs(blocks: DataFrame, min_orders: int) -> DataFrame:
+    """Each basket's pairs that may be frequent. Its blocks meet two by two, across all tasks."""
     sent = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    lower = sent.where("block < partner").select("order_id", "block", "partner", "products")
-    upper = sent.where("block > partner").select("order_id", "partner", "block", "products")
-    meeting = ["order_id", "lower", "upper"]
+    lower = sent.where("block <= partner").select("order_id", "block", "partner", "products")
+    upper = sent.where("block >= partner").select("order_id", "partner", "block", "products")
+    meeting, ids = ["order_id", "lower", "upper"], ["one.product_id", "two.product_id"]
+    most = F.expr("bit_count(one.marks & two.marks) + least(one.other, two.other)")
     return (
         lower.toDF(*meeting, "ones")
-        .join(upper.toDF(*meeting, "others"), meeting)
+        .join(upper.toDF(*meeting, "twos"), meeting)
         .repartition(shuffle_width(blocks))
         .withColumn("one", F.explode("ones"))
-        .withColumn("other", F.explode("others"))
-        .select(F.least("one", "other"), F.greatest("one", "other"))
+        .withColumn("two", F.explode("twos"))
+        .where((most >= min_orders) & F.expr("lower < upper OR one.product_id < two.product_id"))
+        .select(F.least(*ids), F.greatest(*ids))
         .toDF(*PAIR)
     )
 

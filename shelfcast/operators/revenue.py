@@ -14,20 +14,29 @@ TOP_ITEMS = 10
 
 
 def hierarchy_rollup(fact: DataFrame) -> DataFrame:
-    """Weekly units, revenue and distinct items at each place level and each product level."""
-    places = [[], *[[name] for name in PLACE_LEVELS.values()]]
-    products = [[], *[[name] for name in PRODUCT_LEVELS.values()]]
-    sets = [["wm_yr_wk", *place, *product] for place in places for product in products]
-    totals = fact.groupingSets(sets, "wm_yr_wk", *PLACE_LEVELS.values(), *PRODUCT_LEVELS.values())
-    return totals.agg(
-        _level(PLACE_LEVELS).alias("place_level"),
-        F.coalesce(*PLACE_LEVELS.values()).alias("place"),
-        _level(PRODUCT_LEVELS).alias("product_level"),
-        F.coalesce(*PRODUCT_LEVELS.values()).alias("product_group"),
-        F.sum("units_sold").alias("total_units"),
-        F.sum("revenue").alias("total_revenue"),
-        F.count_distinct("item_id").alias("unique_items"),
-    ).drop(*PLACE_LEVELS.values(), *PRODUCT_LEVELS.values())
+    """Weekly units, revenue and distinct items at each place level and each product level.
+
+    The fact is shuffled once, by item and week. All rows of an item then lie in one task, which
+    reduces them for every level and counts the item there. Only the totals are shuffled again.
+    """
+    levels = [*PLACE_LEVELS.values(), *PRODUCT_LEVELS.values()]
+    sums = [F.sum(name).alias(name) for name in ["units_sold", "revenue"]]
+    node = ["wm_yr_wk", "place_level", "place", "product_level", "product_group"]
+    return (
+        fact.groupBy("item_id", "wm_yr_wk", *levels)
+        .agg(*sums)
+        .repartition("item_id", "wm_yr_wk")
+        .select("*", _nodes(PLACE_LEVELS).alias("place_level", "place"))
+        .select("*", _nodes(PRODUCT_LEVELS).alias("product_level", "product_group"))
+        .groupBy("item_id", *node)
+        .agg(*sums)
+        .groupBy(node)
+        .agg(
+            F.sum("units_sold").alias("total_units"),
+            F.sum("revenue").cast(REVENUE_TOTAL).alias("total_revenue"),
+            F.count("item_id").alias("unique_items"),
+        )
+    )
 
 
 def top_items_per_store(fact: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
@@ -107,6 +116,8 @@ def price_volume_bridge(fact: DataFrame) -> DataFrame:
     )
 
 
-def _level(levels: dict[str, str]) -> Column:
-    grouped = [F.when(F.grouping(column) == 0, level) for level, column in levels.items()]
-    return F.coalesce(*grouped, F.lit("all"))
+def _nodes(levels: dict[str, str]) -> Column:
+    """A row for each level of a hierarchy and for its top, with the row's group at that level."""
+    groups = {"all": F.lit(None).cast("string"), **{k: F.col(name) for k, name in levels.items()}}
+    nodes = [F.struct(F.lit(k).alias("level"), group.alias("group")) for k, group in groups.items()]
+    return F.inline(F.array(nodes))

@@ -11,6 +11,7 @@ from shelfcast import schemas
 from shelfcast.models.itemsets import frequent_sets
 from shelfcast.operators import affinity, baskets
 from shelfcast.operators.components import connected_components
+from shelfcast.sources.scratch import materialize
 from tests.support import frame, rounded, tuples
 
 
@@ -61,6 +62,22 @@ def test_a_basket_with_the_whole_catalogue_counts_without_listing_its_pairs(spar
     assert tuples(pairs.groupBy("pair_orders", "orders_a").count()) == [(11, 11, 50_000)]
 
 
+def test_a_dozen_overlapping_huge_baskets_store_only_pairs_that_can_be_frequent(spark, monkeypatch):
+    """Each product is in 10 of the 12 baskets, and only those that miss the same two are a pair."""
+    missed = list(combinations(range(12), 2))
+    contents = [[n for n in range(660) if order not in missed[n % 66]] for order in range(12)]
+    stored = []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(affinity, "materialize", record)
+    pairs = affinity.pair_affinity(as_lines(spark, contents))
+    assert tuples(pairs.groupBy("pair_orders").count()) == [(10, 66 * 45)]
+    assert stored[-1].count() == 66 * 45
+
+
 def test_frequent_sets_match_brute_force_on_the_threshold(spark):
     chance = random.Random(3)
     contents = [chance.sample(range(7, 14), chance.randint(1, 6)) for _ in range(40)]

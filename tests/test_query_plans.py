@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import baskets, facts, guardrails, kpis, revenue
 from shelfcast.operators.features import latest_state, weekly_features
@@ -16,6 +17,8 @@ from shelfcast.plans import lookups
 from shelfcast.plans.catalog import JOBS
 from shelfcast.plans.workspace import Workspace
 from shelfcast.sources import inputs
+from shelfcast.sources.scratch import materialize
+from shelfcast.streaming import aggregates
 from tests.support import assert_same_rows, expected_rows, rows_per_task, settings, write_input
 
 # Make Spark treat the sample tables as it would treat very large ones.
@@ -69,9 +72,37 @@ def test_a_ranking_trims_each_task_before_the_shuffle(space):
     assert re.search(r"WindowGroupLimit.*Partial", plan(revenue.top_items_per_store(space.fact())))
 
 
-def test_the_latest_state_is_read_without_a_sort_or_shuffle(spark, data, trained):
+def test_the_latest_state_is_read_without_a_sort_a_shuffle_or_any_history(spark, data, trained):
     text = plan(latest_state(Workspace(spark, data, trained).features()))
     assert "Sort" not in text and "Exchange" not in text
+    text = plan(JOBS["forecast_requests"](spark, data, trained), "formatted")
+    assert re.search(r"PartitionFilters: \[.*is_latest", text)
+
+
+def test_a_week_filter_prunes_the_only_scan_of_a_merged_table(spark, odd_data):
+    fact = JOBS["weekly_fact_incremental"](spark, odd_data)
+    text = plan(fact.where("wm_yr_wk = 12350"), "formatted")
+    assert text.count("Location:") == 1 and "Join" not in text
+    assert re.search(r"PartitionFilters: \[.*wm_yr_wk#\d+ = 12350", text)
+
+
+@pytest.mark.parametrize("name", ["series_history", "price_guardrails", "repriced_features"])
+def test_requested_series_are_picked_before_the_rollup(spark, data, name):
+    text = plan(JOBS[name](spark, data))
+    below_rollup = text[text.index("partial_sum(units_sold") : text.index("daily_units")]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_rollup)
+
+
+def test_only_requested_series_are_scored(spark, data, trained):
+    text = plan(JOBS["forecast_requests"](spark, data, trained))
+    assert text.index("UDF") < text.index("LeftSemi")
+
+
+def test_the_hierarchy_rollup_shuffles_no_expanded_item_rows(spark, odd_data):
+    text = plan(revenue.hierarchy_rollup(Workspace(spark, odd_data).stored_fact()))
+    above_expansion = text[: text.index("Generate")]
+    assert above_expansion.count("Exchange") == 1
+    assert "hashpartitioning(item_id" not in above_expansion
 
 
 def test_filters_reach_the_scan(spark, data, trained, space):
@@ -89,14 +120,30 @@ def test_no_rows_pass_through_python_or_a_cross_join(spark, data, trained, name)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", text)
 
 
-def test_a_hot_price_key_is_split(spark, space):
-    weekly = space.stored_fact().drop("sell_price", "revenue")
-    with settings(spark, AS_IF_LARGE):
-        prices = with_hot_row(space.read(inputs.PRICES))
-        fact = facts.join_prices(weekly, prices, hot_prices=True)
-        sizes = rows_per_task(fact)
-        assert max(sizes) < sum(sizes) / 4
-        assert_same_rows(fact, facts.join_prices(weekly, prices))
+@pytest.mark.parametrize("price", ["2.85", "id / 100"])
+def test_a_hot_price_key_is_split_at_no_cost_to_the_others(spark, space, price):
+    weekly, prices = space.stored_fact().drop("sell_price", "revenue"), space.read(inputs.PRICES)
+    hot = materialize(weekly.select("store_id", "item_id", "wm_yr_wk").limit(1))
+    key = [F.lit(value) for value in hot.first()]
+    flood = spark.range(prices.count() // 2).select(*key, F.expr(price).cast("decimal(12,2)"))
+    prices = materialize(prices.union(flood))
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        plain, salted = facts.join_prices(weekly, prices), facts.join_prices(weekly, prices, hot)
+        assert max(rows_per_task(salted)) < plain.count() / 6 < max(rows_per_task(plain)) / 2
+        assert plan(salted).count("Exchange hash") == plan(plain).count("Exchange hash") == 2
+        assert_same_rows(salted, plain)
+
+
+def test_a_streamed_order_with_most_lines_is_folded_before_any_shuffle(spark, space):
+    lines = with_hot_row(space.read(inputs.PRIOR_LINES))
+    bought = aggregates.batch_purchases(aggregates.lines_with_running_counts(materialize(lines)))
+    inputs_of_shuffles = re.findall(r"Exchange.*\n(.*)", plan(bought))
+    assert inputs_of_shuffles and all("partial_" in step for step in inputs_of_shuffles)
+    assert_same_rows(bought, baskets.purchases(lines))
 
 
 def test_a_series_that_draws_most_requests_is_split(spark, data, trained):
@@ -119,5 +166,5 @@ def crowded_data(odd_data, tmp_path_factory):
     "name", ["signed_discounts", "weekly_features_incremental", "stream_weekly_fact"]
 )
 def test_a_crowded_series_is_found_and_loses_no_row(spark, crowded_data, name):
-    assert Workspace(spark, crowded_data).hot_prices
+    assert Workspace(spark, crowded_data).hot_prices is not None
     assert_same_rows(JOBS[name](spark, crowded_data), expected_rows(crowded_data, name))
