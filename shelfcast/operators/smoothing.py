@@ -12,11 +12,21 @@ TIE_TOLERANCE = 1e-9
 INTERMITTENT_ALPHA = 0.1
 
 
+def weekly_units(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each series' ``units`` in the weeks in which it has any known."""
+    return dated_sales(daily, calendar).groupBy(SERIES_WEEK).agg(F.sum("units_sold").alias("units"))
+
+
 def smoothed_forecast(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Next week's units by simple exponential smoothing, with the best alpha of each series.
+    """Every series' units in its next week, by ``smooth``."""
+    return smooth(weekly_units(daily, calendar), SERIES)
+
 
-    The least alpha whose squared one-step errors are as small as any other's is the best. A series
-    is gathered into an array only after its weeks are totalled, so the calendar bounds its length.
+def smooth(weekly: DataFrame, keys: list[str]) -> DataFrame:
+    """Next week's units by simple exponential smoothing, with the best alpha of each key.
+
+    The least alpha whose squared one-step errors are as small as any other's is the best. A key has
+    one row of ``units`` per week, so the calendar bounds the array in which they are gathered.
     """
     history, weeks = F.col("history"), F.col("week_count")
 
@@ -31,15 +41,12 @@ def smoothed_forecast(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("wm_yr_wk", "units")))["units"]
     good_enough = F.array_min("fits.loss") * (1 + TIE_TOLERANCE)
     return (
-        dated_sales(daily, calendar)
-        .groupBy(SERIES_WEEK)
-        .agg(F.sum("units_sold").alias("units"))
-        .groupBy(SERIES)
+        weekly.groupBy(keys)
         .agg(F.count("*").alias("week_count"), in_order.cast("array<double>").alias("history"))
         .withColumn("fits", F.transform(F.lit(ALPHAS), fit))
         .withColumn("best", F.filter("fits", lambda state: state["loss"] <= good_enough)[0])
         .select(
-            *SERIES,
+            *keys,
             weeks,
             "best.alpha",
             F.col("best.level").alias("forecast_units"),

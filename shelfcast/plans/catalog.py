@@ -11,6 +11,7 @@ from shelfcast.plans import (
     audits,
     baskets,
     builds,
+    corrections,
     demand,
     forecasts,
     increments,
@@ -28,6 +29,7 @@ MODULES = [
     loads,
     builds,
     increments,
+    corrections,
     audits,
     revenue,
     promotions,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.calendar import DAYS_PER_WEEK
-from shelfcast.models import clusters
-from shelfcast.operators import daily_demand, smoothing
+from shelfcast.models import clusters, listings
+from shelfcast.operators import daily_demand, facts, reconciliation, smoothing
 from shelfcast.plans.workspace import Workspace
+from shelfcast.schemas import SERIES
 from shelfcast.sources import inputs
 
 __all__ = [
@@ -17,6 +18,8 @@ __all__ = [
     "series_clusters",
     "stockout_lost_sales",
     "demand_classes",
+    "forecast_reconciliation",
+    "new_listing_forecast",
 ]
 
 
@@ -79,6 +82,36 @@ def demand_classes(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return daily_demand.demand_classes(*_sales_and_calendar(spark, data_dir, warehouse))
 
 
+def forecast_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """One plan for next week that adds up over series, items, stores and the chain."""
+    return reconciliation.reconciled_forecast(*_sales_and_calendar(spark, data_dir, warehouse))
+
+
+def new_listing_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    sales_files: str | None = None,
+) -> DataFrame:
+    """Weekly demand for items that a store prices but has no sales history of.
+
+    If a sales matrix has been delivered, ``actual_units`` shows what they went on to sell.
+    """
+    space = Workspace(spark, data_dir, warehouse, sales_files)
+    prices, calendar = space.read(inputs.PRICES), space.read(inputs.CALENDAR)
+    new = listings.new_listings(prices, space.read(inputs.DAILY_SALES))
+    history = space.derive_fact()
+    outcome = history.limit(0)
+    if space.data.count(space.sales_files):
+        matrix = space.sales_matrix()
+        outcome = facts.weekly_fact_from_wide(matrix, calendar, prices, space.hot_prices)
+    actual = listings.priced_demand(outcome).withColumnRenamed("units", "actual_units")
+    return listings.predict_listings(new.join(actual, SERIES, "left"), history)
+
+
 def _sales_and_calendar(
     spark: SparkSession, data_dir: str, warehouse: str | None
 ) -> tuple[DataFrame, DataFrame]:
