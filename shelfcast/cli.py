@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -12,20 +12,21 @@ from shelfcast.plans.catalog import JOBS, TOOLS
 from shelfcast.session import build_session, size_shuffles
 from shelfcast.sources.folders import Folder
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS | TOOLS) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
-    parser = argparse.ArgumentParser(
-        prog="shelfcast", description="Retail demand and pricing jobs on Apache Spark."
-    )
+    parser = argparse.ArgumentParser(prog="shelfcast", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**JOBS, **TOOLS}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of input tables or delivered CSV files")
-        command.add_argument("--warehouse", help="folder of stored tables and models")
+        if "warehouse" in inspect.signature(job).parameters:
+            command.add_argument("--warehouse", help="folder of stored tables and models")
         command.add_argument("--output", help="new folder for the result, instead of showing it")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         command.add_argument("--show", type=int, default=25, metavar="ROWS", help="rows to show")
@@ -33,14 +34,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS | TOOLS) -> None:
     """Run one job, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, file_format, shown = map(options.pop, ["job", "output", "format", "show"])
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = build_session()
-    folders = [Folder(spark, options[name]) for name in ["data_dir", "warehouse"] if options[name]]
+    folders = [Folder(spark, path) for path in map(options.get, ["data_dir", "warehouse"]) if path]
     size_shuffles(spark, max((folder.size() for folder in folders if folder.exists()), default=0))
     result = job(spark, **options)
     if output:
