@@ -5,6 +5,7 @@ import os
 from array import array
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ BATCH_BYTES = 2**21
 
 # The bytes above the space with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_BEFORE, _BETWEEN = 1, 2
 
 
 def default_tokenizer() -> str:
@@ -62,21 +64,22 @@ def count_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids.
 
-    A plain byte-level tokenizer always starts a token at a space that is followed by anything but
-    white space, so its texts are cut there. Any other tokenizer gets its texts whole.
+    A plain byte-level tokenizer first splits its text by a fixed pattern, so texts can be cut
+    wherever that pattern is sure to split. Any other tokenizer gets its texts whole.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._definition, self._end_id = definition, end_id
         self._remembered: dict[str, bytes] = {}
-        self._starts_word = _word_starts(json.loads(definition))
+        self._safe_cuts = _safe_cuts(json.loads(definition))
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """Each text's ids and the end id, without special tokens, padding or truncation."""
         texts = Texts.of(column)
-        spaces = np.flatnonzero(texts.data[:-1] == 0x20)
+        pairs = self._safe_cuts.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
         cuts = np.zeros(len(texts.data) + 1, bool)
-        cuts[spaces[self._starts_word[texts.data[spaces + 1]]]] = True
+        cuts[:-2] = pairs & _BEFORE
+        cuts[1:-1] |= pairs >= _BETWEEN
         cuts[texts.offsets] = True
         cuts = np.flatnonzero(cuts)
         buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
@@ -108,17 +111,26 @@ class Encoder:
         return tokenizer
 
 
-def _word_starts(settings: dict) -> np.ndarray:
-    """For each byte value, whether a text may be cut before a space that it follows."""
+def _safe_cuts(settings: dict) -> np.ndarray:
+    """For every pair of successive bytes, whether a text may be cut before and between them."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    plain = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not settings["normalizer"]
-        and not settings["model"].get("dropout")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    )
-    starts = (np.arange(256) > 0x20) & plain
-    starts[_WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return starts
+    cuts = np.zeros((256, 256), np.uint8)
+    if (
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter["add_prefix_space"]
+        or settings["normalizer"]
+        or settings["model"].get("dropout")
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(token["content"].split() != [token["content"]] for token in added)
+    ):
+        return cuts
+    # The last white space before a word starts a piece, which only a plain space shares with it.
+    specials = [token["content"].encode() for token in added]
+    solid = np.setdiff1d(range(0x21, 256), _WHITE_SPACE_LEADS + [text[0] for text in specials])
+    cuts[0x09:0x0E, solid] = _BEFORE | _BETWEEN
+    cuts[0x20, solid] = _BEFORE
+    cuts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = _BETWEEN
+    for text in specials:
+        cuts[list(text[:-1]), list(text[1:])] = 0
+    return cuts

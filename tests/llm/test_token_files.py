@@ -20,7 +20,7 @@ from shelfcast.llm.tokenizing import Encoder, count_tokens, default_tokenizer
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose, sample_texts
 from tests.support import rows_per_task, sample_data, settings, tuples
 
-FRAGMENTS = [*" \n\t\x1f\x85  　'.1é語🙂", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t\x0b\x1f\x85\xa0 　'.|1é語🙂", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
