@@ -80,6 +80,8 @@ class Encoder:
         cuts = np.zeros(len(texts.data) + 1, bool)
         cuts[:-2] = pairs & _BEFORE
         cuts[1:-1] |= pairs >= _BETWEEN
+        # A text's last byte must not be judged by the first byte of the next text.
+        cuts[texts.offsets - 1] = False
         cuts[texts.offsets] = True
         cuts = np.flatnonzero(cuts)
         buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as limits
 from hypothesis import strategies as st
 from pyarrow import orc
@@ -40,7 +40,8 @@ def laid_out(texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @limits(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+@example(texts=["the end\n\n", "", "the next"])
 def test_remembering_words_never_changes_the_ids(name, texts):
     found = tokenizers(name)[1].encode(pa.array(texts, pa.string()))
     assert found.to_pylist() == [encode(text, name) for text in texts]
