@@ -25,6 +25,7 @@ class Snapshot:
 
     def __init__(self, storage: Storage, sources: Sequence[Input]) -> None:
         self._spark = storage.spark
+        self._locations = {source.name: storage.location(source) for source in sources}
         self.rows = {source.name: storage.read(source) for source in sources}
         self._files = union_all([self._list(name) for name in self.rows])
 
@@ -48,10 +49,14 @@ class Snapshot:
             if file.merged:
                 raise ValueError(f"{file.path} changed after it was merged; rebuild the table")
             paths.setdefault(file.input, []).append(file.path)
-        return {
-            name: self._spark.read.schema(self.rows[name].schema).parquet(*new)
-            for name, new in paths.items()
-        }
+        return {name: self._read(name, new) for name, new in paths.items()}
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        """Read some of an input's files, with the columns that its partition folders stand for."""
+        location, rows = self._locations[name], self.rows[name]
+        if location.is_file():
+            return rows
+        return self._spark.read.load(paths, "parquet", rows.schema, basePath=location.path)
 
     def _list(self, name: str) -> DataFrame:
         """Names are relative to the input, so the data folder can move without looking new."""
