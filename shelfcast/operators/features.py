@@ -39,7 +39,7 @@ def weekly_features(fact: DataFrame, crowded: DataFrame | None = None) -> DataFr
     return with_features(fact, SERIES, crowded).select(*FEATURE_COLUMNS, "row_no", "is_latest")
 
 
-def with_features(fact: DataFrame, keys: list[str], crowded: DataFrame | None) -> DataFrame:
+def with_features(fact: DataFrame, keys: list[str], crowded: DataFrame | None = None) -> DataFrame:
     """The columns of ``weekly_features`` along other keys, such as a series' versions."""
     return _with_price_signals(_with_history(fact, _history, crowded, keys))
 

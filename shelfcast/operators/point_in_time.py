@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import DAYS_PER_WEEK, utc_date
-from shelfcast.functions.joins import as_lookup, union_all
+from shelfcast.functions.joins import union_all
 from shelfcast.operators.facts import join_calendar
 from shelfcast.operators.features import ROLLING_ROWS, latest_state, with_features
+from shelfcast.operators.sequences import first_rows
 from shelfcast.schemas import FACT_GROUP, MODEL_INPUTS, PRICE_BOUNDS, SERIES, SERIES_WEEK
 from shelfcast.sources.scratch import Scratch
 
@@ -24,13 +25,11 @@ SUNDAY = 6
 # A row with this many rows with units after it plays no part in the latest state.
 SUCCESSORS = ROLLING_ROWS + 1
 
+_PRICE_ARRIVAL = [*SERIES_WEEK, "known"]
+
 
 def states_as_known(
-    daily: DataFrame,
-    calendar: DataFrame,
-    prices: DataFrame,
-    scratch: Scratch,
-    crowded: DataFrame | None = None,
+    daily: DataFrame, calendar: DataFrame, prices: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """Per ``as_of_date`` and series, the latest state of the rows loaded before that UTC date."""
     sundays = calendar.where(F.weekday("date") == SUNDAY).select("date").distinct().collect()
@@ -41,8 +40,14 @@ def states_as_known(
     )
     arrivals = join_calendar(daily, calendar).withColumnRenamed("date", "week_start_date")
     groups = scratch.keep(_with_last_cutoff(_total(arrivals, "known"), len(sundays) - 1))
-    states = with_features(_replayed_fact(groups, prices), [*SERIES, "cutoff"], crowded)
-    states = _with_bounds(latest_state(states).drop(*PRICE_BOUNDS), groups, prices)
+    ranges = prices.groupBy(_PRICE_ARRIVAL).agg(
+        F.min("sell_price").alias("lowest"),
+        F.max("sell_price").alias("highest"),
+        F.count("*").alias("rows"),
+    )
+    fact = _replayed_fact(groups, _outer_prices(prices, ranges))
+    states = latest_state(with_features(fact, [*SERIES, "cutoff"]))
+    states = _with_bounds(states.drop(*PRICE_BOUNDS), groups, ranges)
     as_of_date = F.lit(sundays).cast("array<date>")[F.col("cutoff")].alias("as_of_date")
     week = ["wm_yr_wk", "week_start_date", "units_sold"]
     return states.select(as_of_date, *SERIES, *week, *MODEL_INPUTS, *PRICE_BOUNDS)
@@ -90,6 +95,16 @@ def _with_last_cutoff(arrivals: DataFrame, final_cutoff: int) -> DataFrame:
     return groups.select(*FACT_GROUP, "arrivals", "first", last.alias("last"))
 
 
+def _outer_prices(prices: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Of a week's prices that arrive together, those that a state can see, so that none is hot.
+
+    These are the last few in series order, and the first, which is the state if units are missing.
+    """
+    last = first_rows(prices, _PRICE_ARRIVAL, [F.desc_nulls_first("sell_price")], SUCCESSORS + 1)
+    first = ranges.where(F.col("rows") > SUCCESSORS + 1).select(*_PRICE_ARRIVAL, "lowest")
+    return last.select(*_PRICE_ARRIVAL, "sell_price").union(first)
+
+
 def _replayed_fact(groups: DataFrame, prices: DataFrame) -> DataFrame:
     """The fact rows that each ``cutoff`` needs, as they stood then."""
     parts = groups.select(*FACT_GROUP, "last", F.inline("arrivals")).where("known <= last")
@@ -99,14 +114,11 @@ def _replayed_fact(groups: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.select(weeks["*"], "sell_price")
 
 
-def _with_bounds(states: DataFrame, groups: DataFrame, prices: DataFrame) -> DataFrame:
+def _with_bounds(states: DataFrame, groups: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add the range of the prices that were known together with a sales row of their week."""
-    weeks = as_lookup(groups.groupBy(SERIES_WEEK).agg(F.min("first").alias("first")))
-    ranges = (
-        prices.join(weeks, SERIES_WEEK)
-        .groupBy(*SERIES, F.greatest("known", "first").alias("cutoff"))
-        .agg(F.min("sell_price").alias("lowest"), F.max("sell_price").alias("highest"))
-    )
+    weeks = groups.groupBy(SERIES_WEEK).agg(F.min("first").alias("first"))
+    cutoff = F.greatest("known", "first").alias("cutoff")
+    ranges = ranges.join(weeks, SERIES_WEEK).select(*SERIES, cutoff, "lowest", "highest")
     so_far = Window.partitionBy(SERIES).orderBy("cutoff")
     bounds = zip(PRICE_BOUNDS, [F.min("lowest").over(so_far), F.max("highest").over(so_far)])
     return union_all([states, ranges]).withColumns(dict(bounds)).dropna(subset="wm_yr_wk")

@@ -1,6 +1,8 @@
 """Reconciled plans, new listings, restatements and past states, against direct calculations."""
 
+import random
 import shutil
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -20,12 +22,36 @@ from tests.support import (
     sample_data,
     to_pandas,
     tuples,
+    write_input,
 )
 
 
-@pytest.fixture(params=["odd", "sample"])
-def small_data(request, odd_data):
-    return odd_data if request.param == "odd" else sample_data("sf0.001")
+@pytest.fixture(params=["odd_data", "disorderly_data", None])
+def small_data(request):
+    return request.getfixturevalue(request.param) if request.param else sample_data("sf0.001")
+
+
+@pytest.fixture
+def disorderly_data(tmp_path):
+    """Made-up rows that arrive at random, with many prices a week and often without units."""
+    chance, start = random.Random(0), datetime(2024, 1, 6, tzinfo=UTC)
+    days = [n for n in range(84) if n != 15]
+    calendar = [{"d": f"d_{n}", "date": start + timedelta(n), "wm_yr_wk": n // 7} for n in days]
+    sales, prices = [], []
+    for item in map(str, range(40)):
+        for day in chance.sample(days, 25):
+            arrival = start + timedelta(day + chance.choice([0, 1, 1, 9, 40]))
+            dept, units = chance.choice("AAB"), chance.choice([None, None, 1, 2, 30])
+            sales.append(("id", item, dept, "C", "S", "CA", f"d_{day}", units, arrival))
+        for week in range(12):
+            for _ in range(chance.choice([0, 1, 1, 20])):
+                arrival = start + timedelta(weeks=week + chance.choice([-1, -1, 2]))
+                price = chance.choice([None, *map(Decimal, range(9))])
+                prices.append(("S", item, week, price, arrival))
+    tables = {inputs.CALENDAR: calendar, inputs.DAILY_SALES_FEED: sales, inputs.PRICES_FEED: prices}
+    for source, rows in tables.items():
+        write_input(tmp_path, source, rows)
+    return str(tmp_path)
 
 
 def test_past_states_equal_rebuilds_from_the_rows_known_then(spark, small_data):
