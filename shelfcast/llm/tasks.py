@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from shelfcast.functions.joins import shuffle_width
 from shelfcast.llm.arrays import run_offsets
 from shelfcast.llm.texts import Texts
+from shelfcast.session import apply_defaults
 from shelfcast.sources.scratch import scratch_folder
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -27,6 +28,9 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # The arrays made from this much text still fit a processor's cache.
 BATCH_BYTES = 2**19
 
+# Spark's own batches of 64 MB would be held several times over, in the JVM and in Python.
+SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -41,6 +45,7 @@ def map_partitions(
     A batch holds about ``batch_bytes`` of the column ``text``, if there is one. No text is cut.
     """
     _supply_package(rows.sparkSession)
+    apply_defaults(rows.sparkSession, SMALL_TRANSFERS)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
