@@ -26,6 +26,15 @@ class Transform:
     positions: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """Each row's block by its first ``read`` symbols, and the row that many symbols ``ahead``."""
+
+    read: int
+    blocks: np.ndarray
+    ahead: np.ndarray
+
+
 def transform(symbols: np.ndarray, positions: np.ndarray) -> Transform:
     """The transform of one shard, whose texts each end in a symbol that no other text has."""
     suffixes = suffix_array(symbols)
@@ -43,29 +52,20 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarra
     bases = offsets_of([len(shard.symbols) for shard in shards])
     # Undoing the last-to-first mapping leads from each row to that of the next shorter suffix.
     ahead = np.concatenate(
-        [np.argsort(shard.symbols, kind="stable") + base for shard, base in zip(shards, bases)]
+        [np.argsort(shard.symbols, kind="stable") + base for shard, base in zip(shards, bases)],
+        dtype=np.int32,
     )
-    keys, read, passes = symbols[ahead], 1, []
-    while True:
-        interleave = np.argsort(keys, kind="stable")
-        boundaries = run_heads(keys[interleave])
-        if read >= depth or boundaries.all():
-            break
+    interleave, boundaries = _interleave(symbols.take(ahead))
+    passes: list[_Pass] = []
+    while 2 ** len(passes) < depth and not boundaries.all():
         blocks = np.empty(len(symbols), np.int32)
         blocks[interleave] = np.cumsum(boundaries, dtype=np.int32)
-        passes.append((read, blocks, ahead.astype(np.int32)))
-        keys = blocks.astype(np.int64) << 32 | blocks[ahead]
-        ahead, read = ahead[ahead], 2 * read
-
-    parted = np.flatnonzero(boundaries)[1:]
-    upper, lower = interleave[parted - 1], interleave[parted]
-    common = np.where(boundaries, 0, depth)
-    for read, blocks, ahead in reversed(passes):
-        same = np.flatnonzero(blocks[upper] == blocks[lower])
-        common[parted[same]] += read
-        upper[same], lower[same] = ahead[upper[same]], ahead[lower[same]]
+        passes.append(_Pass(2 ** len(passes), blocks, ahead))
+        interleave, boundaries = _interleave(blocks.astype(np.int64) << 32 | blocks.take(ahead))
+        ahead = ahead.take(ahead)
+    common = _common_prefixes(interleave, boundaries, passes, depth)
     positions = np.concatenate([shard.positions for shard in shards])
-    return Transform(symbols[interleave], positions[interleave]), np.minimum(common, depth)
+    return Transform(symbols[interleave], positions[interleave]), common
 
 
 def later_repeats(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,12 +78,33 @@ def later_repeats(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     kind = np.min_scalar_type(count + 255)
     symbols = np.insert(texts.data.astype(kind) + count, texts.offsets[1:], np.arange(count))
     offsets = texts.offsets + np.arange(count + 1)
-    text = owners(offsets)
-    dealt = [np.flatnonzero(text % SHARDS == shard) for shard in range(min(SHARDS, count))]
-    merged, common = merge([transform(symbols[own], own) for own in dealt], length)
+    text = owners(offsets).astype(kind)
+    dealt = (np.flatnonzero(text % SHARDS == shard) for shard in range(min(SHARDS, count)))
+    merged, common = merge([transform(symbols[own], own.astype(np.int32)) for own in dealt], length)
 
     # Rows joined by long prefixes form the interval of one string, and only its first one stays.
     repeated = np.ones(len(symbols), bool)
     repeated[np.minimum.reduceat(merged.positions, np.flatnonzero(common < length))] = False
     starts = np.flatnonzero(repeated)
-    return text[starts], starts - offsets[text[starts]]
+    return text[starts].astype(np.int64), starts - offsets[text[starts]]
+
+
+def _interleave(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards' rows merged by key, and which of them begin a block."""
+    order = np.argsort(keys, kind="stable")
+    return order, run_heads(keys[order])
+
+
+def _common_prefixes(
+    interleave: np.ndarray, boundaries: np.ndarray, passes: list[_Pass], depth: int
+) -> np.ndarray:
+    """Go back through the passes, and skip ahead wherever neighbours were still in one block."""
+    parted = np.flatnonzero(boundaries)[1:]
+    upper, lower = (interleave[rows].astype(np.int32) for rows in (parted - 1, parted))
+    common = np.where(boundaries, 0, np.int32(depth))
+    while passes:
+        last = passes.pop()
+        same = np.flatnonzero(last.blocks.take(upper) == last.blocks.take(lower))
+        common[parted[same]] += last.read
+        upper[same], lower[same] = last.ahead.take(upper[same]), last.ahead.take(lower[same])
+    return np.minimum(common, depth)

@@ -5,6 +5,7 @@ Jaccard similarity. The same holds for the greatest, so one permutation gives tw
 The two are negatively correlated, which makes the estimate's variance lower than with minima alone.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -42,6 +43,12 @@ class ShingleSets:
         distinct[offsets[:-1][counts > 0]] = True
         return cls(shingles[distinct], offsets_of(sums_between(distinct, offsets)))
 
+    @classmethod
+    def joined(cls, parts: Sequence["ShingleSets"]) -> "ShingleSets":
+        """The sets of several batches, one after another."""
+        sizes = np.concatenate([part.sizes for part in parts])
+        return cls(np.concatenate([part.shingles for part in parts]), offsets_of(sizes))
+
     @property
     def sizes(self) -> np.ndarray:
         """The number of shingles in each set."""

@@ -5,8 +5,8 @@ are similar enough. Only the groups matter, so a pair that is already connected
 
 Candidates are packed into *blocks* of bounded size, with those of a bucket close together. A task
 takes a *tile*, one block or the documents in which two blocks touch, and returns a spanning forest
-of its links. The first round tests each block together with its buckets' first documents, which
-connects even a huge family of copies in linear time. The second round tests whatever candidates
+of its links. The first step tests each block together with its buckets' first documents, which
+connects even a huge family of copies in linear time. The second step tests whatever candidates
 are still apart.
 """
 
@@ -26,7 +26,7 @@ from shelfcast.llm.documents import texts_by_id
 from shelfcast.llm.key_filter import probably_among
 from shelfcast.llm.minmax_hashing import Banding, ShingleSets
 from shelfcast.llm.ordering import with_total_before
-from shelfcast.llm.tasks import Columns, map_batches, map_groups
+from shelfcast.llm.tasks import Columns, map_batches, map_groups, split
 from shelfcast.llm.texts import Texts
 from shelfcast.operators.components import connected_components
 from shelfcast.sources.scratch import Scratch, materialize
@@ -166,8 +166,10 @@ class _LinkRule:
 
     def confirm(self, tile: pa.RecordBatch) -> Columns:
         """Join the tile's components along confirmed links, and give each its new least id."""
-        sets = ShingleSets.of(Texts.of(tile["text"]), self.shingle_words)
-        buckets, sizes, overlaps = self.banding.buckets(sets), sets.sizes, _Overlaps(sets)
+        parts = [ShingleSets.of(Texts.of(part["text"]), self.shingle_words) for part in split(tile)]
+        buckets = np.concatenate([self.banding.buckets(part) for part in parts])
+        sets = ShingleSets.joined(parts)
+        sizes, overlaps = sets.sizes, _Overlaps(sets)
         blocks, before = tile["block"].to_numpy(), tile["component"].to_numpy()
         across, components = tile["left"][0] != tile["right"][0], before.copy()
         hopeful = np.flatnonzero(self._reached(overlaps.shared, sizes))

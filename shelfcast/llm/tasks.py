@@ -3,7 +3,9 @@
 A piece of work gets Arrow batches and gives its result as a list of columns in the schema's order.
 """
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -40,16 +42,14 @@ def map_partitions(
     schema: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream each partition through ``work``.
-
-    A batch holds about ``batch_bytes`` of the column ``text``, if there is one. No text is cut.
-    """
+    """Stream each partition through ``work``, in batches as ``split`` makes them."""
     _supply_package(rows.sparkSession)
     apply_defaults(rows.sparkSession, SMALL_TRANSFERS)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part for batch in batches for part in _parts(batch, batch_bytes)):
+        _release_memory()
+        for columns in work(part for batch in batches for part in split(batch, batch_bytes)):
             yield _as_batch(columns, fields)
 
     return rows.mapInArrow(run, schema)
@@ -73,12 +73,14 @@ def map_groups(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
+        _release_memory()
         return pa.table(_as_batch(work(pa.concat_batches(group.to_batches())), fields))
 
     return rows.repartition(shuffle_width(rows), *keys).groupBy(keys).applyInArrow(run, schema)
 
 
-def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def split(batch: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``batch_bytes`` of the column ``text``, if there is one. None is empty."""
     if "text" in batch.schema.names:
         parts = Texts.of(batch["text"]).offsets[:-1] // batch_bytes
         for start, end in pairwise(run_offsets(parts)):
@@ -92,6 +94,13 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and their allocators would hold on to what earlier tasks have freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send shelfcast's source to the executors once, unless it was submitted as an archive."""
     package = Path(__file__).parents[1]
