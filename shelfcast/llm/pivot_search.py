@@ -19,12 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.joins import shuffle_width
 from shelfcast.llm.documents import one_row_per_id
 from shelfcast.llm.tasks import Columns, map_batches, map_groups
 from shelfcast.sources.scratch import materialize
 
+# The blocks of a small search. Those of a large one grow up to the limits below.
 VECTORS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
+MAX_BLOCK_ROWS = 2**15
+MAX_BLOCK_BYTES = 2**24
+TILES_PER_TASK = 4
 
 # Below this squared norm, every inner product fits a 64-bit integer.
 MAX_SQUARED_NORM = 2.0**62
@@ -44,20 +49,24 @@ class PivotIndex:
         queries: DataFrame,
         k: int,
         skip_own: bool = True,
-        vectors_per_block: int = VECTORS_PER_BLOCK,
-        queries_per_block: int = QUERIES_PER_BLOCK,
+        vectors_per_block: int | None = None,
+        queries_per_block: int | None = None,
     ) -> DataFrame:
         """The ``rank``, ``vec_id`` and ``score`` of each ``query_id``'s ``k`` best matches.
 
         Queries have the same form as indexed vectors. Ties go to the smaller id, and with fewer
         than ``k`` candidates all are returned. ``skip_own`` passes over the vector with the query's
-        id. Each task searches one block of the table for one block of queries.
+        id. A *tile* is the search of one block of the table for one block of queries. The blocks'
+        sizes, by default those of ``block_sizes``, don't change the result.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         asked = _with_distances(_usable(queries), self.pivots)
-        rows = math.ceil(self.table.count() / vectors_per_block) or 1
-        columns = math.ceil(asked.count() / queries_per_block) or 1
+        (n_vectors, width), (n_queries, asked_width) = _shape(self.table), _shape(asked)
+        row_bytes = 8 * max(width, asked_width) + 4 * len(self.pivots)
+        tall, wide = block_sizes(n_vectors, n_queries, row_bytes, shuffle_width(asked))
+        rows = math.ceil(n_vectors / (vectors_per_block or tall)) or 1
+        columns = math.ceil(n_queries / (queries_per_block or wide)) or 1
         tiles = _deal(self.table, "row", rows, "column", columns).withColumn("asks", F.lit(False))
         asking = _deal(asked, "column", columns, "row", rows).withColumn("asks", F.lit(True))
         best = map_groups(
@@ -96,6 +105,17 @@ def build_index(vectors: DataFrame, pivots: int = 32, sample_size: int = 2048) -
     return PivotIndex(chosen, _with_distances(vectors, chosen))
 
 
+def block_sizes(vectors: int, queries: int, row_bytes: int, tasks: int) -> tuple[int, int]:
+    """How many vectors and how many queries meet in a tile.
+
+    Each side is copied once per block of the other, so large square tiles shuffle least. They grow
+    as long as every task gets several and a block fits ``MAX_BLOCK_BYTES``.
+    """
+    side = math.isqrt(vectors * queries // (TILES_PER_TASK * tasks))
+    most = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
+    return min(max(side, VECTORS_PER_BLOCK), most), min(max(side, QUERIES_PER_BLOCK), most)
+
+
 def as_matrix(vectors: pa.ListArray, min_width: int = 0) -> np.ndarray:
     """Lists as the rows of a matrix, padded with zeros."""
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
@@ -167,6 +187,11 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return materialize(map_batches(vectors, measure, schema))
 
 
+def _shape(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest."""
+    return vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+
+
 def _deal(vectors: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
     """Put each vector in one block along its own axis, and copy it along the other."""
     dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfcast.llm import jobs, statements
+from shelfcast.llm import jobs, pivot_search, statements
 from shelfcast.llm.pivot_search import Block, build_index, choose_pivots, pivot_distances, quantize
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -44,6 +44,16 @@ def test_ties_copies_and_odd_vectors_across_blocks(spark, scale):
     assert tuples(found) == every_pair(vectors, 5)
 
 
+def test_blocks_grow_with_the_search_while_they_fit_memory_and_leave_no_task_idle():
+    assert pivot_search.block_sizes(20_000, 1_000, 640, 8) == (8192, 1024)
+    tall, wide = pivot_search.block_sizes(10**7, 500_000, 640, 8_000)
+    assert tall == wide > 8192 and (10**7 / tall) * (500_000 / wide) >= 8_000
+    for row_bytes in [40, 640, 33_000]:
+        sizes = pivot_search.block_sizes(10**9, 10**7, row_bytes, 8_000)
+        assert max(sizes) * row_bytes <= pivot_search.MAX_BLOCK_BYTES
+    assert pivot_search.block_sizes(0, 0, 2**30, 8) == (1, 1)
+
+
 def test_fewer_candidates_than_asked_for_and_none_at_all(spark):
     rows, nothing = frame(spark, VECTORS, [(1, [2]), (2, [-3])]), frame(spark, VECTORS, [])
     index = build_index(rows)
