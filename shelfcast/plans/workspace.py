@@ -72,8 +72,15 @@ class Workspace(Storage):
         return self.store_fact(self.derive_fact(*files.rows.values()), **ledger)
 
     def stored_fact(self) -> DataFrame:
-        """The fact for jobs that read it several times, stored first if need be."""
-        return self.fact() if self.has_table(WEEKLY_FACT) else self.rebuild_fact()
+        """The fact for jobs that read it several times, stored first if need be.
+
+        Nothing is merged into the copy of a job on its own, so that one is not shuffled into weeks.
+        """
+        if self.has_table(WEEKLY_FACT):
+            return self.fact()
+        if self.stands_alone:
+            return self.store(WEEKLY_FACT, self.derive_fact())
+        return self.rebuild_fact()
 
     def crowded_series(self) -> DataFrame | None:
         """The series of ``fact()`` that are too long for one task.
