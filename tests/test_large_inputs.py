@@ -1,15 +1,20 @@
 """Tables that grow are never broadcast, and no task's share grows with them."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
 from shelfcast.operators import merges
+from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
 from tests.support import frame, tuples
 from tests.test_query_plans import plan
 
+BY_SERIES_WEEK = r"Join \[item_id#\d+, store_id#\d+, wm_yr_wk#"
+
 
 @pytest.fixture
 def written_plans(monkeypatch):
@@ -42,3 +47,8 @@ def test_stored_values_are_not_broadcast_to_a_delivery(spark):
     changes = merges.changed_values(stored, delivered, ["key"], "value")
     assert "Broadcast" not in plan(changes)
     assert tuples(changes) == [(2, 5, 2, "updated"), (3, 3, None, "inserted")]
+
+
+def test_new_listings_broadcast_neither_weekly_sales_nor_prices(spark, odd_data, written_plans):
+    JOBS["new_listing_forecast"](spark, odd_data)
+    assert set(re.findall(rf"(\w+){BY_SERIES_WEEK}", "".join(written_plans))) == {"SortMerge"}
