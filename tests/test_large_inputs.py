@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfcast.functions import joins
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
 from shelfcast.operators import merges
 from shelfcast.plans.catalog import JOBS
@@ -52,3 +53,11 @@ def test_stored_values_are_not_broadcast_to_a_delivery(spark):
 def test_new_listings_broadcast_neither_weekly_sales_nor_prices(spark, odd_data, written_plans):
     JOBS["new_listing_forecast"](spark, odd_data)
     assert set(re.findall(rf"(\w+){BY_SERIES_WEEK}", "".join(written_plans))) == {"SortMerge"}
+
+
+def test_a_corrected_fact_of_many_series_broadcasts_none_of_them(
+    spark, odd_data, written_plans, monkeypatch
+):
+    monkeypatch.setattr(joins, "are_few", lambda *_: False)
+    JOBS["weekly_fact_corrected"](spark, odd_data)
+    assert written_plans and not re.search("BroadcastHashJoin.*item_id", "".join(written_plans))
