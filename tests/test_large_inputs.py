@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 
 from shelfcast.functions import joins
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
+from shelfcast.models import demand
 from shelfcast.operators import merges
 from shelfcast.plans.catalog import JOBS
+from shelfcast.schemas import MODEL_INPUTS, SERIES
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
-from tests.support import frame, tuples
+from tests.support import frame, rows_per_task, tuples
 from tests.test_query_plans import plan
 
 BY_SERIES_WEEK = r"Join \[item_id#\d+, store_id#\d+, wm_yr_wk#"
@@ -61,3 +64,11 @@ def test_a_corrected_fact_of_many_series_broadcasts_none_of_them(
     monkeypatch.setattr(joins, "are_few", lambda *_: False)
     JOBS["weekly_fact_corrected"](spark, odd_data)
     assert written_plans and not re.search("BroadcastHashJoin.*item_id", "".join(written_plans))
+
+
+def test_boosting_gets_all_rows_in_few_full_tasks(spark, monkeypatch):
+    columns = [*SERIES, "row_no", "units_sold", *MODEL_INPUTS]
+    rows = spark.range(1_200_000).selectExpr("1 AS wm_yr_wk", *[f"id AS {c}" for c in columns])
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, train: rows_per_task(train))
+    sizes = demand.fit_demand_model(rows, 1, demand.TreeSettings()).regressor
+    assert (len(sizes), sum(sizes)) == (24, 1_200_000)
