@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import bwt, jobs
 from shelfcast.llm.anchors import Anchors
-from shelfcast.llm.substring_dedup import remove_repeats
+from shelfcast.llm.substring_dedup import MAX_ROUTE_BYTES, _repeated_spans, remove_repeats
 from shelfcast.llm.texts import Texts
+from shelfcast.sources.scratch import Scratch
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, sample_texts
 from tests.support import sample_data, tuples
 
@@ -84,6 +85,14 @@ def test_shared_passages_in_varied_company_however_routes_are_split(spark, lengt
     assert found == plain_scan(texts, length)
 
 
+def test_a_copy_of_a_common_passage_is_one_span_however_many_pieces_it_has(spark):
+    texts = documents(spark, dict.fromkeys(range(300), prose(1, 600)))
+    texts = texts.selectExpr("doc_id", "CAST(text AS binary) AS text")
+    with Scratch(spark) as scratch:
+        spans = _repeated_spans(texts, 100, MAX_ROUTE_BYTES, scratch)
+        assert spans.where("doc_id > 0").count() < 310
+
+
 def test_a_character_that_is_cut_through_leaves_the_text_and_no_documents_give_no_rows(spark):
     docs = documents(spark, [(1, "passageä", "de"), (2, "1 passageö 2", None)])
     cut = remove_repeats(docs, 7, carry=["lang", "spans"])
