@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 
+from shelfcast import session
 from shelfcast.functions import joins
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
 from shelfcast.models import demand
@@ -14,7 +15,7 @@ from shelfcast.plans.catalog import JOBS
 from shelfcast.schemas import MODEL_INPUTS, SERIES
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
-from tests.support import frame, rows_per_task, tuples
+from tests.support import assert_same_rows, expected_rows, frame, rows_per_task, tuples
 from tests.test_query_plans import plan
 
 BY_SERIES_WEEK = r"Join \[item_id#\d+, store_id#\d+, wm_yr_wk#"
@@ -72,3 +73,18 @@ def test_boosting_gets_all_rows_in_few_full_tasks(spark, monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda _, train: rows_per_task(train))
     sizes = demand.fit_demand_model(rows, 1, demand.TreeSettings()).regressor
     assert (len(sizes), sum(sizes)) == (24, 1_200_000)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "basket_integrity_audit",
+    ],
+)
+def test_shuffles_widen_with_the_input(spark, odd_data, written_plans, monkeypatch, name):
+    monkeypatch.setattr(session, "INPUT_ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(session, "MAX_SHUFFLE_PARTITIONS", 11)
+    before = spark.conf.getAll
+    assert_same_rows(JOBS[name](spark, odd_data), expected_rows(odd_data, name))
+    assert re.search(r"Exchange hashpartitioning\(.*, 11\)", "".join(written_plans))
+    assert spark.conf.getAll == before
