@@ -80,6 +80,7 @@ def test_boosting_gets_all_rows_in_few_full_tasks(spark, monkeypatch):
     [
         "basket_integrity_audit",
         "stockout_lost_sales",
+        "zero_sales_runs",
     ],
 )
 def test_shuffles_widen_with_the_input(spark, odd_data, written_plans, monkeypatch, name):
