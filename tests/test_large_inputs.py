@@ -83,6 +83,7 @@ def test_boosting_gets_all_rows_in_few_full_tasks(spark, monkeypatch):
         "zero_sales_runs",
         "revenue_hierarchy_rollup",
         "point_in_time_features",
+        "sales_restatement",
     ],
 )
 def test_shuffles_widen_with_the_input(spark, odd_data, written_plans, monkeypatch, name):
