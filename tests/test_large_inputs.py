@@ -11,7 +11,7 @@ from shelfcast.functions import joins
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
 from shelfcast.models import demand
 from shelfcast.operators import merges
-from shelfcast.plans.catalog import JOBS
+from shelfcast.plans.catalog import JOBS, has_sql
 from shelfcast.schemas import MODEL_INPUTS, SERIES
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
@@ -89,9 +89,10 @@ def test_boosting_gets_all_rows_in_few_full_tasks(spark, monkeypatch):
     ],
 )
 def test_shuffles_widen_with_the_input(spark, odd_data, written_plans, monkeypatch, name):
+    expected = expected_rows(odd_data, name) if has_sql(name) else JOBS[name](spark, odd_data)
     monkeypatch.setattr(session, "INPUT_ROWS_PER_PARTITION", 1)
     monkeypatch.setattr(session, "MAX_SHUFFLE_PARTITIONS", 11)
     before = spark.conf.getAll
-    assert_same_rows(JOBS[name](spark, odd_data), expected_rows(odd_data, name))
+    assert_same_rows(JOBS[name](spark, odd_data), expected)
     assert re.search(r"Exchange hashpartitioning\(.*, 11\)", "".join(written_plans))
     assert spark.conf.getAll == before
