@@ -13,8 +13,10 @@ from shelfcast.models import demand
 from shelfcast.operators import merges
 from shelfcast.plans.catalog import JOBS, has_sql
 from shelfcast.schemas import MODEL_INPUTS, SERIES
+from shelfcast.sources import shards
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import Table
+from shelfcast.streaming import tables as live_tables
 from tests.support import assert_same_rows, expected_rows, frame, rows_per_task, tuples
 from tests.test_query_plans import plan
 
@@ -96,3 +98,28 @@ def test_shuffles_widen_with_the_input(spark, odd_data, written_plans, monkeypat
     assert_same_rows(JOBS[name](spark, odd_data), expected)
     assert re.search(r"Exchange hashpartitioning\(.*, 11\)", "".join(written_plans))
     assert spark.conf.getAll == before
+
+
+def test_shards_stay_even_and_small_however_large_a_partition_is(spark, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 500)
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 100, -1, 7) AS part")
+    sizes = rows_per_task(shards.Shards("part", ["id"], {-1: 100, 7: 19_900}).deal(rows))
+    assert sum(sizes) == 20_000 and max(sizes) < 600
+
+
+def test_latest_daily_sales_take_one_shuffle_a_batch_and_no_state_store(
+    spark, odd_data, tmp_path, written_plans
+):
+    latest = JOBS["stream_daily_latest"](spark, odd_data, str(tmp_path))
+    assert_same_rows(latest, expected_rows(odd_data, "stream_daily_latest"))
+    assert not (tmp_path / "live_daily_sales/checkpoint/state").exists()
+    assert [text.count("Exchange") for text in written_plans] == [1, 1, 1]
+
+
+def test_a_crowded_series_is_folded_before_its_days_are_dealt(
+    spark, odd_data, written_plans, monkeypatch
+):
+    monkeypatch.setattr(live_tables, "crowded_keys", lambda rows, keys: rows.select(keys))
+    latest = JOBS["stream_daily_latest"](spark, odd_data)
+    assert_same_rows(latest, expected_rows(odd_data, "stream_daily_latest"))
+    assert all("partial_max" in text.rpartition("Exchange")[2] for text in written_plans)
