@@ -123,3 +123,11 @@ def test_a_crowded_series_is_folded_before_its_days_are_dealt(
     latest = JOBS["stream_daily_latest"](spark, odd_data)
     assert_same_rows(latest, expected_rows(odd_data, "stream_daily_latest"))
     assert all("partial_max" in text.rpartition("Exchange")[2] for text in written_plans)
+
+
+def test_a_streamed_fact_shuffles_its_weeks_and_their_prices_once_a_batch(
+    spark, odd_data, written_plans
+):
+    fact = JOBS["stream_weekly_fact"](spark, odd_data)
+    assert_same_rows(fact, expected_rows(odd_data, "stream_weekly_fact"))
+    assert [text.count("Exchange") for text in written_plans if "sell_price" in text] == [2, 2, 2]
