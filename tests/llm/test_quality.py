@@ -7,9 +7,10 @@ from functools import cache
 import pandas as pd
 import pytest
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, kneser_ney, ngram_shards
 from shelfcast.llm.kneser_ney import discounts, train_kneser_ney
 from shelfcast.llm.quality import judge_quality
+from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import frame, to_pandas, tuples
 
@@ -66,6 +67,34 @@ def test_scores_match_the_textbook_on_odd_rows(spark, order):
     assert by_id(scores, "log10_prob") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_slices_hot_contexts_and_joined_words_change_no_score(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "MIN_SLICE_BYTES", 1)
+    monkeypatch.setattr(kneser_ney, "MAX_SCORING_SLICES", 2)
+    monkeypatch.setattr(ngram_shards, "HOT_OCCURRENCES", 8)
+    training = {1: prose(1, 900, 60), 2: prose(2, 900, 60), 3: ""}
+    training |= {n: "w1 w2" for n in range(10, 20)}
+    texts, textbook = {**training, 5: prose(3, 900, 80)}, Textbook(training.values(), order)
+    model = train_kneser_ney(documents(spark, training), order)
+    scores = model.score(documents(spark, texts), max_broadcast=10)
+    expected = {doc_id: textbook.score(text) for doc_id, text in texts.items()}
+    assert by_id(scores, "log10_prob") == pytest.approx(expected, rel=1e-10)
+    grams = [gram[cut:] for gram in textbook.grams(texts[5]) for cut in range(len(gram))]
+    known = sum(gram[-1] in textbook.followers.get(gram[:-1], ()) for gram in grams)
+    assert by_id(scores, "n_known")[5] == known
+
+
+def test_a_model_stores_no_row_per_ngram(spark):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    train_kneser_ney(documents(spark, {1: prose(1, 5000, 60)}), 3, store)
+    assert sum(rows.count() for rows in stored) < 100
+
+
 def test_each_language_has_its_own_limit_and_odd_rows_their_verdicts(spark):
     plain = [(100 + n, prose(n, 150, 8), "plain") for n in range(30)]
     rich = [(200 + n, prose(n, 150, 3000), None) for n in range(30)]
