@@ -12,6 +12,7 @@ from shelfcast.functions.joins import MAX_BROADCAST_ROWS
 from shelfcast.models import demand
 from shelfcast.operators import merges
 from shelfcast.plans.catalog import JOBS, has_sql
+from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import MODEL_INPUTS, SERIES
 from shelfcast.sources import shards
 from shelfcast.sources.folders import Folder
@@ -131,3 +132,15 @@ def test_a_streamed_fact_shuffles_its_weeks_and_their_prices_once_a_batch(
     fact = JOBS["stream_weekly_fact"](spark, odd_data)
     assert_same_rows(fact, expected_rows(odd_data, "stream_weekly_fact"))
     assert [text.count("Exchange") for text in written_plans if "sell_price" in text] == [2, 2, 2]
+
+
+def test_stored_features_reuse_the_widening_layout_of_the_price_join(
+    spark, odd_data, written_plans, monkeypatch
+):
+    monkeypatch.setattr(session, "INPUT_ROWS_PER_PARTITION", 1)
+    monkeypatch.setattr(session, "MAX_SHUFFLE_PARTITIONS", 11)
+    space = Workspace(spark, odd_data)
+    assert_same_rows(space.stored_features(), space.derive_features())
+    windows, _, joined = written_plans[-1].partition("SortMergeJoin")
+    assert "Exchange" not in windows
+    assert len(re.findall(r"Exchange .*, 11\)", joined)) == 2
