@@ -1,6 +1,7 @@
 """Tables that grow are never broadcast, and no task's share grows with them."""
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shelfcast import session
 from shelfcast.functions import joins
 from shelfcast.functions.joins import MAX_BROADCAST_ROWS
-from shelfcast.models import demand
+from shelfcast.models import demand, evaluation
 from shelfcast.operators import merges
 from shelfcast.plans.catalog import JOBS, has_sql
 from shelfcast.plans.workspace import Workspace
@@ -144,3 +145,25 @@ def test_stored_features_reuse_the_widening_layout_of_the_price_join(
     windows, _, joined = written_plans[-1].partition("SortMergeJoin")
     assert "Exchange" not in windows
     assert len(re.findall(r"Exchange .*, 11\)", joined)) == 2
+
+
+def ten_weeks_of_features(spark):
+    columns = [*SERIES, "row_no", "units_sold", *MODEL_INPUTS]
+    return spark.range(1000).selectExpr("int(id % 10) AS wm_yr_wk", *[f"id {c}" for c in columns])
+
+
+def test_tuning_lays_its_rows_out_once_for_all_trials_and_frees_them(spark, monkeypatch):
+    given, plans, fit, printing = [], [], GBTRegressor.fit, Lock()
+
+    def note_and_fit(self, train):
+        given.append(train)
+        with printing:
+            plans.append(plan(train))
+        return fit(self, train)
+
+    monkeypatch.setattr(GBTRegressor, "fit", note_and_fit)
+    trials = evaluation.tune(ten_weeks_of_features(spark), demand.TreeSettings(trees=1))
+    assert tuples(trials.select("fit_rows")) == [(600,)] * 4
+    assert all("InMemoryRelation" in text.partition("Exchange")[0] for text in plans)
+    assert len({re.search(r"Exchange .*plan_id=(\d+)", text)[1] for text in plans}) == 1
+    assert "InMemoryRelation" not in plan(given[0].select("features"))
