@@ -12,7 +12,7 @@ from shelfcast.llm.kneser_ney import discounts, train_kneser_ney
 from shelfcast.llm.quality import judge_quality
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, prose, words_of
-from tests.support import frame, to_pandas, tuples
+from tests.support import frame, settings, to_pandas, tuples
 
 START, END = " start", " end"
 
@@ -84,6 +84,43 @@ def test_slices_hot_contexts_and_joined_words_change_no_score(spark, monkeypatch
     assert by_id(scores, "n_known")[5] == known
 
 
+@pytest.fixture
+def parcels(monkeypatch):
+    """The parcels of every step that sends n-grams or their results during the test."""
+    sent, send = [], ngram_shards.map_partitions
+
+    def note_and_send(*args):
+        rows = send(*args)
+        if "shard" in rows.columns:
+            sent.append(rows.selectExpr("shard", "length(rows) AS size"))
+        return rows
+
+    monkeypatch.setattr(ngram_shards, "map_partitions", note_and_send)
+    return sent
+
+
+def test_parcels_follow_the_size_of_the_text_and_not_the_shuffle_width(spark, monkeypatch, parcels):
+    cores, text = spark.sparkContext.defaultParallelism, prose(1, 5000, 3000)
+    docs = documents(spark, {1: text})
+    with settings(spark, {"spark.sql.shuffle.partitions": str(8 * cores)}):
+        model = train_kneser_ney(docs)
+    assert parcels[0].count() <= cores and parcels[1].count() <= cores**2
+    monkeypatch.setattr(ngram_shards, "SHARD_BYTES", len(text) // cores + 1)
+    model.score(docs)
+    asked = to_pandas(parcels[-2])
+    assert cores < len(asked) <= 2 * cores
+    # Three words and a document, of eight bytes each.
+    assert asked["size"].sum() == 32 * (len(words_of(text)) + 1)
+
+
+def test_a_frequent_word_does_not_overload_its_slice(spark, monkeypatch, parcels):
+    monkeypatch.setattr(kneser_ney, "MIN_SLICE_BYTES", 1)
+    monkeypatch.setattr(ngram_shards, "_PROBE_HITS", ngram_shards.HOT_OCCURRENCES)
+    train_kneser_ney(documents(spark, {1: " ".join(f"the a{n} b{n}" for n in range(1000))}))
+    lighter, heavier = sorted(to_pandas(rows)["size"].sum() for rows in parcels[::2])
+    assert heavier < 1.05 * lighter
+
+
 def test_a_model_stores_no_row_per_ngram(spark):
     stored = []
 
