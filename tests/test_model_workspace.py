@@ -16,6 +16,7 @@ class FeaturesReached(Exception):
 OTHER_COLUMNS = {
     "model_error_by_segment": "dept_id state_id",
     "demand_model_backtest": "",
+    "forecast_all_series": "week_start_date",
 }
 
 
