@@ -17,6 +17,7 @@ OTHER_COLUMNS = {
     "model_error_by_segment": "dept_id state_id",
     "demand_model_backtest": "",
     "forecast_all_series": "week_start_date",
+    "backcast_all_series": "week_start_date revenue event_name_1 event_name_2",
 }
 
 
