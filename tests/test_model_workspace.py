@@ -18,6 +18,7 @@ OTHER_COLUMNS = {
     "demand_model_backtest": "",
     "forecast_all_series": "week_start_date",
     "backcast_all_series": "week_start_date revenue event_name_1 event_name_2",
+    "forecast_intervals": "",
 }
 
 
