@@ -19,6 +19,7 @@ OTHER_COLUMNS = {
     "forecast_all_series": "week_start_date",
     "backcast_all_series": "week_start_date revenue event_name_1 event_name_2",
     "forecast_intervals": "",
+    "recursive_forecast": "",
 }
 
 
