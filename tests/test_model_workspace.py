@@ -20,6 +20,7 @@ OTHER_COLUMNS = {
     "backcast_all_series": "week_start_date revenue event_name_1 event_name_2",
     "forecast_intervals": "",
     "recursive_forecast": "",
+    "price_scenarios": "week_start_date historical_min_price historical_max_price",
 }
 
 
